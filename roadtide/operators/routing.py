@@ -230,7 +230,8 @@ class _Wave:
             content = content.unionByName(notes, allowMissingColumns=True)
         if self.network.has_borders:
             # At most one row per task. Tiles without work in a lane are not sent there.
-            content = content.join(F.broadcast(marks.select("tile", "task").distinct()), "tile")
+            busy = marks.select("tile", "task").distinct().toDF("tile", "task")
+            content = content.join(F.broadcast(busy), "tile")
         else:
             content = content.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS task")
         tasks = self.network.tile_count * lanes
