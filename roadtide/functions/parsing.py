@@ -18,6 +18,7 @@ def _whole(pattern: str) -> str:
 
 
 def _read(text: Column, pattern: str, data_type: str) -> Column:
+    # A failing cast throws and catches an exception, so only text of the right shape gets there.
     return F.when(text.rlike(_whole(pattern)), text.try_cast(data_type))
 
 
@@ -37,8 +38,8 @@ def to_int(text: Column) -> Column:
 
 def to_degrees(text: Column, limit: int) -> Column:
     """A plain decimal number of at most `limit` in absolute value."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_whole(_NUMBER)) & (F.abs(number) <= limit), number)
+    number = _read(text, _NUMBER, "double")
+    return F.when(F.abs(number) <= limit, number)
 
 
 def to_point(text: Column) -> tuple[Column, Column]:

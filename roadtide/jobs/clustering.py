@@ -7,10 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtide.operators import clusters, quality, trips
 from roadtide.plans.study import Study
 
-# The cluster counts that are compared by default.
-ZIP_SWEEP = (150, 200, 250)
-FACILITY_SWEEP = (80, 90, 100, 110)
-
 
 def _learned(study: Study, kind: str) -> DataFrame:
     settings = study.clusters.settings
@@ -67,14 +63,12 @@ def cluster_centroids(
 def cluster_count_sweep(
     spark: SparkSession,
     input_dir: str,
-    zip_sweep: Sequence[int] = ZIP_SWEEP,
-    facility_sweep: Sequence[int] = FACILITY_SWEEP,
+    zip_sweep: Sequence[int] = clusters.ZIP_SWEEP,
+    facility_sweep: Sequence[int] = clusters.FACILITY_SWEEP,
     **options,
 ) -> DataFrame:
     """Cluster with several cluster counts and colour the labels, to choose how many to use."""
-    study = Study(spark, input_dir, **options)
-    fits = [("zip", k) for k in zip_sweep] + [("facility", k) for k in facility_sweep]
-    return clusters.sweep(study.bookings.places, fits, study.clusters.settings.seed)
+    return Study(spark, input_dir, **options).clusters.sweep(zip_sweep, facility_sweep)
 
 
 def cluster_quality(spark: SparkSession, input_dir: str, **options) -> DataFrame:

@@ -1,10 +1,11 @@
 """Drawing maps as PNG images."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtide.jobs.clustering import cluster_count_sweep
-from roadtide.operators import flows, maps
+from roadtide.operators import clusters, flows, maps
 from roadtide.plans.study import Study
 from roadtide.sources import sinks
 
@@ -25,9 +26,15 @@ def render_daily_maps(spark: SparkSession, input_dir: str, **options) -> DataFra
     return _publish(study, "daily_maps", images, sheet)
 
 
-def render_cluster_maps(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+def render_cluster_maps(
+    spark: SparkSession,
+    input_dir: str,
+    zip_sweep: Sequence[int] = clusters.ZIP_SWEEP,
+    facility_sweep: Sequence[int] = clusters.FACILITY_SWEEP,
+    **options,
+) -> DataFrame:
     """Draw the places coloured by cluster, one image per cluster count, to compare them by eye."""
     study = Study(spark, input_dir, **options)
     sheet = maps.Sheet.around(study.inputs.read("boundary"))
-    images = maps.cluster_maps(cluster_count_sweep(spark, input_dir, **options), sheet)
+    images = maps.cluster_maps(study.clusters.sweep(zip_sweep, facility_sweep), sheet)
     return _publish(study, "cluster_maps", images, sheet)

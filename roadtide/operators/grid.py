@@ -10,6 +10,8 @@ CELL = ["cell_x", "cell_y"]
 # Widens a cover enough that floating-point error cannot hide a cell from a join.
 SAFETY_M = 1e-6
 
+_CURVE_BITS = 16
+
 
 def cell_of(coordinate: Column, size: Column | float) -> Column:
     """The cell number along one axis. The outermost cells take whatever lies beyond the globe."""
@@ -62,3 +64,14 @@ def cover_segments(
     cells = F.explode(F.sequence("first_cell", "last_cell"))
     covered = cover_bands(segments, size, margin).withColumn("cell_x", cells)
     return covered.drop("first_cell", "last_cell")
+
+
+def with_curve(points: DataFrame) -> DataFrame:
+    """Replace `x, y` by `curve`, the position in Z-order, where neighbours mostly stay close."""
+    bits = (
+        f"shiftleft(bigint(getbit({axis} + {2 ** (_CURVE_BITS - 1)}, {bit})), {2 * bit + lane})"
+        for lane, axis in enumerate(CELL)
+        for bit in range(_CURVE_BITS)
+    )
+    cells = with_cell(points, 4 * PLANE_RADIUS_M / 2**_CURVE_BITS)
+    return cells.selectExpr("*", " | ".join(bits) + " AS curve").drop("x", "y", *CELL)

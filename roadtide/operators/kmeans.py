@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtide.operators.numbering import number_rows
-from roadtide.runtime import materialize, materialize_counted
+from roadtide.runtime import materialize_counted
 
 MAX_LEARNING_ITERATIONS = 30
 POINTS_PER_TASK = 5_000
@@ -76,13 +76,13 @@ def _squared_distances(x: pd.Series, y: pd.Series, centres: pd.DataFrame) -> np.
 def _evenly_spaced_points(places: DataFrame, cluster_counts: dict[str, int]) -> DataFrame:
     """Of each kind's n distinct points, sorted by x and y, those at positions floor(i * n / k)."""
     points = places.select("kind", "x", "y").distinct()
-    ranked = materialize(number_rows(points, "rank", ["kind", "x", "y"]))
-    labels = {}
-    for kind, first, n in ranked.groupBy("kind").agg(F.min("rank"), F.count("*")).collect():
-        k = min(cluster_counts[kind], n)
-        labels |= {first + label * n // k: label for label in range(k)}
-    entries = ", ".join(f"{rank}L, {label}" for rank, label in labels.items()) or "0L, 0"
-    return ranked.selectExpr("kind", f"map({entries})[rank] AS k_clusters", "x", "y").dropna()
+    wanted = F.create_map(*(F.lit(value) for item in cluster_counts.items() for value in item))
+    ranked = number_rows(points, "rank", ["x", "y"], within=["kind"])
+    ranked = ranked.withColumn("k", F.least(wanted[F.col("kind")], "out_of"))
+    # The first centre that starts at this point or after it.
+    upcoming = ranked.selectExpr("*", "int(((rank - 1) * k + out_of - 1) div out_of) AS k_clusters")
+    starts = upcoming.where("k_clusters * out_of div k = rank - 1")
+    return starts.select("kind", "k_clusters", "x", "y")
 
 
 def fixed_start(places: DataFrame, cluster_counts: dict[str, int], iterations: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import geometry, lines
 from roadtide.functions.geometry import Segment
 from roadtide.operators import grid
-from roadtide.runtime import lookup, materialize
+from roadtide.runtime import lookup, materialize, materialize_observed
 
 SEARCH_RADIUS_M = 100_000.0
 
@@ -34,11 +34,13 @@ def _cell_sizes(roads: DataFrame, radius: float) -> list[float]:
 def _with_reach(points: DataFrame, roads: DataFrame, sizes: Column, radius: float) -> DataFrame:
     """Add `reach`: the radius, or less where the start of some road is known to be closer."""
     size = F.col("cell_m")
-    starts = roads.selectExpr("xs[0] AS x", "ys[0] AS y").withColumn("cell_m", F.explode(sizes))
-    witnesses = grid.with_cell(starts, size).groupBy(_CELL)
-    witnesses = witnesses.agg(F.min(F.struct("x", "y")).alias("start"))
     around = grid.cover_surroundings(points.withColumn("cell_m", F.explode(sizes)), size, size / 2)
-    closest = F.min(geometry.distance("x", "y", "start.x", "start.y"))
+    around = materialize(around)
+    starts = roads.selectExpr("xs[0] AS x", "ys[0] AS y").withColumn("cell_m", F.explode(sizes))
+    wanted = grid.with_cell(starts, size).join(lookup(around.select(_CELL)), _CELL, "semi")
+    # Any start of a cell will do. Which one it is changes the work, but not the answer.
+    witnesses = wanted.groupBy(_CELL).agg(*(F.first(v).alias(f"start_{v}") for v in "xy"))
+    closest = F.min(geometry.distance("x", "y", "start_x", "start_y"))
     seen = around.join(witnesses.hint("merge"), _CELL, "left").groupBy(points.columns)
     return seen.agg(F.least(closest, F.lit(radius)).alias("reach"))
 
@@ -59,9 +61,12 @@ def nearest_road(
     else:
         points = points.withColumn("reach", F.lit(radius))
     points = points.withColumn("cell_m", F.array_min(F.filter(sizes, lambda s: 2 * s >= reach)))
-    searched = materialize(grid.cover_surroundings(points, size, reach + 2 * TIE_M))
+    searched, sizes_in_use = materialize_observed(
+        grid.cover_surroundings(points, size, reach + 2 * TIE_M), F.collect_set(size)
+    )
 
-    pieces = roads.select("id", lines.explode_segments()).withColumn("cell_m", F.explode(sizes))
+    pieces = roads.select("id", lines.explode_segments())
+    pieces = pieces.withColumn("cell_m", F.explode(F.lit(sizes_in_use).cast("array<double>")))
     candidates = grid.cover_segments(pieces, size).join(lookup(searched), _CELL)
     if other_than:
         candidates = candidates.where(f"id != {other_than}")
@@ -82,7 +87,7 @@ def with_network_entry(places: DataFrame, nearest: DataFrame, topology: DataFram
     even when the road's other end is closer.
     """
     ends = topology.selectExpr("id AS road_id", "source", "target")
-    entries = places.join(nearest.join(ends, "road_id"), ["x", "y"], "left")
+    entries = places.join(ends.join(lookup(nearest), "road_id"), ["x", "y"], "left")
     return entries.selectExpr(
         *places.columns, "road_id", "distance_m", "if(kind = 'zip', source, target) AS vertex"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.functions import hull
-from roadtide.operators import snapping
+from roadtide.operators import grid, snapping
 from roadtide.operators.graphs import connected_components, follow
 from roadtide.operators.nearest import nearest_road
 from roadtide.operators.numbering import number_rows
@@ -55,7 +55,7 @@ def fastest_links(topology: DataFrame) -> DataFrame:
     )
     fastest = F.min(F.struct("travel_cost", "id", "x", "y")).alias("fastest")
     links = pairs.agg(fastest, F.count("*").alias("n_roads"))
-    return links.select("a", "b", "fastest.*", "n_roads")
+    return grid.with_curve(links.select("a", "b", "fastest.*", "n_roads"))
 
 
 def two_way_edges(links: DataFrame) -> DataFrame:

@@ -1,30 +1,38 @@
-"""Gap-free row numbers without a global window."""
+"""Gap-free row numbers, without sending a table or a large group through one window."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtide.runtime import materialize
+from roadtide.runtime import lookup, materialize
 
 
-def number_rows(rows: DataFrame, name: str, order_by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows from 1: in the given order, or else as they lie, which needs no shuffle."""
-    if order_by:
-        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return number_runs(rows.withColumn("task", F.spark_partition_id()), name, "task").drop("task")
+def number_rows(
+    rows: DataFrame, name: str, order_by: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows from 1, anew for each value of `within`, and add their count `out_of`.
+
+    Without an order they are numbered as they lie, which needs no shuffle.
+    """
+    if order := [*within, *order_by]:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    by_task = rows.withColumn("task", F.spark_partition_id())
+    return number_runs(by_task, name, "task", within).drop("task")
 
 
 def number_runs(rows: DataFrame, name: str, run: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows that come in runs, each of which one task produces without a break.
 
-    Runs are put in the order of the column `run`, and numbering starts anew for each value of
-    `within`. The rows are stored with their place in the task first, so a retried task cannot
-    shift a number. Only the runs' sizes meet in one window: one row per task or file split.
+    Runs follow each other in the order of the column `run`. The rows are stored with their place
+    in the task first, so a retried task cannot shift a number. Only the sizes of the runs meet
+    in a window: one row per task or file split.
     """
     stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     runs = stored.groupBy(*within, run).agg(F.count("*").alias("size"), F.min(name).alias("first"))
-    earlier = F.sum("size").over(Window.partitionBy(*within).orderBy(run)) - F.col("size")
-    shifts = runs.select(*within, run, (earlier + 1 - F.col("first")).alias("shift"))
-    shifted = stored.join(F.broadcast(shifts), [*within, run])
-    return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
+    group = Window.partitionBy(*within)
+    earlier = F.sum("size").over(group.orderBy(run)) - F.col("size")
+    shift, total = earlier + 1 - F.col("first"), F.sum("size").over(group)
+    shifts = materialize(runs.select(*within, run, shift.alias("shift"), total.alias("out_of")))
+    shifted = stored.join(lookup(shifts), [*within, run])
+    return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name), "out_of")

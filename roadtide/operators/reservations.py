@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.functions import geometry, parsing
 from roadtide.operators import regions
+from roadtide.operators.numbering import number_rows
 from roadtide.runtime import lookup
 from roadtide.sources.schemas import RESERVATION_FIELDS
 
@@ -150,10 +151,8 @@ def place_points(raw: DataFrame, zips: DataFrame) -> DataFrame:
     )
     points = _with_facility_point(positions.distinct().dropna())
     points = points.selectExpr("facilityid AS place_id", "facil_x AS x", "facil_y AS y").distinct()
-    number = F.row_number().over(Window.partitionBy("place_id").orderBy("x", "y"))
-    facilities = points.select(
-        F.lit("facility").alias("kind"), "place_id", number.alias("point_no"), "x", "y"
-    )
+    numbered = number_rows(points, "point_no", ["x", "y"], within=["place_id"])
+    facilities = numbered.selectExpr("'facility' AS kind", "place_id", "int(point_no)", "x", "y")
     return facilities.union(zips.selectExpr("'zip'", "zip_key", "1", "zip_x", "zip_y"))
 
 

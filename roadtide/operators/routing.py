@@ -13,39 +13,28 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtide.functions.geometry import PLANE_RADIUS_M
-from roadtide.operators import grid, tile_search
+from roadtide.operators import tile_search
 from roadtide.operators.graphs import follow
 from roadtide.operators.tile_search import Rules, Search, Tile
 from roadtide.runtime import lookup, materialize, materialize_counted, parallelism
 
 log = logging.getLogger(__name__)
 
-LINKS_PER_TILE = 500_000
+# A task needs about 300 bytes of Python memory per link. Fewer, larger tiles mean fewer passes.
+LINKS_PER_TILE = 3_000_000
 QUESTIONS_PER_LANE = 2_000_000
 
-_CURVE_BITS = 20
-_LINK = ["a", "b", "id", "travel_cost"]
+_LINK = ["a", "b", "id", "travel_cost", "curve"]
 _LABEL = "root bigint, vertex bigint, hours double, tie bigint"
 _LEG = f"{_LABEL}, roads array<bigint>, nodes array<bigint>"
 _LEG_ENDS = "root bigint, vertex bigint, first_road bigint, exit bigint"
 
 
-def _z_order() -> Column:
-    """The position of a row's grid cell on a curve that keeps neighbours mostly together."""
-    bits = (
-        f"shiftleft(bigint(getbit({axis} + {2 ** (_CURVE_BITS - 1)}, {bit})), {2 * bit + lane})"
-        for lane, axis in enumerate(grid.CELL)
-        for bit in range(_CURVE_BITS)
-    )
-    return F.expr(" | ".join(bits))
-
-
 class TiledNetwork:
-    """Links `a, b, id, travel_cost` with a point `x, y` each, cut into tiles for searching.
+    """Links `a, b, id, travel_cost, curve`, cut into tiles along that space-filling curve.
 
     Tiles hold equally many links however unevenly the roads are spread, and the links of a hub
     may lie in several. All vertices passed to the methods must occur in the links.
@@ -57,9 +46,7 @@ class TiledNetwork:
         if not self.has_borders:
             self.links = links.selectExpr(*_LINK, "0 AS tile")
             return
-        cells = grid.with_cell(links, 4 * PLANE_RADIUS_M / 2**_CURVE_BITS)
-        along_curve = cells.select(*_LINK, _z_order().alias("curve"))
-        tiles = along_curve.repartitionByRange(self.tile_count, "curve", "id")
+        tiles = links.repartitionByRange(self.tile_count, "curve", "id")
         self.links = materialize(tiles.selectExpr(*_LINK, "spark_partition_id() AS tile"))
         ends = self.links.selectExpr("explode(array(a, b)) AS vertex", "tile")
         self.members = materialize(ends.groupBy("vertex").agg(F.collect_set("tile").alias("tiles")))

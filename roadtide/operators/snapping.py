@@ -16,12 +16,14 @@ SNAP_DISTANCE_M = 150.0
 CELL_M = SNAP_DISTANCE_M * 2 / 3
 # Cells find their neighbours within blocks of 8 by 8, which bounds the pairs per join key.
 BLOCK_M = 8 * CELL_M
+# Two cells with at most this many pairs of ends may be compared end by end.
+MAX_COMPARISONS = 1_000
 # Quartering a cell's side this often takes it below the precision of the coordinates.
 MAX_DEPTH = 20
 # A crowded cell is split into shards of about this many ends when pairs are listed.
 ENDS_PER_SHARD = 500
 
-_BOX = ("west", "east", "south", "north", "x", "y")
+_BOX = ("west", "east", "south", "north", "x", "y", "ends")
 
 
 def cell_id(x: Column, y: Column) -> Column:
@@ -47,14 +49,16 @@ def _box_as(side: str) -> list[str]:
 
 
 def _compare_boxes(pairs: DataFrame) -> DataFrame:
-    """Drop the pairs whose boxes are out of reach, and mark as `linked` those proven in reach."""
+    """Drop the pairs whose boxes are out of reach, and give the others a `verdict`."""
     gap = geometry.norm(
         F.expr("greatest(west_a - east_b, west_b - east_a, 0D)"),
         F.expr("greatest(south_a - north_b, south_b - north_a, 0D)"),
     )
     linked = geometry.distance("x_a", "y_a", "x_b", "y_b") <= SNAP_DISTANCE_M
+    few = F.col("ends_a") <= MAX_COMPARISONS / F.col("ends_b")
+    verdict = F.when(linked, "linked").when(few, "compare").otherwise("subdivide")
     near = pairs.where(gap <= SNAP_DISTANCE_M)
-    return near.select("a", "b", "square_a", "square_b", linked.alias("linked"))
+    return near.select("a", "b", "square_a", "square_b", verdict.alias("verdict"))
 
 
 def _square(depth: int) -> Column:
@@ -63,28 +67,41 @@ def _square(depth: int) -> Column:
     return F.array(*(F.floor(F.col(axis) / side) if depth else F.expr("0L") for axis in "xy"))
 
 
-def _look_closer(pairs: DataFrame, ends: DataFrame, depth: int) -> DataFrame:
-    """Replace each undecided pair of squares by the pairs of their parts that are in reach."""
-    undecided = pairs.join(pairs.where("linked").select("a", "b"), ["a", "b"], "anti")
-    cells = materialize(undecided.selectExpr("explode(array(a, b)) AS cell").distinct())
-    squares = ends.join(lookup(cells), "cell", "semi").groupBy(
-        "cell", _square(depth - 1).alias("whole"), _square(depth).alias("part")
+def _ends_of(pairs: DataFrame, ends: DataFrame) -> DataFrame:
+    return ends.join(lookup(pairs.selectExpr("explode(array(a, b)) AS cell")), "cell", "semi")
+
+
+def _compare_ends(pairs: DataFrame, ends: DataFrame, depth: int) -> DataFrame:
+    """Those pairs of thinly filled squares that have two ends within reach."""
+    involved = _ends_of(pairs, ends).select("cell", _square(depth), "x", "y")
+    for side in "ab":
+        members = involved.toDF(side, f"square_{side}", f"x_{side}", f"y_{side}")
+        pairs = pairs.join(members.hint("merge"), [side, f"square_{side}"])
+    return pairs.where(geometry.distance("x_a", "y_a", "x_b", "y_b") <= SNAP_DISTANCE_M)
+
+
+def _subdivide(pairs: DataFrame, ends: DataFrame, depth: int) -> DataFrame:
+    """Replace pairs of crowded squares by the pairs of their parts, unless already linked."""
+    crowded = pairs.where("verdict = 'subdivide'")
+    squares = _ends_of(crowded, ends).groupBy(
+        "cell", _square(depth).alias("whole"), _square(depth + 1).alias("part")
     )
     squares = materialize(_boxes(squares))
+    crowded = crowded.join(pairs.where("verdict = 'linked'"), ["a", "b"], "anti")
     for side in "ab":
         parts = squares.selectExpr(
             f"cell AS {side}", "whole", f"part AS square_{side}", *_box_as(side)
         )
-        undecided = undecided.withColumnRenamed(f"square_{side}", "whole")
-        undecided = undecided.join(lookup(parts), [side, "whole"]).drop("whole")
-    return _compare_boxes(undecided)
+        crowded = crowded.withColumnRenamed(f"square_{side}", "whole")
+        crowded = crowded.join(lookup(parts), [side, "whole"]).drop("whole")
+    return _compare_boxes(crowded)
 
 
 def _linked_cells(cells: DataFrame, ends: DataFrame) -> DataFrame:
     """Pairs `a, b` of cells that hold two ends within the snapping distance.
 
-    Boxes and witnesses decide nearly all pairs at once. The rest are decided by subdividing,
-    so the ends of two crowded cells are never compared one by one.
+    Boxes and witnesses decide nearly all pairs at once. Of the rest, those with few ends are
+    compared end by end, and crowded ones are subdivided and judged again.
     """
     home = grid.with_cell(cells, BLOCK_M).selectExpr("cell AS a", *_box_as("a"), *grid.CELL)
     around = grid.cover_surroundings(cells, BLOCK_M, 3 * CELL_M)
@@ -93,13 +110,14 @@ def _linked_cells(cells: DataFrame, ends: DataFrame) -> DataFrame:
     pairs = _compare_boxes(pairs.withColumns({"square_a": _square(0), "square_b": _square(0)}))
 
     links = []
-    for depth in range(1, MAX_DEPTH + 1):
-        pairs, undecided = materialize_counted(pairs, ~F.col("linked"))
-        links.append(pairs.where("linked").select("a", "b"))
-        if not undecided:
+    for depth in range(MAX_DEPTH):
+        pairs, crowded = materialize_counted(pairs, F.col("verdict") == "subdivide")
+        compared = _compare_ends(pairs.where("verdict = 'compare'"), ends, depth)
+        links += [pairs.where("verdict = 'linked'"), compared]
+        if not crowded:
             break
-        pairs = _look_closer(pairs, ends, depth)
-    return reduce(DataFrame.union, links)
+        pairs = _subdivide(pairs, ends, depth)
+    return reduce(DataFrame.union, (found.select("a", "b") for found in links))
 
 
 def junction_cells(ends: DataFrame) -> DataFrame:

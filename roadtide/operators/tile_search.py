@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from roadtide.functions import ragged
@@ -19,7 +20,10 @@ from roadtide.functions import ragged
 TICK_HOURS = 2.0**-40
 
 # Labels that a task holds at a time, at 16 bytes each.
-LABELS_PER_BATCH = 1_000_000
+LABELS_PER_BATCH = 4_000_000
+
+# A step of the search advances by the hours of this many typical links.
+STRIDE_LINKS = 2
 
 
 class Rules(NamedTuple):
@@ -29,59 +33,81 @@ class Rules(NamedTuple):
     limit_hours: float = np.inf
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 class Tile:
-    """The links of a tile as two-way arcs, sorted by the vertex they leave and then by road."""
+    """The links of a tile as two-way arcs, sorted by the vertex they leave and then by road.
+
+    Vertices are numbered along the links' curve, so that neighbours are close in memory.
+    """
 
     def __init__(self, links: pa.Table, rules: Rules):
+        links = links.take(np.argsort(links["curve"].to_numpy()))
         a, b, roads, hours = (links[name].to_numpy() for name in ("a", "b", "id", "travel_cost"))
-        self.vertices, tails = np.unique(np.r_[a, b], return_inverse=True)
+        tails, self.vertices = pd.factorize(np.column_stack([a, b]).ravel())
         self.size = len(self.vertices)
         self.unreached = complex(rules.limit_hours, -1)
-        order = np.lexsort((np.tile(roads, 2), tails))
-        self.roads = np.tile(roads, 2)[order]
-        self._shifts = (np.roll(tails, len(a)) - tails)[order]
-        ticks = np.rint(np.tile(hours, 2)[order] / TICK_HOURS)
-        self._steps = ticks * TICK_HOURS + rules.tie_per_road * 1j
+        self._index = pd.Index(self.vertices)
         self._degrees = np.bincount(tails)
         self._first_arcs = ragged.starts(self._degrees)
+        self._stride = STRIDE_LINKS * np.median(hours)
+
+        # Link i gives the arcs 2i and 2i + 1, each of which ends where the other begins.
+        road_ranks = np.argsort(np.argsort(roads))
+        arcs = np.argsort(tails * len(roads) + road_ranks.repeat(2))
+        self.roads = roads[arcs // 2]
+        self._shifts = tails[arcs ^ 1] - tails[arcs]
+        steps = np.rint(hours / TICK_HOURS) * TICK_HOURS + rules.tie_per_road * 1j
+        self._steps = steps[arcs // 2]
 
     def positions(self, rows: pa.Table) -> np.ndarray:
-        return np.searchsorted(self.vertices, rows["vertex"].to_numpy())
+        return self._index.get_indexer(rows["vertex"].to_numpy())
 
     def _fan_out(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many arcs leave each slot, those arcs, and the slots that they lead to."""
+        """For each arc out of the slots: which of them it leaves, the arc, and where it leads."""
         vertices = slots % self.size
-        degrees = self._degrees[vertices]
-        arcs = ragged.ranges(self._first_arcs[vertices], degrees)
-        return degrees, arcs, slots.repeat(degrees) + self._shifts[arcs]
+        degrees = self._degrees.take(vertices)
+        owners = np.arange(len(slots)).repeat(degrees)
+        arcs = (self._first_arcs.take(vertices) - ragged.starts(degrees)).take(owners)
+        arcs += np.arange(len(arcs))
+        return owners, arcs, slots.take(owners) + self._shifts.take(arcs)
 
     def relax(self, labels: np.ndarray, seeds: np.ndarray) -> None:
-        """Spread labels from the seed slots until none improves.
+        """Spread labels from the seed slots until none improves (delta-stepping).
 
-        Each step expands the cheaper half of the frontier. That is close enough to Dijkstra's
-        order to expand most slots once, and wide enough to keep NumPy busy.
+        Each step expands all slots within one stride of the cheapest. That is close enough to
+        Dijkstra's order to expand nearly every slot once, and wide enough to keep NumPy busy.
         """
-        head_starts = labels.real.reshape(-1, self.size).min(axis=1)
-        frontier, offered = seeds, labels[seeds]
-        while len(frontier):
-            lag = offered.real - head_starts[frontier // self.size]
-            due = lag <= max(lag.mean(), lag.min())
-            degrees, arcs, heads = self._fan_out(frontier[due])
-            offers = offered[due].repeat(degrees) + self._steps[arcs]
-            better = offers < labels[heads]
-            heads, offers = heads[better], offers[better]
+        seeds = seeds[np.argsort(labels.real[seeds])]
+        seed_hours = labels.real[seeds]
+        frontier, hours, admitted = seeds[:0], seed_hours[:0], 0
+        while len(frontier) or admitted < len(seeds):
+            next_seed = seed_hours[admitted] if admitted < len(seeds) else np.inf
+            horizon = hours.min(initial=next_seed) + self._stride
+            entering = seeds[admitted : seed_hours.searchsorted(horizon, "right")]
+            admitted += len(entering)
+            due, later = np.flatnonzero(hours <= horizon), np.flatnonzero(hours > horizon)
+            slots = frontier.take(due)
+            current = labels.take(slots).real == hours.take(due)
+            slots = _distinct(np.concatenate([slots[current], entering]))
+
+            owners, arcs, heads = self._fan_out(slots)
+            offers = labels.take(slots).take(owners) + self._steps.take(arcs)
+            better = np.flatnonzero(offers < labels.take(heads))
+            heads, offers = heads.take(better), offers.take(better)
             np.minimum.at(labels, heads, offers)
-            frontier, offered = np.r_[frontier[~due], heads], np.r_[offered[~due], offers]
-            frontier = np.unique(frontier[offered == labels[frontier]])
-            offered = labels[frontier]
+            frontier = np.concatenate([frontier.take(later), heads])
+            hours = np.concatenate([hours.take(later), offers.real])
 
     def step_back(self, labels: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """One step towards the root over the lowest road that explains each slot's label.
 
         Returns which of the slots have such a road in this tile, its arc, and the next slot.
         """
-        degrees, arcs, heads = self._fan_out(slots)
-        walkers = np.arange(len(slots)).repeat(degrees)
+        walkers, arcs, heads = self._fan_out(slots)
         fitting = np.flatnonzero(labels[heads] + self._steps[arcs] == labels[slots][walkers])
         chosen = fitting[np.diff(walkers[fitting], prepend=-1) > 0]
         return walkers[chosen], arcs[chosen], heads[chosen]
@@ -104,7 +130,12 @@ class Search:
         self.seed_labels = seeds["hours"].to_numpy() + seeds["tie"].to_numpy() * 1j
         self.labels = np.full(len(self.roots) * tile.size, tile.unreached)
         self.labels[self.seeds] = self.seed_labels
+        # Counting each root's hours from its first seed lets all roots advance in the same steps.
+        hours = self.labels.real.reshape(-1, tile.size)
+        head_starts = np.nan_to_num(hours.min(axis=1, keepdims=True), posinf=0.0)
+        hours -= head_starts
         tile.relax(self.labels, self.seeds)
+        hours += head_starts
 
     def reached(self, slots: np.ndarray) -> np.ndarray:
         return slots[self.labels[slots] != self.tile.unreached]

@@ -26,7 +26,7 @@ class BookingStages(Stages):
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.inputs.read_spread("raw_reservations", "ogc_fid")
+        return self.inputs.read_spread("raw_reservations")
 
     @stage
     def zip_points(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stages that group places into clusters and reservations into trips."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -59,3 +60,12 @@ class ClusterStages(Stages):
     @stage
     def unique_trips(self) -> DataFrame:
         return trips.unique_trips(self.bookings.cleaned, self.labels, self.centroids)
+
+    @stage
+    def cluster_trips(self) -> DataFrame:
+        return trips.cluster_trips(self.bookings.cleaned, self.labels)
+
+    def sweep(self, zip_counts: Sequence[int], facility_counts: Sequence[int]) -> DataFrame:
+        """Learned labels for each of several cluster counts."""
+        fits = {("zip", k) for k in zip_counts} | {("facility", k) for k in facility_counts}
+        return clusters.sweep(self.bookings.places, sorted(fits), self.settings.seed)

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from roadtide.operators import nearest, network, roads, snapping
+from roadtide.operators import network, roads, snapping
 from roadtide.operators.routing import TiledNetwork
 from roadtide.plans.country import CountryStages
 from roadtide.plans.stages import Stages, stage
@@ -20,7 +20,7 @@ class NetworkStages(Stages):
 
     @property
     def loaded_lines(self) -> DataFrame:
-        return roads.major_lines(self.inputs.read_spread("raw_lines", "ogc_fid"))
+        return roads.major_lines(self.inputs.read_spread("raw_lines"))
 
     @stage
     def projected_lines(self) -> DataFrame:
@@ -53,8 +53,3 @@ class NetworkStages(Stages):
     @cached_property
     def tiled(self) -> TiledNetwork:
         return TiledNetwork(self.links, self.warehouse.row_counts["links"], self.links_per_tile)
-
-    def entries(self, points: DataFrame) -> DataFrame:
-        """Add to points of kind zip or facility where their trips enter the network."""
-        closest = nearest.nearest_road(points, self.roads)
-        return nearest.with_network_entry(points, closest, self.topology)

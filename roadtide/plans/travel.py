@@ -5,12 +5,12 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from roadtide.operators import flows, quality, routes, trips
+from roadtide.operators import flows, nearest, quality, routes, trips
 from roadtide.operators.reservations import party_size
 from roadtide.plans.clustering import ClusterStages
 from roadtide.plans.network import NetworkStages
 from roadtide.plans.stages import Stages, stage
-from roadtide.runtime import concurrently
+from roadtide.runtime import concurrently, materialize
 from roadtide.sources import sinks
 
 MASTER_COLUMNS = (
@@ -32,9 +32,13 @@ class TravelStages(Stages):
         self.network = network
 
     def _entries(self, points: Callable[[], DataFrame]) -> DataFrame:
-        """Build the points and the network side by side, and attach the one to the other."""
-        located, _ = concurrently(self.spark, points, lambda: self.network.links)
-        return self.network.entries(located)
+        """Find the points' nearest roads while the network is built, and then their vertices."""
+
+        def closest_roads() -> DataFrame:
+            return materialize(nearest.nearest_road(points(), self.network.roads))
+
+        closest, _ = concurrently(self.spark, closest_roads, lambda: self.network.links)
+        return nearest.with_network_entry(points(), closest, self.network.topology)
 
     @stage
     def place_entries(self) -> DataFrame:
@@ -49,8 +53,9 @@ class TravelStages(Stages):
     @stage
     def trip_ends(self) -> DataFrame:
         """Every cluster trip with its two vertices, or the reason that it has none."""
-        entries = self.cluster_entries
-        travelled = trips.cluster_trips(self.bookings.cleaned, self.clusters.labels)
+        travelled, entries = concurrently(
+            self.spark, lambda: self.clusters.cluster_trips, lambda: self.cluster_entries
+        )
         return trips.with_endpoints(travelled, entries)
 
     @stage

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,9 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """Open a session for the command line. Every job also runs in a session of your own."""
     defaults = {
         "spark.ui.enabled": "false",
+        # A study is a few hundred small plans, so building and compiling them is worth saving on.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("roadtide").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -59,12 +62,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize rows, counting them (or those that meet a condition) on the way."""
+def materialize_observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize rows and work out one small aggregate of them on the way."""
     observation = Observation()
-    count = F.count("*") if where is None else F.count_if(where)
-    stored = materialize(rows.observe(observation, count.alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
+def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize rows and count them, or those that meet a condition."""
+    return materialize_observed(rows, F.count("*") if where is None else F.count_if(where))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

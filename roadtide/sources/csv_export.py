@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import parsing
 from roadtide.operators.numbering import number_rows, number_runs
-from roadtide.sources.schemas import RESERVATION_FIELDS
+from roadtide.sources.schemas import RESERVATION_FIELDS, ROW_KEYS
 
-LINE_KEY = ["file_name", "line_no"]
+LINE_KEY = ROW_KEYS["reservation_csv"]
 
 
 def read_table(spark: SparkSession, path: str, schema: str, mode: str = "PERMISSIVE") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from roadtide.runtime import parallelism
 from roadtide.sources import csv_export, street_map
 from roadtide.sources.files import Location
-from roadtide.sources.schemas import SCHEMAS
+from roadtide.sources.schemas import ROW_KEYS, SCHEMAS
 
 # Where a table is looked for when there is no `<table>.parquet`: its form as downloaded.
 DOWNLOADS = {
@@ -57,7 +57,7 @@ class Inputs:
             return csv_export.read_reservations(self.spark, path)
         return csv_export.read_table(self.spark, path, SCHEMAS[table])
 
-    def read_spread(self, table: str, *keys: str) -> DataFrame:
+    def read_spread(self, table: str) -> DataFrame:
         """Read a table that is costly to parse, on all cores even if it is a single row group.
 
         Only such a small table is shuffled for this. A large one splits by itself.
@@ -65,7 +65,9 @@ class Inputs:
         size = Location(self.spark, self.path(table)).size()
         tasks = min(parallelism(self.spark), size // TASK_BYTES)
         rows = self.read(table)
-        return rows.repartition(tasks, *keys) if tasks > 1 and size < ROW_GROUP_BYTES else rows
+        if tasks > 1 and size < ROW_GROUP_BYTES:
+            return rows.repartition(tasks, *ROW_KEYS[table])
+        return rows
 
     def check(self, tables: Iterable[str]) -> None:
         """Fail, naming every fault, unless the tables have their declared columns."""

@@ -33,3 +33,10 @@ SCHEMAS = {
     "boundary": "ring_id bigint, seq int, x double, y double",
     "focus_areas": "area_id bigint, seq int, x double, y double",
 }
+
+# What tells the rows of the growing tables apart.
+ROW_KEYS = {
+    "raw_reservations": ["ogc_fid"],
+    "reservation_csv": ["file_name", "line_no"],
+    "raw_lines": ["ogc_fid"],
+}

@@ -25,7 +25,7 @@ def backfill(
     """
     spark, waiting, landing = inputs.spark, f"{folder}/waiting", f"{folder}/landing"
     if not Location(spark, landing).exists():
-        _split_into_deliveries(inputs.read(table), waiting)
+        _split_into_deliveries(inputs.read_spread(table), waiting)
         Location(spark, landing).make_folder()
 
     files = sum(Location(spark, path).file_count() for path in (waiting, landing))
