@@ -20,6 +20,7 @@ _COUNTS = {
 }
 _SWITCHES = {
     "--resume": "keep the stages that are already finished in the output folder",
+    "--respell-zips": "also accept zip codes with spaces, leading zeros or a suffix",
     "--learned": "learn the clusters instead of using the fixed start",
 }
 # How the further parameters of single jobs are read, by their type.

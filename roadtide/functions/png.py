@@ -1,12 +1,18 @@
-"""PNG encoding of small RGB images."""
+"""PNG encoding of small RGB images and of animations made of them."""
 
+import itertools
 import struct
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
+# Where `encode` puts the contents of the header and of the pixel data.
+_HEADER = slice(16, 29)
+_DATA = slice(41, -16)
+
 
 def _chunk(kind: bytes, content: bytes) -> bytes:
     checksum = zlib.crc32(kind + content)
@@ -20,3 +26,17 @@ def encode(pixels: np.ndarray) -> bytes:
     unfiltered_rows = np.pad(pixels.reshape(height, -1), ((0, 0), (1, 0)))
     data = zlib.compress(unfiltered_rows.tobytes(), 1)
     return SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", data) + _chunk(b"IEND", b"")
+
+
+def animate(images: Sequence[bytes], frames_per_second: int) -> bytes:
+    """Join images of one size, as made by `encode`, into an animated PNG that loops."""
+    header, sequence = images[0][_HEADER], itertools.count()
+    chunks = [_chunk(b"IHDR", header), _chunk(b"acTL", struct.pack(">II", len(images), 0))]
+    whole_frame = header[:8] + struct.pack(">IIHHBB", 0, 0, 1, frames_per_second, 0, 0)
+    for number, image in enumerate(images):
+        chunks.append(_chunk(b"fcTL", struct.pack(">I", next(sequence)) + whole_frame))
+        if number == 0:
+            chunks.append(_chunk(b"IDAT", image[_DATA]))
+        else:
+            chunks.append(_chunk(b"fdAT", struct.pack(">I", next(sequence)) + image[_DATA]))
+    return b"".join([SIGNATURE, *chunks, _chunk(b"IEND", b"")])

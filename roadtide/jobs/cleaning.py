@@ -44,8 +44,8 @@ def repeated_bookings(spark: SparkSession, input_dir: str, **options) -> DataFra
 def reservation_stays(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Give each dated reservation its people, days of presence, lead time and distance."""
     return Study(spark, input_dir, **options).bookings.stays.select(
-        *("ogc_fid", "facilityid", "customerzip", "startdate", "stay_end", "stay_days"),
-        *("people", "lead_days", "distance_m"),
+        "ogc_fid", "facilityid", "customerzip", "startdate", "stay_end", "stay_days",
+        "people", "lead_days", "distance_m",
     )
 
 

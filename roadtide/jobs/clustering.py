@@ -9,8 +9,8 @@ from roadtide.plans.study import Study
 
 
 def _learned(study: Study, kind: str) -> DataFrame:
-    settings = study.clusters.settings
-    return clusters.learn_kind(study.bookings.places, kind, settings.counts[kind], settings.seed)
+    k, seed = study.clustering.counts[kind], study.clustering.seed
+    return clusters.learn_kind(study.bookings.places, kind, k, seed)
 
 
 def cluster_zips(spark: SparkSession, input_dir: str, **options) -> DataFrame:

@@ -37,8 +37,8 @@ def full_run(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     report = spark.createDataFrame(counts, "stage string, n_rows bigint")
     study.warehouse.write("run_report", report.coalesce(1))
     return travel.booked_trips.select(
-        *("ogc_fid", "customerzip", "facilityid", "trip_id"),
-        *("origin", "destination", "agg_cost", "num_days_drivng"),
+        "ogc_fid", "customerzip", "facilityid", "trip_id",
+        "origin", "destination", "agg_cost", "num_days_drivng",
     )
 
 

@@ -41,7 +41,7 @@ def season_profile_clusters(
     """Group facilities by how their bookings spread over the year, and store each type's mean."""
     study = Study(spark, input_dir, **options)
     profiles = materialize(models.season_profiles(study.bookings.stays))
-    typed = models.with_season_type(profiles, season_types, study.clusters.settings.seed)
+    typed = models.with_season_type(profiles, season_types, study.clustering.seed)
     study.warehouse.write("season_types", models.mean_profiles(typed))
     return typed.drop("profile")
 
@@ -61,7 +61,7 @@ def drive_hours_model(spark: SparkSession, input_dir: str, **options) -> DataFra
 
     if training_trips:
         folder = study.warehouse.path("drive_hours_model")
-        model = models.fit_drive_model(training, study.clusters.settings.seed)
+        model = models.fit_drive_model(training, study.clustering.seed)
         model.write().overwrite().save(folder)
         predicted = models.with_predicted_hours(held_out, PipelineModel.load(folder))
     else:

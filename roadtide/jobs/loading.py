@@ -19,11 +19,11 @@ def load_road_lines(spark: SparkSession, input_dir: str, **options) -> DataFrame
 def load_road_extract(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Assemble the ways and nodes of `raw_lines.osm.pbf` into a table of tagged road lines.
 
-    The table is written as `raw_lines.parquet`, so it can serve as the input of later runs.
+    That is one extract or a folder of them. The table has the form of the input `raw_lines`.
     """
     study = Study(spark, input_dir, **options)
     lines = street_map.read_lines(spark, f"{study.inputs.folder}/{DOWNLOADS['raw_lines']}")
-    return study.warehouse.save("raw_lines.parquet", lines)
+    return study.warehouse.save("extract_lines", lines)
 
 
 def load_reservation_csv(spark: SparkSession, input_dir: str, **options) -> DataFrame:

@@ -18,12 +18,22 @@ def _publish(study: Study, name: str, images: DataFrame, sheet: maps.Sheet) -> D
     return stored.withColumns(sizes).drop("png")
 
 
+def _daily_images(study: Study) -> tuple[DataFrame, maps.Sheet]:
+    marks, sheet = study.travel.map_marks, maps.Sheet.around(study.inputs.read("boundary"))
+    return maps.daily_maps(marks, flows.frame_index(marks), sheet), sheet
+
+
 def render_daily_maps(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Draw one numbered frame per day: people at facilities in green, on the road in purple."""
     study = Study(spark, input_dir, **options)
-    marks, sheet = study.travel.map_marks, maps.Sheet.around(study.inputs.read("boundary"))
-    images = maps.daily_maps(marks, flows.frame_index(marks), sheet)
-    return _publish(study, "daily_maps", images, sheet)
+    return _publish(study, "daily_maps", *_daily_images(study))
+
+
+def render_monthly_animations(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Play each month's daily maps as one animated PNG, which any web browser shows."""
+    study = Study(spark, input_dir, **options)
+    images, sheet = _daily_images(study)
+    return _publish(study, "monthly_animations", maps.monthly_animations(images), sheet)
 
 
 def render_cluster_maps(

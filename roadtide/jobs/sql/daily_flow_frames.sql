@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(flow_date), max(flow_date), INTERVAL 1 DAY))::DATE AS flow_date
+    SELECT unnest(generate_series(min(flow_date), max(flow_date), INTERVAL 1 DAY))::DATE
+        AS flow_date
     FROM day_states
 )
 SELECT flow_date, row_number() OVER (ORDER BY flow_date)::INT AS frame_no,

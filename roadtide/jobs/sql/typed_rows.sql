@@ -28,7 +28,8 @@ SELECT COLUMNS(lambda name: NOT starts_with(name, 't_')),
         if(enddate IS NULL AND t_enddate IS NOT NULL, 'enddate', NULL),
         if(orderdate IS NULL AND t_orderdate IS NOT NULL, 'orderdate', NULL),
         if(numberofpeople IS NULL AND t_numberofpeople IS NOT NULL, 'numberofpeople', NULL),
-        if(facilitylongitude IS NULL AND t_facilitylongitude IS NOT NULL, 'facilitylongitude', NULL),
+        if(facilitylongitude IS NULL AND t_facilitylongitude IS NOT NULL,
+            'facilitylongitude', NULL),
         if(facilitylatitude IS NULL AND t_facilitylatitude IS NOT NULL, 'facilitylatitude', NULL)
     ), '') AS bad_fields
 FROM parsed

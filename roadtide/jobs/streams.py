@@ -26,8 +26,8 @@ def stream_clean_reservations(spark: SparkSession, input_dir: str, **options) ->
     """Clean reservations as they arrive and append them to the cleaned table exactly once."""
     study = Study(spark, input_dir, **options)
     return _from_screened(study, "live_reservations", tables.clean_reservations).select(
-        *("ogc_fid", "facilityid", "customerzip", "startdate", "enddate", "orderdate"),
-        *("numberofpeople", "facil_x", "facil_y", "zip_x", "zip_y"),
+        "ogc_fid", "facilityid", "customerzip", "startdate", "enddate", "orderdate",
+        "numberofpeople", "facil_x", "facil_y", "zip_x", "zip_y",
     )
 
 

@@ -62,7 +62,7 @@ def sweep(places: DataFrame, fits: Sequence[tuple[str, int]], seed: int) -> Data
     one_cost_per_fit = scatter.groupBy("kind", "k").agg(F.sum("scatter").alias("fit_cost"))
     label = F.col("k_clusters")
     return labels.join(F.broadcast(one_cost_per_fit), ["kind", "k"]).select(
-        *("kind", "k", "place_id", "x", "y"),
+        "kind", "k", "place_id", "x", "y",
         (label + 1).alias("k_clusters"),
         F.lit(list(PALETTE))[label % len(PALETTE)].alias("color_value"),
         "fit_cost",
@@ -99,7 +99,7 @@ def quality(labels: DataFrame, centres: DataFrame) -> DataFrame:
     """
     # A cluster at a single point has exactly that point as its mean.
     centres = centres.selectExpr(
-        *(*CLUSTER, "places", "x AS cent_x", "y AS cent_y"),
+        *CLUSTER, "places", "x AS cent_x", "y AS cent_y",
         *(f"if(n_points = 1, {axis}, mean_{axis}) AS mean_{axis}" for axis in "xy"),
     )
     members = labels.join(lookup(centres), CLUSTER).withColumns(

@@ -58,7 +58,7 @@ def presence(stays: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     days = levels.where("reservations > 0").selectExpr("*", "explode(sequence(0, days - 1)) AS n")
     return days.selectExpr(
-        *(*keys, "date_add(day, n) AS flow_date", "reservations", "people"),
+        *keys, "date_add(day, n) AS flow_date", "reservations", "people",
         "if(n = 0, arriving_people, 0) AS arriving_people",
     )
 

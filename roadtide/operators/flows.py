@@ -42,15 +42,18 @@ def day_states(master: DataFrame) -> DataFrame:
         "date_add(home_date, day) AS flow_date",
         "if(day = 0, 'origin', if(day <= num_days_drivng, 'transit', 'destination')) AS phase",
         "if(day BETWEEN 1 AND num_days_drivng, day, NULL) AS segment_no",
-        *("trip_id", "customerzip", "facilityid", "people"),
+        "trip_id", "customerzip", "facilityid", "people",
     )
 
 
 def in_transit(master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reservations and people per day and route segment. `master` may be a stream."""
-    days = _journeys(master).selectExpr("*", "explode(sequence(1, num_days_drivng)) AS segment_no")
+    departures = _journeys(master).groupBy(*by, "trip_id", "num_days_drivng", "home_date")
+    days = departures.agg(*head_counts()).withColumn(
+        "segment_no", F.expr("explode(sequence(1, num_days_drivng))")
+    )
     flow_date = F.date_add("home_date", "segment_no").alias("flow_date")
-    return days.groupBy(*by, flow_date, *SEGMENT).agg(*head_counts())
+    return days.select(*by, flow_date, *SEGMENT, "reservations", "people")
 
 
 def at_destination(master: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,7 +88,7 @@ def map_marks(master: DataFrame, places: DataFrame, segments: DataFrame) -> Data
     arrived = _as_destination_marks(at_destination(master, ["facilityid"]))
     points = places.selectExpr(
         "if(kind = 'zip', 'origin', 'destination') AS phase",
-        *("place_id AS mark", "array(x) AS xs", "array(y) AS ys"),
+        "place_id AS mark", "array(x) AS xs", "array(y) AS ys",
     )
     at_places = at_home.select(_MARK).union(arrived.select(_MARK))
     on_roads = in_transit(master).join(lookup(segments.select(*SEGMENT, "xs", "ys")), SEGMENT)

@@ -19,6 +19,7 @@ LONG_SIDE_PX = 960
 MARGIN_PX = 12
 
 PAPER = (255, 255, 255)
+INK = (60, 60, 60)
 OUTLINE_GREY = (150, 150, 150)
 FACILITY_GREEN = (0, 131, 0)
 ROAD_PURPLE = (106, 27, 154)
@@ -28,6 +29,24 @@ ROAD_PURPLE = (106, 27, 154)
 FULL_SCALE_PEOPLE = 10_000
 LARGEST_DOT_PX = 7
 
+DAYS_PER_SECOND = 4
+
+# The characters of a date as five rows of three dots.
+GLYPHS = {
+    "0": "### #.# #.# #.# ###",
+    "1": ".#. ##. .#. .#. ###",
+    "2": "### ..# ### #.. ###",
+    "3": "### ..# ### ..# ###",
+    "4": "#.# #.# ### ..# ..#",
+    "5": "### #.. ### ..# ###",
+    "6": "### #.. ### #.# ###",
+    "7": "### ..# ..# ..# ..#",
+    "8": "### #.# ### #.# ###",
+    "9": "### #.# ### ..# ###",
+    "-": "... ... ### ... ...",
+}
+GLYPH_DOT_PX = 3
+
 _STROKE = list(Segment._fields)
 
 
@@ -100,6 +119,14 @@ class _Canvas:
         below = self.pixels[spots].astype(float)
         self.pixels[spots] = below + (np.array(colour) - below) * opacity[:, None]
 
+    def caption(self, text: str) -> None:
+        """Write digits and hyphens in the top left corner."""
+        rows = zip(*(GLYPHS[character].split() for character in text))
+        dots = np.array([list(".".join(row)) for row in rows]) == "#"
+        y, x = np.nonzero(dots.repeat(GLYPH_DOT_PX, axis=0).repeat(GLYPH_DOT_PX, axis=1))
+        spots, _ = self._visible(x + MARGIN_PX, y + MARGIN_PX, x)
+        self.pixels[spots] = INK
+
     def png(self) -> bytes:
         return png.encode(self.pixels.reshape(self.sheet.height, self.sheet.width, 3))
 
@@ -115,11 +142,12 @@ def _paint_day(sheet: Sheet, marks: pd.DataFrame) -> dict:
     spots, stroke = canvas.along(roads[_STROKE].to_numpy(np.int64))
     traffic = np.bincount(spots, roads["people"].to_numpy(float)[stroke])
     used = np.flatnonzero(traffic)
-    canvas.blend(used, ROAD_PURPLE, 0.1 + 0.9 * _strength(traffic[used]))
+    canvas.blend(used, ROAD_PURPLE, 0.25 + 0.75 * _strength(traffic[used]))
 
-    radii = LARGEST_DOT_PX * _strength(dots["people"].to_numpy(float)) ** 1.5
+    radii = 1 + (LARGEST_DOT_PX - 1) * _strength(dots["people"].to_numpy(float)) ** 2
     spots, _ = canvas.discs(dots[["x1", "y1"]].to_numpy(np.int64), radii)
     canvas.pixels[spots] = FACILITY_GREEN
+    canvas.caption(marks["flow_date"].iloc[0].isoformat())
     return {"road_pixels": len(used), "facility_pixels": len(np.unique(spots)), "png": canvas.png()}
 
 
@@ -144,6 +172,19 @@ def daily_maps(marks: DataFrame, frames: DataFrame, sheet: Sheet) -> DataFrame:
     return images.withColumn("file_name", F.format_string("frame_%05d.png", "frame_no"))
 
 
+def monthly_animations(images: DataFrame) -> DataFrame:
+    """Join the `daily_maps` of each month, so that no task holds more than 31 of them."""
+
+    @F.udf("binary", useArrow=True)
+    def animate(frames: list) -> bytes:
+        return png.animate([bytes(frame) for frame in frames], DAYS_PER_SECOND)
+
+    days = spread(images.withColumn("month", F.trunc("flow_date", "month")), "month")
+    in_order = F.sort_array(F.collect_list(F.struct("flow_date", "png")))["png"]
+    months = days.groupBy("month").agg(F.count("*").alias("frames"), animate(in_order).alias("png"))
+    return months.withColumn("file_name", F.expr("concat(left(month, 7), '.png')"))
+
+
 def cluster_maps(sweep: DataFrame, sheet: Sheet) -> DataFrame:
     """One image per kind and cluster count, with each place in the colour of its cluster."""
     colours = np.array([list(value.to_bytes(3, "big")) for value in PALETTE.values()], np.uint8)

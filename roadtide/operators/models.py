@@ -53,7 +53,7 @@ def mean_profiles(typed_profiles: DataFrame) -> DataFrame:
 def drive_examples(routes: DataFrame) -> DataFrame:
     """Routed trips with their centroids, their straight distance and whether they are held out."""
     return routes.select(
-        *("trip_id", "agg_cost", *CENTROID_COLUMNS),
+        "trip_id", "agg_cost", *CENTROID_COLUMNS,
         geometry.distance(*CENTROID_COLUMNS).alias("straight_m"),
         F.expr(f"(zip_k_clusters + facil_k_clusters) % {HOLD_OUT_EVERY} = 0").alias("held_out"),
     )

@@ -39,8 +39,8 @@ def connect_roads(roads: DataFrame, junction_cells: DataFrame, vertices: DataFra
     """
     cells = materialize(junction_cells.join(vertices, "junction").select("cell", "vertex"))
     rows = roads.selectExpr(
-        *("id", "travel_cost", "xs[0] AS x", "ys[0] AS y"),
-        *("element_at(xs, -1) AS last_x", "element_at(ys, -1) AS last_y"),
+        "id", "travel_cost", "xs[0] AS x", "ys[0] AS y",
+        "element_at(xs, -1) AS last_x", "element_at(ys, -1) AS last_y",
     )
     for end, x, y in (("source", "x", "y"), ("target", "last_x", "last_y")):
         rows = rows.withColumn("cell", snapping.cell_id(F.col(x), F.col(y)))
@@ -91,7 +91,7 @@ def describe_vertices(
     spreads = _vertex_spreads(road_ends(roads), junction_cells, vertices)
     described = vertices.join(neighbours, "vertex", "left").join(spreads, "vertex", "left")
     return described.fillna(0, ["count", "spread_m"]).selectExpr(
-        *("vertex", "x", "y", "degree", "count AS neighbours", "spread_m"),
+        "vertex", "x", "y", "degree", "count AS neighbours", "spread_m",
         f"spread_m > {2 * snapping.SNAP_DISTANCE_M}D AS too_wide",
     )
 
@@ -101,8 +101,8 @@ def dead_end_gaps(vertices: DataFrame, roads: DataFrame) -> DataFrame:
     dead_ends = vertices.where("degree = 1")
     near = nearest_road(dead_ends, roads, snapping.SNAP_DISTANCE_M, other_than="first_road")
     return dead_ends.join(near, ["x", "y", "first_road"]).selectExpr(
-        *("vertex", "first_road AS road_id", "x", "y"),
-        *("road_id AS near_road_id", "distance_m AS gap_m"),
+        "vertex", "first_road AS road_id", "x", "y",
+        "road_id AS near_road_id", "distance_m AS gap_m",
     )
 
 

@@ -122,7 +122,7 @@ def describe_rings(boundary: DataFrame, ring_index: DataFrame) -> DataFrame:
         "region_id != ring_id AND placement = 'inside'"
     )
     return rings.join(enclosures.groupBy("ring_id").count(), "ring_id", "left").selectExpr(
-        *("ring_id", "corners", "perimeter_m", "area_m2"),
+        "ring_id", "corners", "perimeter_m", "area_m2",
         "coalesce(count, 0) % 2 = 1 AS is_hole",
-        *("min_x", "min_y", "max_x", "max_y"),
+        "min_x", "min_y", "max_x", "max_y",
     )

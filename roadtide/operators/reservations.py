@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import geometry, parsing
 from roadtide.operators import regions
 from roadtide.operators.numbering import number_rows
-from roadtide.runtime import lookup
+from roadtide.runtime import lookup, materialize
 from roadtide.sources.schemas import RESERVATION_FIELDS
 
 # The fields that are typed, with their readers. All others stay text.
@@ -24,6 +24,8 @@ DATE_FIELDS = ("startdate", "enddate", "orderdate")
 DEGREE_FIELDS = ("facilitylongitude", "facilitylatitude")
 POINT_COLUMNS = ("facil_x", "facil_y", "zip_x", "zip_y")
 
+_TEXTS = [f"coalesce({name}, '')" for name in RESERVATION_FIELDS]
+
 
 def parse_zip_points(raw: DataFrame) -> DataFrame:
     """Add `zip_key`, `zip_x`, `zip_y` and `valid` to the rows of a zip point file."""
@@ -86,14 +88,15 @@ def rejected(screened: DataFrame) -> DataFrame:
     return rows.drop(*POINT_COLUMNS, *(f"typed_{field}" for field in READERS))
 
 
+def respell_zips(raw: DataFrame) -> DataFrame:
+    """Write zip codes as their keys: without spaces, leading zeros or a four-digit suffix."""
+    meant = parsing.to_loose_zip_key(F.col("customerzip"))
+    return raw.withColumn("customerzip", F.coalesce(meant, "customerzip"))
+
+
 def recovered_zip_matches(raw: DataFrame, zips: DataFrame, outline: DataFrame) -> DataFrame:
     """Rows whose zip code matches only once it is respelled, and whether that would save them."""
-    respelled = raw.withColumns(
-        {
-            "as_written": F.col("customerzip"),
-            "customerzip": parsing.to_loose_zip_key(F.col("customerzip")),
-        }
-    )
+    respelled = respell_zips(raw.withColumn("as_written", F.col("customerzip")))
     # A zip key is its own respelling, so a code that changes cannot have matched before.
     screened = screen(respelled.where("customerzip != as_written"), zips, outline)
     return screened.where("zip_x IS NOT NULL").selectExpr(
@@ -106,18 +109,31 @@ def recovered_zip_matches(raw: DataFrame, zips: DataFrame, outline: DataFrame) -
     )
 
 
-def booking_digest() -> Column:
+def _booking_digest() -> Column:
     """SHA-256 of all text fields, null counting as empty, so that copies meet on 32 bytes.
 
-    The fields' lengths are hashed too, so no two different rows give the same text.
+    The fields' lengths are hashed too, so no two different rows give the same text. It is
+    declared never null, or else a join on it would work it out a second time to check.
+    """
+    parts = ", ".join([*(f"string(octet_length({text}))" for text in _TEXTS), *_TEXTS])
+    return F.expr(f"coalesce(unhex(sha2(concat_ws(',', {parts}), 256)), X'') AS digest")
+
+
+def with_known(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add `known`, which is true if an earlier row has the same text in all fields.
+
+    A cheap hash first narrows the earlier rows, which are far more, to those that may match.
     """
-    fields = [f"coalesce({name}, '')" for name in RESERVATION_FIELDS]
-    parts = ", ".join([*(f"string(octet_length({field}))" for field in fields), *fields])
-    return F.expr(f"unhex(sha2(concat_ws(',', {parts}), 256))")
+    quick = F.expr(f"xxhash64({', '.join(_TEXTS)}) AS quick")
+    listed = materialize(records.select(quick).distinct())
+    again = earlier.select("*", quick).join(lookup(listed), "quick", "semi")
+    known = materialize(again.select(_booking_digest(), F.lit(True).alias("known")).distinct())
+    marked = records.select("*", _booking_digest()).join(lookup(known), "digest", "left")
+    return marked.drop("digest")
 
 
 def repeated_bookings(raw: DataFrame) -> DataFrame:
-    keys = booking_digest().alias("digest"), parsing.or_empty("facilityid").alias("facilityid")
+    keys = _booking_digest(), parsing.or_empty("facilityid").alias("facilityid")
     bookings = raw.groupBy(*keys).agg(
         F.min("ogc_fid").alias("first_fid"),
         F.max("ogc_fid").alias("last_fid"),

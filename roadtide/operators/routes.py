@@ -26,7 +26,7 @@ def _driven_roads(paths: DataFrame, roads: DataFrame) -> DataFrame:
         *TRIP, "origin", "nodes", "posexplode(roads) AS (position, id)"
     )
     driven = driven.selectExpr(
-        *(*TRIP, "id", "position + 1 AS seq"),
+        *TRIP, "id", "position + 1 AS seq",
         "if(position = 0, origin, nodes[position - 1]) AS node",
         "nodes[position] AS next_node",
     )
@@ -44,8 +44,8 @@ def steps(paths: DataFrame, roads: DataFrame) -> DataFrame:
         {"elapsed_cost": F.sum("travel_cost").over(so_far), "share": F.coalesce(share, F.lit(0.0))}
     )
     return measured.select(
-        *("trip_id", "seq", "node", F.col("id").alias("edge"), "next_node"),
-        *("travel_cost", "elapsed_cost"),
+        "trip_id", "seq", "node", F.col("id").alias("edge"), "next_node",
+        "travel_cost", "elapsed_cost",
         travel.day_at_share(F.col("num_days_drivng"), F.col("share")).alias("segment_no"),
     )
 
@@ -91,8 +91,8 @@ def merged_lines(paths: DataFrame, roads: DataFrame, topology: DataFrame) -> Dat
 
 def with_line_ends(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
-        *("*", "xs[0] AS start_x", "ys[0] AS start_y"),
-        *("element_at(xs, -1) AS end_x", "element_at(ys, -1) AS end_y"),
+        "*", "xs[0] AS start_x", "ys[0] AS start_y",
+        "element_at(xs, -1) AS end_x", "element_at(ys, -1) AS end_y",
     )
 
 

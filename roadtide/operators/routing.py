@@ -104,8 +104,8 @@ class TiledNetwork:
         in_order = F.sort_array(F.collect_list(F.struct("position", "hours", "roads", "nodes")))
         paths = driven.join(lookup(legs), key).groupBy("root", "origin").agg(in_order.alias("legs"))
         return paths.selectExpr(
-            *("root", "origin AS vertex", "legs[0].hours AS hours"),
-            *("flatten(legs.roads) AS roads", "flatten(legs.nodes) AS nodes"),
+            "root", "origin AS vertex", "legs[0].hours AS hours",
+            "flatten(legs.roads) AS roads", "flatten(legs.nodes) AS nodes",
         )
 
     def nearest_source(self, sources: DataFrame, places: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def origin_reach(sketches: DataFrame) -> DataFrame:
     """The zip codes of each month, and of all months so far, from the summaries alone."""
     so_far = F.hll_union_agg("zips").over(Window.partitionBy("facilityid").orderBy("start_month"))
     return sketches.select(
-        *("facilityid", "start_month", "reservations"),
+        "facilityid", "start_month", "reservations",
         F.hll_sketch_estimate("zips").alias("approx_zips"),
         F.hll_sketch_estimate(so_far).alias("approx_zips_to_date"),
     )

@@ -42,12 +42,18 @@ def unique_trips(cleaned: DataFrame, labels: DataFrame, centroids: DataFrame) ->
     pairs = cleaned.select("customerzip", parsing.or_empty("facilityid").alias("facilityid"))
     return with_centroids(with_clusters(pairs.distinct(), labels), centroids).select(
         pair_key("customerzip", "facilityid").alias("trip_id_detail"),
-        *("customerzip", "facilityid", "trip_id"),
-        *("zip_k_clusters", "zip_cent_x", "zip_cent_y"),
-        *("facil_k_clusters", "facil_cent_x", "facil_cent_y"),
+        "customerzip", "facilityid", "trip_id",
+        "zip_k_clusters", "zip_cent_x", "zip_cent_y",
+        "facil_k_clusters", "facil_cent_x", "facil_cent_y",
     )
 
 
+def labels_of(trips: DataFrame) -> DataFrame:
+    """The places that `unique_trips` start and end at, with their clusters."""
+    ends = ", ".join(f"'{kind}', {place}, {end}_k_clusters" for kind, (place, end) in ENDS.items())
+    return trips.selectExpr(f"stack(2, {ends}) AS (kind, place_id, k_clusters)").distinct()
+
+
 def cluster_trips(cleaned: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct pairs of clusters that somebody travels between."""
     labelled = with_clusters(cleaned, labels)
@@ -126,7 +132,7 @@ def unclustered_hours(cleaned: DataFrame, entries: DataFrame, network: TiledNetw
     pairs = materialize(pairs)
     timed = pairs.join(network.travel_hours(pairs).hint("merge"), ["origin", "destination"], "left")
     return timed.select(
-        *("customerzip", "facilityid", "origin", "destination", "agg_cost"),
+        "customerzip", "facilityid", "origin", "destination", "agg_cost",
         driving_days(F.col("agg_cost")).alias("num_days_drivng"),
     )
 

@@ -13,7 +13,7 @@ class AreaStages(Stages):
     reads = ("focus_areas", "raw_lines", *BookingStages.reads)
 
     def __init__(self, bookings: BookingStages, network: NetworkStages):
-        super().__init__(bookings.inputs, bookings.warehouse)
+        super().__init__(bookings.inputs, bookings.warehouse, **bookings.settings)
         self.bookings = bookings
         self.network = network
 

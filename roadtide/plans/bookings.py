@@ -12,16 +12,16 @@ from roadtide.runtime import concurrently
 
 # What the analyses read of a cleaned reservation. The descriptive texts are not among it.
 FACTS = (
-    *("ogc_fid", "facilityid", "inventorytype", "customerzip", "customerstate"),
-    *("startdate", "enddate", "orderdate", "numberofpeople", *reservations.POINT_COLUMNS),
+    "ogc_fid", "facilityid", "inventorytype", "customerzip", "customerstate",
+    "startdate", "enddate", "orderdate", "numberofpeople", *reservations.POINT_COLUMNS,
 )
 
 
 class BookingStages(Stages):
     reads = ("raw_reservations", "raw_zip_points", "boundary")
 
-    def __init__(self, country: CountryStages):
-        super().__init__(country.inputs, country.warehouse)
+    def __init__(self, country: CountryStages, respell_zips: bool):
+        super().__init__(country.inputs, country.warehouse, respell_zips=respell_zips)
         self.country = country
 
     @cached_property
@@ -39,6 +39,8 @@ class BookingStages(Stages):
 
     def screen(self, raw: DataFrame) -> DataFrame:
         """Apply the cleaning rules to any raw rows, streamed or not."""
+        if self.settings["respell_zips"]:
+            raw = reservations.respell_zips(raw)
         return reservations.screen(raw, *self.lookups)
 
     @cached_property

@@ -32,18 +32,19 @@ class Clustering:
 class ClusterStages(Stages):
     reads = BookingStages.reads
 
-    def __init__(self, bookings: BookingStages, settings: Clustering):
-        super().__init__(bookings.inputs, bookings.warehouse, **asdict(settings))
+    def __init__(self, bookings: BookingStages, clustering: Clustering):
+        settings = bookings.settings | asdict(clustering)
+        super().__init__(bookings.inputs, bookings.warehouse, **settings)
         self.bookings = bookings
-        self.settings = settings
+        self.clustering = clustering
 
     @stage
     def labels(self) -> DataFrame:
         """Every place with its `k_clusters`."""
-        places, settings = self.bookings.places.select(clusters.PLACE), self.settings
-        if settings.learned:
-            return clusters.learn(places, list(settings.counts.items()), settings.seed).drop("k")
-        return kmeans.fixed_start(places, settings.counts, settings.iterations)
+        places, counts = self.bookings.places.select(clusters.PLACE), self.clustering.counts
+        if self.clustering.learned:
+            return clusters.learn(places, list(counts.items()), self.clustering.seed).drop("k")
+        return kmeans.fixed_start(places, counts, self.clustering.iterations)
 
     @stage
     def zip_clusters(self) -> DataFrame:
@@ -68,4 +69,4 @@ class ClusterStages(Stages):
     def sweep(self, zip_counts: Sequence[int], facility_counts: Sequence[int]) -> DataFrame:
         """Learned labels for each of several cluster counts."""
         fits = {("zip", k) for k in zip_counts} | {("facility", k) for k in facility_counts}
-        return clusters.sweep(self.bookings.places, sorted(fits), self.settings.seed)
+        return clusters.sweep(self.bookings.places, sorted(fits), self.clustering.seed)

@@ -19,12 +19,12 @@ class Stages:
         self.spark = inputs.spark
         self.inputs = inputs
         self.warehouse = warehouse
-        self._settings = settings
+        self.settings = settings
 
     @cached_property
     def basis(self) -> dict:
         """What a stored stage of this group must have been built from to be used again."""
-        return {table: self.inputs.fingerprint(table) for table in self.reads} | self._settings
+        return {table: self.inputs.fingerprint(table) for table in self.reads} | self.settings
 
     def build(self, *names: str) -> list[DataFrame]:
         """The named stages, of which the missing ones are built side by side."""

@@ -21,6 +21,7 @@ class Study:
 
     :param output_dir: where tables are written. Without it they last until the application ends.
     :param resume: use the stages in `output_dir` that were finished from the same inputs.
+    :param respell_zips: also accept zip codes with spaces, leading zeros or a suffix.
     :param links_per_tile: the most road links that one routing task holds.
     :param clustering: any field of `Clustering`.
     """
@@ -31,16 +32,18 @@ class Study:
         input_dir: str,
         output_dir: str | None = None,
         resume: bool = False,
+        respell_zips: bool = False,
         links_per_tile: int = LINKS_PER_TILE,
         **clustering,
     ):
         self.spark = spark
+        self.clustering = Clustering(**clustering)
         self.inputs = Inputs(spark, input_dir)
         self.warehouse = Warehouse(spark, output_dir, resume)
         self.country = CountryStages(self.inputs, self.warehouse)
         self.export = ExportStages(self.inputs, self.warehouse)
-        self.bookings = BookingStages(self.country)
+        self.bookings = BookingStages(self.country, respell_zips)
         self.network = NetworkStages(self.country, links_per_tile)
-        self.clusters = ClusterStages(self.bookings, Clustering(**clustering))
+        self.clusters = ClusterStages(self.bookings, self.clustering)
         self.travel = TravelStages(self.clusters, self.network)
         self.areas = AreaStages(self.bookings, self.network)

@@ -1,7 +1,6 @@
 """The stages in which reservations meet the road network."""
 
 from collections.abc import Callable
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +13,11 @@ from roadtide.runtime import concurrently, materialize
 from roadtide.sources import sinks
 
 MASTER_COLUMNS = (
-    *("ogc_fid", "row_number", "trip_id", "agg_cost", "num_days_drivng"),
-    *("parentlocation", "park", "sitetype", "usetype", "inventorytype"),
-    *("facilityid", "facilitystate", "customerzip", "customerstate"),
-    *("startdate", "enddate", "orderdate", "numberofpeople"),
-    *("facil_x", "facil_y", "zip_x", "zip_y"),
+    "ogc_fid", "row_number", "trip_id", "agg_cost", "num_days_drivng",
+    "parentlocation", "park", "sitetype", "usetype", "inventorytype",
+    "facilityid", "facilitystate", "customerzip", "customerstate",
+    "startdate", "enddate", "orderdate", "numberofpeople",
+    "facil_x", "facil_y", "zip_x", "zip_y",
 )
 
 
@@ -26,7 +25,7 @@ class TravelStages(Stages):
     reads = ("raw_reservations", "raw_zip_points", "boundary", "raw_lines")
 
     def __init__(self, clusters: ClusterStages, network: NetworkStages):
-        super().__init__(clusters.inputs, clusters.warehouse, **asdict(clusters.settings))
+        super().__init__(clusters.inputs, clusters.warehouse, **clusters.settings)
         self.bookings = clusters.bookings
         self.clusters = clusters
         self.network = network

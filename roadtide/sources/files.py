@@ -19,6 +19,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._path).isFile()
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -29,11 +32,10 @@ class Location:
     def modified(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
-    def names(self) -> list[str]:
-        """The entries of a folder, none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+    def row_groups(self) -> int:
+        """The row groups of a Parquet file, which is the most tasks that can share reading it."""
+        reader = self._spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._system.getConf(), self._path).getBlocks().size()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -20,9 +20,8 @@ DOWNLOADS = {
     "focus_areas": "focus_areas.csv",
 }
 
-# Compressed bytes that are worth a task of their own, and the usual size of a row group.
+# Compressed bytes that are worth a task of their own.
 TASK_BYTES = 512 * 1024
-ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 class InputError(ValueError):
@@ -58,15 +57,16 @@ class Inputs:
         return csv_export.read_table(self.spark, path, SCHEMAS[table])
 
     def read_spread(self, table: str) -> DataFrame:
-        """Read a table that is costly to parse, on all cores even if it is a single row group.
+        """Read a table that is costly to parse, on all cores even if its file cannot be split.
 
-        Only such a small table is shuffled for this. A large one splits by itself.
+        Only a single Parquet file with very few row groups is shuffled for this.
         """
-        size = Location(self.spark, self.path(table)).size()
-        tasks = min(parallelism(self.spark), size // TASK_BYTES)
-        rows = self.read(table)
-        if tasks > 1 and size < ROW_GROUP_BYTES:
-            return rows.repartition(tasks, *ROW_KEYS[table])
+        rows, path = self.read(table), self.path(table)
+        location = Location(self.spark, path)
+        if path.endswith(".parquet") and location.is_file():
+            tasks = min(parallelism(self.spark), location.size() // TASK_BYTES)
+            if tasks > 2 * location.row_groups():
+                return rows.repartition(tasks, *ROW_KEYS[table])
         return rows
 
     def check(self, tables: Iterable[str]) -> None:

@@ -2,7 +2,7 @@
 
 A file is a chain of compressed blocks that can be decoded independently. Only their headers are
 read up front. Tasks decode the blocks into nodes and ways, and a join puts the two together, so
-no index of node positions has to fit in any one machine.
+no index of node positions has to fit in any one machine. Relations are skipped.
 """
 
 import math
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadtide.functions import ragged, wkb
-from roadtide.runtime import lookup, materialize, parallelism
+from roadtide.runtime import lookup, materialize, materialize_counted, parallelism
 from roadtide.sources import protobuf_wire as wire
-from roadtide.sources.files import Location, task_file_system
+from roadtide.sources.files import task_file_system
 
 BLOCKS_PER_TASK = 200
 
@@ -115,21 +115,31 @@ def _decode_block(blob: bytes) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(absent | found, schema=ELEMENT)
 
 
+def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks = [(uri, *at) for uri in batch["path"].to_pylist() for at in _data_blocks(uri)]
+        if blocks:
+            yield pa.record_batch(list(zip(*blocks)), ["path", "offset", "size"])
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        file_system, path = task_file_system(block["path"])
+        with file_system.open_input_file(path) as file:
+            yield from _decode_block(file.read_at(block["size"], block["offset"]))
+
+
 def read_elements(spark: SparkSession, path: str) -> DataFrame:
-    """The nodes and ways of an extract. Relations are skipped."""
-    uri = Location(spark, path).uri
-    blocks = list(_data_blocks(uri))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, file_path = task_file_system(uri)
-        with file_system.open_input_file(file_path) as file:
-            for batch in batches:
-                for block in batch.to_pylist():
-                    yield from _decode_block(file.read_at(block["size"], block["offset"]))
-
-    tasks = max(parallelism(spark), math.ceil(len(blocks) / BLOCKS_PER_TASK))
-    index = spark.createDataFrame(blocks, "offset bigint, size bigint").repartition(tasks)
-    return index.mapInArrow(decode, from_arrow_schema(ELEMENT))
+    """The nodes and ways of an extract, or of a folder of extracts that may overlap."""
+    files = spark.read.format("binaryFile").load(path).select("path")
+    blocks = files.mapInArrow(_list_blocks, "path string, offset bigint, size bigint")
+    blocks, count = materialize_counted(blocks)
+    tasks = max(parallelism(spark), math.ceil(count / BLOCKS_PER_TASK))
+    elements = blocks.repartition(tasks).mapInArrow(_read_blocks, from_arrow_schema(ELEMENT))
+    if len(files.inputFiles()) == 1:
+        return elements
+    kinds = elements.withColumn("is_node", F.isnull("nodes"))
+    return kinds.dropDuplicates(["is_node", "id"]).drop("is_node")
 
 
 def _quoted(text: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadtide.functions import parsing
 from roadtide.functions.travel import pair_key
 from roadtide.operators import demand, flows, reservations, trips
-from roadtide.runtime import lookup
+from roadtide.runtime import lookup, materialize
 from roadtide.sources import csv_export
 from roadtide.sources.ledger import KeyedLedger, Ledger
 from roadtide.streaming import sinks
@@ -98,7 +98,7 @@ def new_trips(screened: DataFrame, folder: str) -> LiveTable:
     booked = reservations.kept(screened).where("facilityid != ''")
     booked = booked.select(
         pair_key("customerzip", "facilityid").alias("trip_id_detail"),
-        *("customerzip", "facilityid", "zip_x", "zip_y"),
+        "customerzip", "facilityid", "zip_x", "zip_y",
     )
     # Streaming deduplication has no partial step, so a popular trip is thinned out beforehand.
     thinned = booked.mapInArrow(_distinct_per_batch, booked.schema)
@@ -109,9 +109,13 @@ def new_trips(screened: DataFrame, folder: str) -> LiveTable:
 def segment_people(
     screened: DataFrame, unique_trips: DataFrame, segments: DataFrame, folder: str
 ) -> LiveTable:
-    """People per day and route segment, for bookings whose trip has a stored route."""
-    pair = ["customerzip", "facilityid"]
-    days = segments.where("segment_no = 1").select("trip_id", "num_days_drivng")
-    matched = reservations.kept(screened).join(lookup(unique_trips.select(*pair, "trip_id")), pair)
-    routed = trips.with_defaults(matched.join(lookup(days), "trip_id"))
-    return _upserted(flows.in_transit(routed), ["flow_date", *flows.SEGMENT], folder)
+    """People per day and route segment, for bookings whose trip has a stored route.
+
+    A stateful stream cannot split a hot join key. So the stored trips are first reduced to the
+    clusters of their two ends, which are small enough to be looked up without a shuffle.
+    """
+    labels = materialize(trips.labels_of(unique_trips))
+    days = materialize(segments.where("segment_no = 1").select("trip_id", "num_days_drivng"))
+    matched = trips.with_clusters(reservations.kept(screened), labels).join(lookup(days), "trip_id")
+    counts = flows.in_transit(trips.with_defaults(matched))
+    return _upserted(counts, ["flow_date", *flows.SEGMENT], folder)

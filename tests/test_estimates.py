@@ -89,7 +89,7 @@ def test_drive_model_beats_the_baseline_on_held_out_trips(spark, run, statements
     found = run("drive_hours_model").toPandas().set_index("trip_id").sort_index()
     ends = statements.rows("unique_trips").to_pandas().drop_duplicates("trip_id")
     trips = statements.rows("trip_routes").to_pandas().merge(ends).set_index("trip_id").sort_index()
-    straight = np.hypot(trips.zip_cent_x - trips.facil_cent_x, trips.zip_cent_y - trips.facil_cent_y)
+    straight = np.hypot(*(trips[f"zip_cent_{v}"] - trips[f"facil_cent_{v}"] for v in "xy"))
     held_out = (trips.zip_k_clusters + trips.facil_k_clusters) % 5 == 0
     pace = trips.agg_cost[~held_out].sum() / straight[~held_out].sum()
     assert found.index.tolist() == trips.index[held_out].tolist()

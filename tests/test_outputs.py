@@ -11,13 +11,19 @@ from roadtide.sources.schemas import RESERVATION_FIELDS
 from tests.comparing import tuples
 
 
-def read_png(data: bytes) -> np.ndarray:
+def read_chunks(data: bytes) -> list[tuple[bytes, bytes]]:
     assert data.startswith(png.SIGNATURE)
-    chunks, at = {}, len(png.SIGNATURE)
+    chunks, at = [], len(png.SIGNATURE)
     while at < len(data):
         end = at + 8 + int.from_bytes(data[at : at + 4], "big")
         assert zlib.crc32(data[at + 4 : end]) == int.from_bytes(data[end : end + 4], "big")
-        chunks[data[at + 4 : at + 8]], at = data[at + 8 : end], end + 4
+        chunks.append((data[at + 4 : at + 8], data[at + 8 : end]))
+        at = end + 4
+    return chunks
+
+
+def read_png(data: bytes) -> np.ndarray:
+    chunks = dict(read_chunks(data))
     width, height = struct.unpack(">II", chunks[b"IHDR"][:8])
     rows = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)
     return rows[:, 1:].reshape(height, width, 3).astype(int)
@@ -40,9 +46,28 @@ def test_every_day_has_an_image_with_its_marks_in_place(spark, run, input_dir, o
         assert tuple(colour) == maps.FACILITY_GREEN or (mark.phase == "transit" and is_purple)
 
 
+def test_an_animation_plays_its_images_in_order():
+    images = [png.encode(np.full((2, 3, 3), shade, np.uint8)) for shade in (0, 99, 200)]
+    chunks = read_chunks(png.animate(images, 4))
+    kinds = b" ".join(kind for kind, _ in chunks)
+    assert kinds == b"IHDR acTL fcTL IDAT fcTL fdAT fcTL fdAT IEND"
+    numbered = [content for kind, content in chunks if kind.startswith(b"f")]
+    assert [int.from_bytes(content[:4], "big") for content in numbered] == [0, 1, 2, 3, 4]
+    frames = [chunks[3][1], chunks[5][1][4:], chunks[7][1][4:]]
+    assert [zlib.decompress(frame)[-1] for frame in frames] == [0, 99, 200]
+
+
+def test_the_monthly_animations_hold_every_frame(run, output_dir):
+    frames = dict(run("render_monthly_animations").select("file_name", "frames").collect())
+    assert sum(frames.values()) == run("daily_flow_frames").count()
+    june = read_chunks((output_dir / "monthly_animations_png" / "2020-06.png").read_bytes())
+    assert [kind for kind, _ in june].count(b"fcTL") == frames["2020-06.png"] == 30
+
+
 def test_cluster_maps_use_one_colour_per_cluster(run, output_dir):
     listing = run("render_cluster_maps", zip_sweep=[4], facility_sweep=[3])
-    assert tuples(listing.select("kind", "places")) == tuples(run("trip_places").groupBy("kind").count())
+    places = run("trip_places").groupBy("kind").count()
+    assert tuples(listing.select("kind", "places")) == tuples(places)
     for fit in listing.collect():
         image = read_png((output_dir / "cluster_maps_png" / fit.file_name).read_bytes())
         colours = set(map(tuple, image.reshape(-1, 3).tolist()))

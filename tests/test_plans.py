@@ -35,7 +35,8 @@ def test_reservations_meet_their_routes_without_a_shuffle(study, plan_of):
 
 
 def test_the_road_class_filter_reaches_the_scan(study, plan_of):
-    assert "PushedFilters: [In(highway" in plan_of(roads.major_lines(study.inputs.read("raw_lines")))
+    plan = plan_of(roads.major_lines(study.inputs.read("raw_lines")))
+    assert "PushedFilters: [In(highway" in plan
 
 
 def test_nothing_is_broadcast_beyond_the_threshold(run, setting, statements, plan_of, tmp_path):

@@ -145,7 +145,8 @@ def test_a_stopped_append_is_finished_by_the_next(spark, run, statements, tmp_pa
         run("append_next_export", output_dir=str(tmp_path))
     outcomes = run("append_next_export", output_dir=str(tmp_path))
     assert_same_rows(outcomes, statements.rows("record_outcomes"))
-    expected = len(statements.rows("clean_reservations")) + outcomes.where("outcome = 'added'").count()
+    added = outcomes.where("outcome = 'added'").count()
+    expected = len(statements.rows("clean_reservations")) + added
     assert spark.read.parquet(f"{tmp_path}/all_reservations/rows").count() == expected
 
 

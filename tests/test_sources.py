@@ -3,6 +3,7 @@
 import zlib
 
 import pytest
+from pyspark.errors import PythonException
 
 from roadtide.jobs import cleaning, loading
 from roadtide.sources.inputs import InputError, Inputs
@@ -36,10 +37,12 @@ def test_cleaning_runs_on_csv_downloads_alone(spark, tmp_path):
     (tmp_path / "raw_zip_points.csv").write_text(
         "ZCTA5CE10,geom\n0999001,POINT (5 6)\n999001.0,POINT(5 -6)\n123XX,POINT (1 1)\n"
     )
-    (tmp_path / "boundary.csv").write_text("ring_id,seq,x,y\n1,1,-3e6,-1e6\n1,2,3e6,-1e6\n1,3,0,1e6")
+    triangle = "ring_id,seq,x,y\n1,1,-3e6,-1e6\n1,2,3e6,-1e6\n1,3,0,1e6"
+    (tmp_path / "boundary.csv").write_text(triangle)
     Inputs(spark, str(tmp_path)).check(["raw_reservations", "raw_zip_points", "boundary"])
     options = {"output_dir": f"{tmp_path}/out put", "resume": True}
-    assert tuples(loading.load_zip_points(spark, str(tmp_path), **options)) == [("999001", 5, -6, 2)]
+    points = loading.load_zip_points(spark, str(tmp_path), **options)
+    assert tuples(points) == [("999001", 5, -6, 2)]
     invalid = spark.read.parquet(f"{tmp_path}/out put/invalid_zip_points")
     assert tuples(invalid) == [("123XX", "POINT (1 1)")]
     cleaned = cleaning.clean_reservations(spark, str(tmp_path), **options)
@@ -111,8 +114,11 @@ def made_up_extract() -> bytes:
     )
 
 
-def test_ways_and_nodes_of_an_extract_become_road_lines(spark, tmp_path):
-    (tmp_path / "raw_lines.osm.pbf").write_bytes(made_up_extract())
+@pytest.mark.parametrize("files", [[""], ["east side.pbf", "west.pbf"]], ids=["one", "overlapping"])
+def test_ways_and_nodes_of_extracts_become_road_lines(spark, tmp_path, files):
+    for path in (tmp_path / "raw_lines.osm.pbf" / name for name in files):
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(made_up_extract())
     a, b, c = (-77.0, 39.0), (-77.5, 39.25), (-103.0, 42.0)
     assert tuples(loading.load_road_extract(spark, str(tmp_path))) == [
         (7, line_bytes(b, a, c), "7", "Émile Pike", "primary", r'"ref"=>"Q \"1\""'),
@@ -122,5 +128,5 @@ def test_ways_and_nodes_of_an_extract_become_road_lines(spark, tmp_path):
 
 def test_an_extract_that_is_cut_short_is_an_error(spark, tmp_path):
     (tmp_path / "raw_lines.osm.pbf").write_bytes(made_up_extract()[:-3])
-    with pytest.raises(ValueError, match="cut short"):
+    with pytest.raises(PythonException, match="cut short"):
         loading.load_road_extract(spark, str(tmp_path))

@@ -45,3 +45,10 @@ def test_row_numbers_have_no_gaps_and_carry_over_to_the_master_table(run):
     assert sorted(numbers.values()) == list(range(1, len(numbers) + 1))
     carried = dict(run("master_trips").select("ogc_fid", "row_number").collect())
     assert carried.items() <= numbers.items()
+
+
+def test_respelling_zips_keeps_exactly_the_recoverable_rows(run, tmp_path):
+    recoverable = run("recovered_zip_matches").where("would_be_kept").select("ogc_fid", "zip_key")
+    expected = run("clean_reservations").select("ogc_fid", "customerzip").union(recoverable)
+    found = run("clean_reservations", output_dir=str(tmp_path), respell_zips=True)
+    assert_same_rows(found.select(expected.columns), expected.toArrow())

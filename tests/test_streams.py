@@ -38,7 +38,7 @@ def test_a_replayed_batch_counts_once_and_late_rows_correct_windows(spark, tmp_p
         patched.setattr(Ledger, "commit", commit_and_stop)
         deliver([booking(ogc_fid=1), booking(ogc_fid=2, orderdate="2021-03-01")])
     late = booking(ogc_fid=3, orderdate="2020-03-07 23:59:59", numberofpeople="")
-    windows = {row.window_start: (row.reservations, row.people) for row in deliver([late]).collect()}
+    windows = {start: tuple(counts) for _, start, *counts in deliver([late]).collect()}
     assert len(windows) == 13 + 7
     assert windows[datetime.date(2020, 2, 29)] == (1, 2)
     assert windows[datetime.date(2020, 3, 1)] == (2, 3)
