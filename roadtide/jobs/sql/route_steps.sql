@@ -1,4 +1,4 @@
-WITH RECURSIVE next_roads AS (
+WITH RECURSIVE next_roads AS MATERIALIZED (
     SELECT here.destination, from_vertex, min(road_id) AS road_id,
         arg_min(to_vertex, road_id) AS to_vertex, arg_min(travel_cost, road_id) AS travel_cost
     FROM hours_to_destinations here

@@ -53,7 +53,9 @@ def mean_profiles(typed_profiles: DataFrame) -> DataFrame:
 def drive_examples(routes: DataFrame) -> DataFrame:
     """Routed trips with their centroids, their straight distance and whether they are held out."""
     return routes.select(
-        "trip_id", "agg_cost", *CENTROID_COLUMNS,
+        "trip_id",
+        "agg_cost",
+        *(F.rint(name).alias(name) for name in CENTROID_COLUMNS),
         geometry.distance(*CENTROID_COLUMNS).alias("straight_m"),
         F.expr(f"(zip_k_clusters + facil_k_clusters) % {HOLD_OUT_EVERY} = 0").alias("held_out"),
     )
@@ -63,7 +65,8 @@ def fit_drive_model(training: DataFrame, seed: int) -> PipelineModel:
     """Learn the pace of a trip, in hours per 1000 km of straight line, from its two points.
 
     Distance explains most of the hours, so the forest only has to learn where travel is slow.
-    The rows are laid out by trip id, which makes its sampling repeat.
+    Fits repeat exactly: the rows are laid out by trip id, and with whole metres and paces in
+    binary fractions no sum depends on its order.
     """
     shape = ", ".join(f"{formula} AS {name}" for name, formula in _SHAPE.items())
     stages = [
@@ -73,7 +76,8 @@ def fit_drive_model(training: DataFrame, seed: int) -> PipelineModel:
             labelCol="pace", numTrees=16, maxDepth=8, featureSubsetStrategy="0.5", seed=seed
         ),
     ]
-    paced = training.selectExpr("*", f"1e6 * agg_cost / (straight_m + {_ACCESS_M}) AS pace")
+    pace = f"1e6 * agg_cost / (straight_m + {_ACCESS_M})"
+    paced = training.selectExpr("*", f"rint(1024 * {pace}) / 1024 AS pace")
     laid_out = paced.repartition(TRAINING_TASKS, "trip_id").sortWithinPartitions("trip_id")
     return Pipeline(stages=stages).fit(laid_out)
 

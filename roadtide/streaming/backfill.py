@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtide.runtime import parallelism
 from roadtide.sources.files import Location
 from roadtide.sources.inputs import Inputs
 from roadtide.sources.schemas import SCHEMAS
@@ -38,10 +39,26 @@ def backfill(
     for delivery in (f"delivery={number}" for number in range(DELIVERIES)):
         if (parcel := Location(spark, f"{waiting}/{delivery}")).exists():
             parcel.move_to(f"{landing}/{delivery}")
-        live.writer.trigger(availableNow=True).start().awaitTermination()
+        _catch_up(spark, live)
     return live.read()
 
 
+def _catch_up(spark: SparkSession, live: LiveTable) -> None:
+    """Run a stream until it has seen all files.
+
+    State partitions are fixed at the first start and never coalesced, so they are fitted to the
+    cluster. The stream copies the setting, and the session gets its own back at once.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    own = spark.conf.get(setting)
+    spark.conf.set(setting, parallelism(spark))
+    try:
+        query = live.writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, own)
+    query.awaitTermination()
+
+
 def _split_into_deliveries(rows: DataFrame, folder: str) -> None:
     batch = F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES * BATCHES_PER_DELIVERY))
     split = rows.withColumns({"delivery": batch % DELIVERIES, "batch": batch})
