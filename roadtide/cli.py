@@ -26,6 +26,7 @@ _SWITCHES = {
 # How the further parameters of single jobs are read, by their type.
 _READERS = {
     int: {"type": int},
+    str | None: {"type": str},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[int]: {"type": int, "nargs": "+"},
     datetime.date | None: {"type": datetime.date.fromisoformat},

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtide.operators import demand
+from roadtide.operators import demand, reservations
 from roadtide.plans.study import Study
 
 
@@ -43,6 +43,12 @@ def booking_curve(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     return demand.booking_curve(Study(spark, input_dir, **options).bookings.stays)
 
 
+def habits_by_driving_days(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Compare locals with long-distance drivers: weekday of arrival, length of stay, lead time."""
+    routed = Study(spark, input_dir, **options).travel.booked_trips.where("reason IS NULL")
+    return demand.habits_by_driving_days(reservations.stays(routed))
+
+
 def facility_catchments(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Describe where each facility's visitors live: how many places, how far, the leading one."""
     return demand.catchments(Study(spark, input_dir, **options).bookings.stays)

@@ -11,28 +11,36 @@ from roadtide.sources import sinks
 
 
 def _publish(study: Study, name: str, images: DataFrame, sheet: maps.Sheet) -> DataFrame:
-    """Store images as a table and as files, and return their listing."""
+    """Store images as a table, and as files in its folder `_images`. Returns their listing."""
     stored = study.warehouse.save(name, images)
-    sinks.write_images(stored, study.warehouse.path(f"{name}_png"))
+    sinks.write_images(stored, study.warehouse.path(f"{name}/_images"))
     sizes = {"width": F.lit(sheet.width), "height": F.lit(sheet.height), "bytes": F.length("png")}
     return stored.withColumns(sizes).drop("png")
 
 
-def _daily_images(study: Study) -> tuple[DataFrame, maps.Sheet]:
-    marks, sheet = study.travel.map_marks, maps.Sheet.around(study.inputs.read("boundary"))
+def _daily_images(study: Study, home_state: str | None) -> tuple[DataFrame, maps.Sheet]:
+    travel, sheet = study.travel, maps.Sheet.around(study.inputs.read("boundary"))
+    marks = travel.map_marks if home_state is None else travel.marks_of_residents(home_state)
     return maps.daily_maps(marks, flows.frame_index(marks), sheet), sheet
 
 
-def render_daily_maps(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Draw one numbered frame per day: people at facilities in green, on the road in purple."""
+def render_daily_maps(
+    spark: SparkSession, input_dir: str, home_state: str | None = None, **options
+) -> DataFrame:
+    """Draw one numbered frame per day: people at facilities in green, on the road in purple.
+
+    With `home_state`, only the residents of that state are shown.
+    """
     study = Study(spark, input_dir, **options)
-    return _publish(study, "daily_maps", *_daily_images(study))
+    return _publish(study, "daily_maps", *_daily_images(study, home_state))
 
 
-def render_monthly_animations(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Play each month's daily maps as one animated PNG, which any web browser shows."""
+def render_monthly_animations(
+    spark: SparkSession, input_dir: str, home_state: str | None = None, **options
+) -> DataFrame:
+    """Play each month's daily maps as one animated PNG, which web browsers can show."""
     study = Study(spark, input_dir, **options)
-    images, sheet = _daily_images(study)
+    images, sheet = _daily_images(study, home_state)
     return _publish(study, "monthly_animations", maps.monthly_animations(images), sheet)
 
 

@@ -187,6 +187,17 @@ def catchments(stays: DataFrame) -> DataFrame:
     )
 
 
+def habits_by_driving_days(routed_stays: DataFrame) -> DataFrame:
+    """When people arrive, how long they stay and how early they book, by their days of driving."""
+    arrival = (F.weekday("startdate") + 1).alias("iso_weekday")
+    habits = routed_stays.groupBy("num_days_drivng", arrival).agg(
+        *head_counts(),
+        F.avg("stay_days").alias("mean_stay_days"),
+        F.avg("lead_days").alias("mean_lead_days"),
+    )
+    return habits.withColumn("weekday_share", share_of_people("num_days_drivng"))
+
+
 def cluster_flows(labelled_stays: DataFrame) -> DataFrame:
     """People per origin cluster, destination cluster and month, as a share of the origin's."""
     flows = labelled_stays.groupBy("zip_k_clusters", "facil_k_clusters", "start_month")

@@ -108,6 +108,11 @@ def frame_index(marks: DataFrame) -> DataFrame:
     return frames.join(layers, "flow_date", "left").fillna(0)
 
 
+def residents(master: DataFrame, home_state: str) -> DataFrame:
+    wanted = parsing.to_state(F.lit(home_state))
+    return master.where(parsing.to_state(F.col("customerstate")) == wanted)
+
+
 def by_home_state(master: DataFrame) -> DataFrame:
     """People on each segment and at each facility per day, by the state they live in."""
     master = master.withColumn("home_state", parsing.to_state(F.col("customerstate")))

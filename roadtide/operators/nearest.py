@@ -19,13 +19,19 @@ SEARCH_RADIUS_M = 100_000.0
 TIE_M = 0.001
 
 _SMALLEST_CELL_M = 64.0
+_CELLS_PER_ROAD = 64
 _CELL = ["cell_m", *grid.CELL]
 
 
 def _cell_sizes(roads: DataFrame, radius: float) -> list[float]:
-    """Grids from a quarter of a typical road up to the radius, so denser maps get finer cells."""
-    typical_length = roads.agg(F.avg("length_m")).first()[0] or radius
-    sizes = [max(typical_length // 4, _SMALLEST_CELL_M)]
+    """Grids from half a short road up to the radius.
+
+    Where many roads crowd together they are short, so a dense part of the map brings finer cells.
+    The mean length sets a floor, which bounds the cells that the average road covers.
+    """
+    short, mean = F.percentile_approx("length_m", 0.25, 100), F.avg("length_m")
+    finest = F.greatest(short / 2, mean / _CELLS_PER_ROAD, F.lit(_SMALLEST_CELL_M))
+    sizes = list(roads.agg(F.rint(finest)).first())
     while 2 * sizes[-1] < radius:
         sizes.append(4 * sizes[-1])
     return sizes
@@ -56,7 +62,8 @@ def nearest_road(
     cell_sizes = _cell_sizes(roads, radius)
     sizes, size, reach = F.lit(cell_sizes), F.col("cell_m"), F.col("reach")
     points = points.select(key).distinct()
-    if len(cell_sizes) > 1:
+    # The road to ignore may be the one that starts nearby, and then bounds nothing.
+    if len(cell_sizes) > 1 and not other_than:
         points = _with_reach(points, roads, sizes, radius)
     else:
         points = points.withColumn("reach", F.lit(radius))

@@ -4,7 +4,7 @@ Roads run both ways, so one search from a destination (its root) serves all trip
 network is cut into compact tiles with a bounded number of links, and the roots are dealt into
 lanes. A task searches one tile for one lane. Tiles then pass on the labels of the vertices they
 share, through a shuffle, until no label improves (block-centric search, as in Yan et al., Blogel,
-VLDB 2014). The passes therefore number about the tiles that a route crosses, not its roads, and
+VLDB 2014). There is one pass for each time a route changes tiles, not for each of its roads, and
 only labels on tile borders are ever stored.
 """
 
@@ -19,13 +19,23 @@ from pyspark.sql import functions as F
 from roadtide.operators import tile_search
 from roadtide.operators.graphs import follow
 from roadtide.operators.tile_search import Rules, Search, Tile
-from roadtide.runtime import lookup, materialize, materialize_counted, parallelism
+from roadtide.runtime import (
+    lookup,
+    materialize,
+    materialize_counted,
+    materialize_observed,
+    parallelism,
+)
 
 log = logging.getLogger(__name__)
 
 # A task needs about 300 bytes of Python memory per link. Fewer, larger tiles mean fewer passes.
 LINKS_PER_TILE = 3_000_000
-QUESTIONS_PER_LANE = 2_000_000
+
+# What one lane takes on: roots times the links of a tile, and answers without and with a path.
+WORK_PER_LANE = 200_000_000
+HOURS_PER_LANE = 2_000_000
+PATHS_PER_LANE = 20_000
 
 _LINK = ["a", "b", "id", "travel_cost", "curve"]
 _LABEL = "root bigint, vertex bigint, hours double, tie bigint"
@@ -42,6 +52,7 @@ class TiledNetwork:
 
     def __init__(self, links: DataFrame, link_count: int, links_per_tile: int = LINKS_PER_TILE):
         self.tile_count = max(math.ceil(link_count / links_per_tile), 1)
+        self.tile_links = link_count / self.tile_count
         self.has_borders = self.tile_count > 1
         if not self.has_borders:
             self.links = links.selectExpr(*_LINK, "0 AS tile")
@@ -65,8 +76,7 @@ class TiledNetwork:
 
     def travel_hours(self, trips: DataFrame) -> DataFrame:
         """`origin, destination, agg_cost` for the distinct connected pairs among the trips."""
-        questions, count = _questions(trips)
-        wave = _Wave(self, _root_seeds(questions), Rules(), count)
+        wave, questions = self._from_destinations(trips, Rules(), HOURS_PER_LANE)
         labels = wave.read(tile_search.read_labels, _LABEL, self.in_one_tile(questions))
         return labels.selectExpr("vertex AS origin", "root AS destination", "hours AS agg_cost")
 
@@ -76,8 +86,8 @@ class TiledNetwork:
         Of equally fast paths the one with the fewest roads wins, and then the one whose road ids,
         read from the origin, are lower. `nodes` are the vertices where the `roads` are left.
         """
-        questions, count = _questions(trips.where("origin != destination"))
-        wave = _Wave(self, _root_seeds(questions), Rules(tie_per_road=1), count)
+        moving = trips.where("origin != destination")
+        wave, questions = self._from_destinations(moving, Rules(tie_per_road=1), PATHS_PER_LANE)
         if self.has_borders:
             paths = self._join_legs(wave, questions)
         else:
@@ -86,6 +96,21 @@ class TiledNetwork:
             "vertex AS origin", "root AS destination", "hours AS agg_cost", "roads", "nodes"
         )
 
+    def _from_destinations(
+        self, trips: DataFrame, rules: Rules, answers_per_lane: int
+    ) -> tuple["_Wave", DataFrame]:
+        """A search from each destination, and the questions `root, vertex` that it is for."""
+        pairs = trips.selectExpr("destination AS root", "origin AS vertex").dropna().distinct()
+        sizes = F.array(F.count("*"), F.approx_count_distinct("root"))
+        questions, (answers, roots) = materialize_observed(pairs, sizes)
+        lanes = max(self._lanes_for(roots), math.ceil(answers / answers_per_lane))
+        return _Wave(self, _root_seeds(questions), rules, lanes), questions
+
+    def _lanes_for(self, roots: int) -> int:
+        """Enough lanes to keep the cluster busy, and to keep each task short."""
+        to_fill = math.ceil(parallelism(self.links.sparkSession) / self.tile_count)
+        return max(min(to_fill, roots), math.ceil(roots * self.tile_links / WORK_PER_LANE), 1)
+
     def _join_legs(self, wave: "_Wave", origins: DataFrame) -> DataFrame:
         """Chain legs from border to border, then spell out only those that some trip drives."""
         key, spot = ["root", "vertex"], F.struct("root", "vertex")
@@ -114,7 +139,8 @@ class TiledNetwork:
         All sources spread together as one root, and the lowest rank wins ties.
         """
         seeds = sources.groupBy("vertex").agg(F.min("rank").cast("bigint").alias("tie"))
-        wave = _Wave(self, seeds.selectExpr("0L AS root", "vertex", "0D AS hours", "tie"), Rules())
+        seeds = seeds.selectExpr("0L AS root", "vertex", "0D AS hours", "tie")
+        wave = _Wave(self, seeds, Rules(), lanes=1)
         questions = places.selectExpr("0L AS root", "vertex").distinct()
         labels = wave.read(tile_search.read_labels, _LABEL, self.in_one_tile(questions))
         return labels.selectExpr("vertex", "hours AS agg_cost", "tie AS rank")
@@ -126,19 +152,14 @@ class TiledNetwork:
         tiles, so that the pairs of start and vertex never become rows.
         """
         names = [name for name in weights.columns if name != "vertex"]
-        seeds = _root_seeds(starts.selectExpr("vertex AS root"))
-        wave = _Wave(self, seeds, Rules(limit_hours=hours))
+        seeds, roots = materialize_counted(_root_seeds(starts.selectExpr("vertex AS root")))
+        wave = _Wave(self, seeds, Rules(limit_hours=hours), self._lanes_for(roots))
         schema = ", ".join(f"{name} bigint" for name in ["root", *names])
         totals = wave.read(tile_search.read_totals, schema, notes=self.in_one_tile(weights))
         by_start = totals.groupBy(F.col("root").alias("vertex"))
         return by_start.agg(*(F.sum(name).alias(name) for name in names))
 
 
-def _questions(trips: DataFrame) -> tuple[DataFrame, int]:
-    pairs = trips.selectExpr("destination AS root", "origin AS vertex")
-    return materialize_counted(pairs.dropna().distinct())
-
-
 def _root_seeds(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("root", "root AS vertex", "0D AS hours", "0L AS tie").distinct()
 
@@ -149,17 +170,14 @@ class _Wave:
     Its `seeds` hold, for each tile, all labels needed to work out that tile alone.
     """
 
-    def __init__(self, network: TiledNetwork, seeds: DataFrame, rules: Rules, questions: int = 0):
-        self.network, self.rules = network, rules
-        self.lanes = max(
-            math.ceil(parallelism(seeds.sparkSession) / network.tile_count),
-            math.ceil(questions / QUESTIONS_PER_LANE),
-        )
+    def __init__(self, network: TiledNetwork, seeds: DataFrame, rules: Rules, lanes: int):
+        self.network, self.rules, self.lanes = network, rules, lanes
         self.seeds = network.in_tiles(seeds)
         if network.has_borders:
             self.seeds = self._cross_borders(self.seeds)
 
     def _cross_borders(self, seeds: DataFrame) -> DataFrame:
+        """Search the tiles that have news for a root, and tell the others, until none has."""
         borders = self.network.borders
         seeds, news = seeds.withColumn("is_news", F.lit(True)), None
         while news != 0:
@@ -200,6 +218,7 @@ class _Wave:
     def _run(
         self, reader: Callable, schema: str, marks: DataFrame, notes: DataFrame | None
     ) -> DataFrame:
+        """One task per tile and lane, with the tile's links and notes and the lane's marks."""
         rules, lanes = self.rules, self.lanes
 
         def search_tile(content: pa.Table, task_marks: pa.Table) -> pa.Table:

@@ -118,10 +118,14 @@ class TravelStages(Stages):
 
     @stage
     def master_trips(self) -> DataFrame:
-        cleaned, _ = concurrently(
-            self.spark, lambda: self.bookings.clean_reservations, lambda: self.network.roads
+        """The cleaned reservations that have a route, with its hours and days."""
+
+        def clean_and_route() -> tuple[DataFrame, DataFrame]:
+            return self.bookings.clean_reservations, self.trip_outcomes
+
+        (cleaned, outcomes), _ = concurrently(
+            self.spark, clean_and_route, lambda: self.network.links
         )
-        outcomes = self.trip_outcomes
         booked = trips.with_outcomes(cleaned, self.clusters.labels, outcomes)
         return trips.with_defaults(booked.where("reason IS NULL")).select(*MASTER_COLUMNS)
 
@@ -157,3 +161,7 @@ class TravelStages(Stages):
         """The index of the daily frames. It is written last, so it vouches for their folders."""
         sinks.write_days(self.warehouse, "frames", self.map_marks)
         return flows.frame_index(self.map_marks)
+
+    def marks_of_residents(self, home_state: str) -> DataFrame:
+        residents = flows.residents(self.routed, home_state)
+        return materialize(flows.map_marks(residents, self.bookings.places, self.segments))

@@ -128,6 +128,13 @@ def test_nearest_road_ties_within_a_millimetre_and_includes_the_radius(spark):
     assert tuples(found.select("x", "road_id", "distance_m")) == [(0, 2, 5), (100_009, 1, 100_000)]
 
 
+def test_a_point_looks_past_its_own_road(spark):
+    shapes = {1: [(0, 0), (0, 20)], 2: [(140, -10), (140, 10)]}
+    points = as_points(spark, [(0, 0)]).withColumn("own", F.lit(1))
+    found = nearest.nearest_road(points, as_lines(spark, shapes), 150.0, other_than="own")
+    assert tuples(found.select("road_id", "distance_m")) == [(2, 140)]
+
+
 def test_simplification_keeps_the_points_of_the_recursive_method(spark):
     chance = random.Random(3)
     shapes = {

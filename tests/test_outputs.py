@@ -33,10 +33,10 @@ def test_every_day_has_an_image_with_its_marks_in_place(spark, run, input_dir, o
     listing = run("render_daily_maps")
     frames = run("daily_flow_frames").select("flow_date", "frame_no")
     assert tuples(listing.select(frames.columns)) == tuples(frames)
-    assert len(list((output_dir / "daily_maps_png").glob("frame_*.png"))) == frames.count()
+    assert len(list((output_dir / "daily_maps/_images").glob("frame_*.png"))) == frames.count()
 
     busiest = listing.orderBy(listing.road_pixels.desc()).first()
-    image = read_png((output_dir / "daily_maps_png" / busiest.file_name).read_bytes())
+    image = read_png((output_dir / "daily_maps/_images" / busiest.file_name).read_bytes())
     sheet = maps.Sheet.around(spark.read.parquet(f"{input_dir}/boundary.parquet"))
     marks = spark.read.parquet(f"{output_dir}/frames/flow_date={busiest.flow_date}")
     for mark in marks.where("people > 0 AND phase != 'origin'").collect():
@@ -46,6 +46,14 @@ def test_every_day_has_an_image_with_its_marks_in_place(spark, run, input_dir, o
         assert tuple(colour) == maps.FACILITY_GREEN or (mark.phase == "transit" and is_purple)
 
 
+def test_the_maps_of_a_home_state_show_its_residents_only(run):
+    flows = run("home_state_flows").where("home_state != '' AND phase = 'transit' AND people > 0")
+    state = flows.groupBy("home_state").count().orderBy("count", ascending=False).first()[0]
+    days = flows.where(flows.home_state == state).select("flow_date").distinct()
+    drawn = run("render_daily_maps", home_state=state.lower()).where("road_pixels > 0")
+    assert tuples(drawn.select("flow_date")) == tuples(days)
+
+
 def test_an_animation_plays_its_images_in_order():
     images = [png.encode(np.full((2, 3, 3), shade, np.uint8)) for shade in (0, 99, 200)]
     chunks = read_chunks(png.animate(images, 4))
@@ -60,7 +68,7 @@ def test_an_animation_plays_its_images_in_order():
 def test_the_monthly_animations_hold_every_frame(run, output_dir):
     frames = dict(run("render_monthly_animations").select("file_name", "frames").collect())
     assert sum(frames.values()) == run("daily_flow_frames").count()
-    june = read_chunks((output_dir / "monthly_animations_png" / "2020-06.png").read_bytes())
+    june = read_chunks((output_dir / "monthly_animations/_images" / "2020-06.png").read_bytes())
     assert [kind for kind, _ in june].count(b"fcTL") == frames["2020-06.png"] == 30
 
 
@@ -69,7 +77,7 @@ def test_cluster_maps_use_one_colour_per_cluster(run, output_dir):
     places = run("trip_places").groupBy("kind").count()
     assert tuples(listing.select("kind", "places")) == tuples(places)
     for fit in listing.collect():
-        image = read_png((output_dir / "cluster_maps_png" / fit.file_name).read_bytes())
+        image = read_png((output_dir / "cluster_maps/_images" / fit.file_name).read_bytes())
         colours = set(map(tuple, image.reshape(-1, 3).tolist()))
         assert len(colours - {maps.PAPER, maps.OUTLINE_GREY}) == fit.k
 
