@@ -44,7 +44,7 @@ def booking_curve(spark: SparkSession, input_dir: str, **options) -> DataFrame:
 
 
 def habits_by_driving_days(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Compare locals with long-distance drivers: weekday of arrival, length of stay, lead time."""
+    """Compare locals with visitors from afar: weekday of arrival, length of stay, lead time."""
     routed = Study(spark, input_dir, **options).travel.booked_trips.where("reason IS NULL")
     return demand.habits_by_driving_days(reservations.stays(routed))
 

@@ -13,7 +13,7 @@ from roadtide.runtime import concurrently, lookup, materialize, materialize_coun
 
 LINKS_PER_TASK = 200_000
 
-# Multiplying by this odd number shuffles 64-bit ids, so that no numbering contracts slowly.
+# Multiplying by this odd number shuffles 64-bit ids, so that no numbering shrinks slowly.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _LEADERS = "node bigint, leader bigint"
 
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """`node, component` for every node of the links `a, b`. A component is one of its nodes.
 
     Each pass deals the links out in slices of bounded size, splitting those of a hub, and every
-    slice contracts what it sees to leaders. Leaders that share a node are linked for the next
+    slice reduces what it sees to leaders. Leaders that share a node are linked for the next
     pass. The graph shrinks by a steady factor, whatever its diameter, until one slice is left.
     """
     parents = []
@@ -30,21 +30,22 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while count > links_per_task:
         arcs = links.union(links.select("b", "a"))
         slices = arcs.repartitionByRange(math.ceil(2 * count / links_per_task), "a", "b")
-        leaders = materialize(slices.mapInArrow(_contract, _LEADERS))
+        leaders = materialize(slices.mapInArrow(_elect_leaders, _LEADERS))
         parents.append(materialize(leaders.groupBy("node").agg(F.min("leader").alias("parent"))))
         rivals = leaders.join(parents[-1], "node").where("parent != leader")
         links, count = materialize_counted(
             rivals.selectExpr("parent AS a", "leader AS b").distinct()
         )
 
-    labels = materialize(links.coalesce(1).mapInArrow(_contract, _LEADERS))
+    # What is left is at most one slice.
+    labels = materialize(links.coalesce(1).mapInArrow(_elect_leaders, _LEADERS))
     for level in reversed(parents):
         joined = level.join(lookup(labels.toDF("parent", "leader")), "parent", "left")
         labels = materialize(joined.selectExpr("node", "coalesce(leader, parent) AS leader"))
     return labels.toDF("node", "component")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _elect_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each node of a slice the leader of its component within that slice."""
     pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not pairs:

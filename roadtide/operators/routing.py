@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.operators import tile_search
@@ -64,15 +64,19 @@ class TiledNetwork:
         shared = self.members.where("size(tiles) > 1")
         self.borders = materialize(shared.selectExpr("vertex", "explode(tiles) AS tile"))
 
-    def in_tiles(self, rows: DataFrame, tiles: str = "explode(tiles)") -> DataFrame:
-        """Add `tile` to rows with a `vertex`: by default one row for each tile that has it."""
-        if not self.has_borders:
-            return rows.selectExpr("*", "0 AS tile")
-        placed = rows.join(self.members, "vertex")
-        return materialize(placed.selectExpr(*rows.columns, f"{tiles} AS tile"))
+    def in_tiles(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows with a `vertex` for each `tile` that has it."""
+        return self._with_tile(rows, F.explode("tiles"))
 
     def in_one_tile(self, rows: DataFrame) -> DataFrame:
-        return self.in_tiles(rows, "array_min(tiles)")
+        """Add to rows with a `vertex` the first `tile` that has it."""
+        return self._with_tile(rows, F.array_min("tiles"))
+
+    def _with_tile(self, rows: DataFrame, tile: Column) -> DataFrame:
+        if not self.has_borders:
+            return rows.withColumn("tile", F.lit(0))
+        placed = rows.join(self.members, "vertex")
+        return materialize(placed.select(*rows.columns, tile.alias("tile")))
 
     def travel_hours(self, trips: DataFrame) -> DataFrame:
         """`origin, destination, agg_cost` for the distinct connected pairs among the trips."""

@@ -12,7 +12,9 @@ from roadtide.sources.schemas import SCHEMAS
 from roadtide.streaming.tables import LiveTable
 
 DELIVERIES = 2
-BATCHES_PER_DELIVERY = 2
+MIN_BATCHES = 4
+# A micro-batch takes at most this many files per core, however long the history is.
+MAX_FILES_PER_CORE = 4
 
 
 def backfill(
@@ -20,22 +22,23 @@ def backfill(
 ) -> DataFrame:
     """Stream all rows of an input into a live table under `folder`, and return that table.
 
-    The rows arrive in `<folder>/landing` in deliveries. After each one the stream catches up and
-    stops, and for the next it restarts from its checkpoint, as a scheduled job would. A later run
-    on the same folder finishes what is left and takes in any files put into `landing` since.
+    A folder of Parquet files is streamed where it lies. Any other input is first cut into files,
+    which arrive in `<folder>/landing` in deliveries. After each one the stream catches up and
+    stops, and for the next it restarts from its checkpoint, as a scheduled job would. Either way
+    a later run finishes what is left and takes in the files that were added since.
     """
-    spark, waiting, landing = inputs.spark, f"{folder}/waiting", f"{folder}/landing"
+    spark, source = inputs.spark, inputs.path(table)
+    if source.endswith(".parquet") and not Location(spark, source).is_file():
+        live = maintain(_read_stream(spark, table, source), f"{folder}/table")
+        _catch_up(spark, live)
+        return live.read()
+
+    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
     if not Location(spark, landing).exists():
         _split_into_deliveries(inputs.read_spread(table), waiting)
         Location(spark, landing).make_folder()
-
-    files = sum(Location(spark, path).file_count() for path in (waiting, landing))
-    files_per_batch = max(files // (DELIVERIES * BATCHES_PER_DELIVERY), 1)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    # A delivery keeps the time at which it was written, so files of any age must be taken.
-    reader = reader.option("maxFileAge", "36500d")
-    live = maintain(reader.parquet(landing, recursiveFileLookup=True), f"{folder}/table")
-
+    files_to_come = Location(spark, waiting).file_count()
+    live = maintain(_read_stream(spark, table, landing, files_to_come), f"{folder}/table")
     for delivery in (f"delivery={number}" for number in range(DELIVERIES)):
         if (parcel := Location(spark, f"{waiting}/{delivery}")).exists():
             parcel.move_to(f"{landing}/{delivery}")
@@ -43,6 +46,14 @@ def backfill(
     return live.read()
 
 
+def _read_stream(spark: SparkSession, table: str, folder: str, files_to_come: int = 0) -> DataFrame:
+    files = Location(spark, folder).file_count() + files_to_come
+    per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_CORE * parallelism(spark))
+    # A file keeps the time at which it was written, so files of any age must be taken.
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+
+
 def _catch_up(spark: SparkSession, live: LiveTable) -> None:
     """Run a stream until it has seen all files.
 
@@ -60,6 +71,6 @@ def _catch_up(spark: SparkSession, live: LiveTable) -> None:
 
 
 def _split_into_deliveries(rows: DataFrame, folder: str) -> None:
-    batch = F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES * BATCHES_PER_DELIVERY))
+    batch = F.pmod(F.xxhash64(*rows.columns), F.lit(MIN_BATCHES))
     split = rows.withColumns({"delivery": batch % DELIVERIES, "batch": batch})
     split.write.parquet(folder, "overwrite", ["delivery", "batch"])

@@ -1,10 +1,12 @@
 """Live tables under replayed batches, retried downloads and late rows. The rows are made up."""
 
 import datetime
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadtide.jobs import streams
 from roadtide.sources.ledger import Ledger
 from roadtide.sources.schemas import SCHEMAS
 from roadtide.streaming import tables as live_tables
@@ -62,3 +64,17 @@ def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, run, statem
     assert Ledger(spark, str(table)).commit_count() == 4
     rejects = spark.read.parquet(f"{table}/rejects")
     assert rejects.count() == len(statements.rows("reservation_rejects"))
+
+
+def test_a_folder_is_streamed_in_place_and_trips_are_announced_once(spark, input_dir, tmp_path):
+    for table in ("raw_zip_points", "boundary"):
+        shutil.copy(input_dir / f"{table}.parquet", tmp_path)
+    announced = []
+    for number, facilities in enumerate((["a", "a", "b"], ["b", "c"])):
+        rows = [booking(ogc_fid=10 * number + n, facilityid=f) for n, f in enumerate(facilities)]
+        arriving = spark.createDataFrame(rows, SCHEMAS["raw_reservations"]).repartition(1)
+        arriving.write.parquet(f"{tmp_path}/raw_reservations.parquet", "append")
+        trips = streams.stream_new_trips(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        announced.append(sorted(trip.facilityid for trip in trips.collect()))
+    assert announced == [["a", "b"], ["a", "b", "c"]]
+    assert not (tmp_path / "out" / "live_trips" / "landing").exists()
