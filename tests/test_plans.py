@@ -1,11 +1,15 @@
 """Properties of the physical plans that matter at scale."""
 
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
 import pytest
 
 from roadtide import runtime
 from roadtide.jobs.catalog import all_jobs
 from roadtide.operators import reservations, roads
 from roadtide.plans.study import Study
+from roadtide.sources.inputs import Inputs
 from tests import tables
 from tests.comparing import assert_same_rows
 
@@ -52,6 +56,20 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in runtime.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_a_file_that_cannot_be_split_is_spread(spark, small_dir, plan_of, tmp_path):
+    rows = pq.read_table(small_dir.parent / "sf0.1" / "raw_reservations.parquet")
+    for row_groups, shuffled in ((1, runtime.parallelism(spark) > 2), (20, False)):
+        pq.write_table(rows, tmp_path / "raw_reservations.parquet", len(rows) // row_groups)
+        plan = plan_of(Inputs(spark, str(tmp_path)).read_spread("raw_reservations"))
+        assert ("hashpartitioning" in plan) == shuffled
+
+
 def test_jobs_give_no_rows_for_empty_inputs(spark, tmp_path):
     folder = tables.write(tmp_path / "in")
     for name in ("full_run", "road_chains", "nearest_facility_by_road", "stream_facility_people"):
