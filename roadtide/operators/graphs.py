@@ -9,7 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtide.runtime import concurrently, lookup, materialize, materialize_counted
+from roadtide.runtime import (
+    concurrently,
+    lookup,
+    materialize,
+    materialize_counted,
+    parallelism,
+    release,
+)
 
 LINKS_PER_TASK = 200_000
 
@@ -23,26 +30,33 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Each pass deals the links out in slices of bounded size, splitting those of a hub, and every
     slice reduces what it sees to leaders. Leaders that share a node are linked for the next
-    pass. The graph shrinks by a steady factor, whatever its diameter, until one slice is left.
+    pass. The first pass runs on all cores, and the graph shrinks by a steady factor, whatever
+    its diameter, until the links between leaders fit one slice.
     """
     parents = []
     links, count = materialize_counted(links.select("a", "b"))
-    while count > links_per_task:
-        arcs = links.union(links.select("b", "a"))
-        slices = arcs.repartitionByRange(math.ceil(2 * count / links_per_task), "a", "b")
+    while not parents or count > links_per_task:
+        tasks = math.ceil(2 * count / links_per_task)
+        if not parents:
+            tasks = max(tasks, parallelism(links.sparkSession))
+        slices = links.union(links.select("b", "a")).repartitionByRange(tasks, "a", "b")
         leaders = materialize(slices.mapInArrow(_elect_leaders, _LEADERS))
+        release(links)
         parents.append(materialize(leaders.groupBy("node").agg(F.min("leader").alias("parent"))))
         rivals = leaders.join(parents[-1], "node").where("parent != leader")
         links, count = materialize_counted(
             rivals.selectExpr("parent AS a", "leader AS b").distinct()
         )
+        release(leaders)
 
-    # What is left is at most one slice.
     labels = materialize(links.coalesce(1).mapInArrow(_elect_leaders, _LEADERS))
+    release(links)
     for level in reversed(parents):
-        joined = level.join(lookup(labels.toDF("parent", "leader")), "parent", "left")
-        labels = materialize(joined.selectExpr("node", "coalesce(leader, parent) AS leader"))
-    return labels.toDF("node", "component")
+        above = labels
+        joined = level.join(lookup(above.toDF("parent", "leader")), "parent", "left")
+        labels = materialize(joined.selectExpr("node", "coalesce(leader, parent) AS component"))
+        release(level, above)
+    return labels
 
 
 def _elect_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,6 +90,7 @@ def follow(starts: DataFrame, pointers: DataFrame) -> DataFrame:
         further = visited.join(lookup(pointers), "node")
         further = further.selectExpr("start", "next", f"position + {stride}")
         doubled = pointers.join(lookup(pointers.toDF("next", "beyond")), "next")
+        spent = visited, pointers
         (visited, unfinished), pointers = concurrently(
             starts.sparkSession,
             partial(
@@ -83,6 +98,8 @@ def follow(starts: DataFrame, pointers: DataFrame) -> DataFrame:
             ),
             partial(materialize, doubled.selectExpr("node", "beyond AS next")),
         )
+        release(*spent)
         if not unfinished:
+            release(pointers)
             return visited
         stride *= 2

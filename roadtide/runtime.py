@@ -2,17 +2,19 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roadtide.sources.files import Location
+from roadtide.sources.files import Location, TemporaryFolder
+
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -45,9 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, which lasts as long as the application."""
-    path = f"{shared_folder(spark).rstrip('/')}/roadtide-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,9 +57,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     joins a measured size instead of an estimate.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of scratch tables that nothing will read again. Other frames are left."""
+    for table in tables:
+        if folder := _SCRATCH_TABLES.pop(table, None):
+            folder.remove()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, before the next large step.
+
+    Spark drops them once the plans that made them are collected as garbage, which it otherwise
+    only prompts every half hour.
+    """
+    spark._jvm.System.gc()
 
 
 def materialize_observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:

@@ -1,5 +1,7 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+import uuid
+
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -58,13 +60,22 @@ class Location:
         if not self._system.rename(self._path, Location(self._spark, path)._path):
             raise OSError(f"could not move {self.uri} to {path}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder for the life of the application. It must not exist yet."""
+
+class TemporaryFolder(Location):
+    """A new folder with a name of its own, which goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/roadtide-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists():
             raise FileExistsError(self.uri)
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
 
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path with which a task opens a Hadoop URI."""
