@@ -56,7 +56,7 @@ class Ranker:
 def preferences_from_labels(
     docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, opponents: int = 5
 ) -> DataFrame:
-    """`winner, loser`: each of at most `max_rows` labelled documents meets a few of the other label.
+    """`winner, loser`: up to `max_rows` labelled documents each meet a few of the other label.
 
     `labels` has `doc_id` and `label`, and label 1 wins. Null and contradicting labels are left
     out. Unless both labels occur there are no pairs.
@@ -90,8 +90,8 @@ def fit(docs: DataFrame, preferences: DataFrame, max_pairs: int = 100_000) -> Ra
     pairs = materialize(pairs.orderBy(F.hash(*pairs.columns), *pairs.columns).limit(max_pairs))
     players = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
     playing = docs.select("doc_id", "text").join(F.broadcast(players), "doc_id", "left_semi")
-    measured = playing.withColumn("features", texts.per_text(_feature_lists, "array<double>", "text"))
-    table = measured.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow()
+    measured = playing.withColumn("own", texts.per_text(_feature_lists, "array<double>", "text"))
+    table = measured.groupBy("doc_id").agg(F.min("own").alias("features")).toArrow()
     row_of = {doc_id: row for row, doc_id in enumerate(sorted(table["doc_id"].to_pylist()))}
     games = sorted((row_of[a], row_of[b]) for a, b in pairs.collect() if {a, b} <= row_of.keys())
     release(pairs)
