@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.runtime import (
+    compact,
     concurrently,
     lookup,
     materialize,
     materialize_counted,
+    materialize_observed,
     parallelism,
     release,
 )
@@ -33,29 +35,26 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     pass. The first pass runs on all cores, and the graph shrinks by a steady factor, whatever
     its diameter, until the links between leaders fit one slice.
     """
-    parents = []
     links, count = materialize_counted(links.select("a", "b"))
-    while not parents or count > links_per_task:
-        tasks = math.ceil(2 * count / links_per_task)
-        if not parents:
-            tasks = max(tasks, parallelism(links.sparkSession))
+    given, levels, least_tasks = links, [], parallelism(links.sparkSession)
+    while not levels or count > links_per_task:
+        tasks = max(math.ceil(2 * count / links_per_task), least_tasks)
         slices = links.union(links.select("b", "a")).repartitionByRange(tasks, "a", "b")
-        leaders = materialize(slices.mapInArrow(_elect_leaders, _LEADERS))
-        release(links)
-        parents.append(materialize(leaders.groupBy("node").agg(F.min("leader").alias("parent"))))
-        rivals = leaders.join(parents[-1], "node").where("parent != leader")
-        links, count = materialize_counted(
-            rivals.selectExpr("parent AS a", "leader AS b").distinct()
+        elected = slices.mapInArrow(_elect_leaders, _LEADERS).groupBy("node")
+        level = elected.agg(F.min("leader").alias("parent"), F.collect_set("leader").alias("bids"))
+        level, count = materialize_observed(
+            compact(level), F.expr("coalesce(sum(size(bids) - 1), 0)")
         )
-        release(leaders)
+        levels.append(level)
+        links = level.selectExpr("parent AS a", "explode(array_remove(bids, parent)) AS b")
+        least_tasks = 1
 
     labels = materialize(links.coalesce(1).mapInArrow(_elect_leaders, _LEADERS))
-    release(links)
-    for level in reversed(parents):
+    for level in reversed(levels):
         above = labels
         joined = level.join(lookup(above.toDF("parent", "leader")), "parent", "left")
         labels = materialize(joined.selectExpr("node", "coalesce(leader, parent) AS component"))
-        release(level, above)
+        release(given, level, above)
     return labels
 
 

@@ -75,7 +75,7 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished steps now, before the next large step.
 
     Spark drops them once the plans that made them are collected as garbage, which it otherwise
-    only prompts every half hour.
+    only prompts every half hour. The step that has only just ended may still be held.
     """
     spark._jvm.System.gc()
 
@@ -126,6 +126,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """Gather the small result of a wide shuffle, to store one file per core, not per partition."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
