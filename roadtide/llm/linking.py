@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import ragged
 from roadtide.llm import arrays
 from roadtide.operators.graphs import connected_components
-from roadtide.runtime import lookup, materialize, materialize_counted, release
+from roadtide.runtime import compact, lookup, materialize, materialize_counted, release
 
 # A meeting is one block of a group, alone or with one party of visitors.
 _MEETING = ["group", "block", "party"]
@@ -67,7 +67,7 @@ def components_within(
         laden = seats.select(*_SEAT, "guest").join(lookup(payloads), "node")
         ordered = laden.repartition(*_MEETING).sortWithinPartitions(*_MEETING, F.desc("guest"))
         compare = partial(_compare_batches, read=read, test=test, visiting=visiting)
-        return ordered.mapInArrow(compare, _OUTCOME)
+        return compact(ordered.mapInArrow(compare, _OUTCOME))
 
     parts = F.ceil(F.sum("weight") / block_weight)
     groups = members.groupBy("group").agg(
@@ -75,7 +75,7 @@ def components_within(
         parts.alias("blocks"),
         F.max_by("node", "typicality").alias("hub"),
     )
-    groups = materialize(groups.where("size > 1"))
+    groups = materialize(compact(groups.where("size > 1")))
     seats = members.join(lookup(groups), "group").withColumn("guest", F.col("node") == F.col("hub"))
     seats = seats.withColumn("block", _one_or_all("blocks", everywhere=F.col("guest")))
     first, strays = materialize_counted(
@@ -83,7 +83,8 @@ def components_within(
     )
     outcomes, spent = first, [groups, first]
     if strays:
-        parties = materialize(first.where("stray").groupBy("group").agg(parts.alias("parties")))
+        parties = first.where("stray").groupBy("group").agg(parts.alias("parties"))
+        parties = materialize(compact(parties))
         roles = F.when(F.col("stray"), F.lit([False, True])).otherwise(F.lit([False]))
         seats = first.withColumnRenamed("block", "home").join(lookup(parties), "group")
         seats = seats.withColumn("guest", F.explode(roles))
@@ -92,7 +93,7 @@ def components_within(
         visited = F.when(F.col("guest"), elsewhere).otherwise(F.array("home"))
         outcomes = first.union(meet(seats.withColumn("block", F.explode(visited)), visiting=True))
         spent.append(parties)
-    links = outcomes.where("node != leader").selectExpr("node AS a", "leader AS b").distinct()
+    links = outcomes.where("node != leader").selectExpr("node AS a", "leader AS b")
     components = connected_components(links)
     release(*spent)
     return components

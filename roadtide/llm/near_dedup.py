@@ -12,6 +12,8 @@ Shingles are compared by their 64-bit hashes. No list or neighbourhood is capped
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -25,8 +27,16 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import ragged
 from roadtide.llm import arrays, linking, texts
+from roadtide.llm.bloom import BloomFilter
 from roadtide.llm.frames import stow, unstow
-from roadtide.runtime import lookup, materialize, materialize_counted, release, release_shuffles
+from roadtide.runtime import (
+    compact,
+    lookup,
+    materialize,
+    materialize_counted,
+    release,
+    release_shuffles,
+)
 
 _DESCRIPTION = "n_shingles long, digest binary, sketch array<long>"
 _SHINGLES_PER_WEIGHT = 1000
@@ -115,20 +125,16 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     A row with a null id passes links on, but has a null `component_id` unless it reaches an id.
     Rows that share an id are judged each by its own text. A pair on the threshold is linked.
     """
-    component = F.col("keeper.doc_id")
-    return _with_keepers(docs, similarity).select(
-        "key.doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("key.doc_id")).alias("kept"),
-    )
+    with _with_keepers(docs, similarity) as judged:
+        verdict = "keeper.doc_id AS component_id", "keeper.doc_id <=> key.doc_id AS kept"
+        return materialize(judged.selectExpr("key.doc_id", "n_shingles", *verdict))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of `find_groups`: that with the smallest id, and it only once."""
-    losers = _with_keepers(docs, similarity).where("place != kept_place")
-    losers = losers.select("key", (F.col("key") == F.col("keeper")).alias("twin")).distinct()
-    losers, twins = materialize_counted(losers, F.col("twin"))
+    with _with_keepers(docs, similarity) as judged:
+        losers = judged.where("place != kept_place").selectExpr("key", "key = keeper AS twin")
+        losers, twins = materialize_counted(compact(losers.distinct()), F.col("twin"))
     rows = _keyed(docs)
     kept = rows.join(lookup(losers), "key", "left_anti")
     if twins:
@@ -143,8 +149,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return stow(docs, key=key, text="text")
 
 
-def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row its `key`, a unique `place`, `n_shingles`, and the key and place that stay."""
+@contextmanager
+def _with_keepers(docs: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
+    """For each row its `key`, a unique `place`, `n_shingles`, and the key and place that stay.
+
+    The sketches behind these rows are released when the block ends.
+    """
     spark, rows = docs.sparkSession, _keyed(docs).drop("row")
     description = texts.per_text(similarity.describe, _DESCRIPTION, "text")
     described = rows.select("key", description.alias("description"))
@@ -156,73 +166,72 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     neighbours = _neighbourhoods(nodes, similarity)
     release_shuffles(spark)
-    components = _confirmed(neighbours, rows, similarity)
+    components = _confirmed(neighbours, nodes, rows, similarity)
     release_shuffles(spark)
 
     grouped = nodes.join(lookup(components), "node", "left")
     own = F.struct(F.col("key").alias("keeper"), F.col("node").alias("kept_place"))
     best = grouped.dropna(subset="component").groupBy("component").agg(F.min(own).alias("best"))
-    best = materialize(best)
+    best = materialize(compact(best))
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     keepers = grouped.join(lookup(best), "component", "left")
     keepers = keepers.select("digest", F.coalesce("best", own).alias("best"))
-    result = materialize(
-        described.join(keepers, "digest", "left").select(
-            "key",
-            "place",
-            "n_shingles",
-            F.coalesce("best.keeper", "key").alias("keeper"),
-            F.coalesce("best.kept_place", "place").alias("kept_place"),
-        )
+    yield described.join(keepers, "digest", "left").selectExpr(
+        "key",
+        "place",
+        "n_shingles",
+        "coalesce(best.keeper, key) AS keeper",
+        "coalesce(best.kept_place, place) AS kept_place",
     )
     release(described, nodes, neighbours, components, best)
-    return result
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """`group, node, key, weight, typicality` of the nodes whose sketch resembles another's."""
+    """`group, node, weight, typicality` of the nodes whose sketch resembles another's."""
+    postings = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
+    counts = materialize(compact(postings.groupBy("value").count().where("count > 1")))
+
     size, ratio = F.col("n_shingles"), similarity.ratio
     by_threshold = F.ceil(size * ratio.numerator / ratio.denominator)
     # All that resembles so small a set fits a sketch whole, so nothing is left to chance.
     small = size * ratio.denominator <= similarity.sketch_size * ratio.numerator
-    needed = F.least(by_threshold, F.when(~small, similarity.least_overlap)).cast("int")
-    postings = nodes.select("node", needed.alias("needed"), F.explode("sketch").alias("value"))
-    counts = materialize(postings.groupBy("value").count().where("count > 1"))
-
+    needed = F.least(by_threshold, F.when(~small, similarity.least_overlap))
     # Two sketches with `needed` common values share one outside their `needed - 1` most frequent.
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    rarest = F.slice(by_rarity, 1, F.greatest(F.count("*") - F.col("needed") + 1, F.lit(0)))
-    shared = postings.join(lookup(counts), "value").repartition("node").groupBy("node", "needed")
+    rarest = F.slice(by_rarity, 1, F.greatest(F.count("*") - needed + 1, F.lit(0)))
+    shared = postings.join(lookup(counts), "value").repartition("node").groupBy("node", size)
     prefixes = shared.agg(rarest.alias("lists"), F.sum(F.log("count")).alias("typicality"))
-    prefixes = materialize(prefixes.where(F.size("lists") > 0))
+    prefixes = materialize(compact(prefixes.where(F.size("lists") > 0)))
     release_shuffles(nodes.sparkSession)
 
-    entries = prefixes.selectExpr("explode(lists) AS group", "node", "1L AS weight", "typicality")
     # The high halves keep the order of the values, and are enough for an estimate.
     halves = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int"))
-    listed = nodes.join(lookup(prefixes.select("node", "typicality")), "node")
-    weight = F.ceil(size / _SHINGLES_PER_WEIGHT).alias("weight")
-    listed = materialize(
-        listed.select("node", "key", weight, "typicality", halves.alias("payload"))
-    )
     components = linking.components_within(
-        entries,
-        listed.select("node", "payload"),
+        prefixes.selectExpr("explode(lists) AS group", "node", "1L AS weight", "typicality"),
+        nodes.select("node", halves.alias("payload")),
         ragged.from_arrow,
         similarity.plausible,
         similarity.sketches_per_block,
     )
-    groups = lookup(components.toDF("node", "group"))
-    neighbours = materialize(listed.drop("payload").join(groups, "node"))
-    release(counts, prefixes, listed, components)
+    weight = F.ceil(size / _SHINGLES_PER_WEIGHT).alias("weight")
+    grouped = prefixes.join(lookup(components.toDF("node", "group")), "node")
+    neighbours = materialize(grouped.select("group", "node", weight, "typicality"))
+    release(counts, prefixes, components)
     return neighbours
 
 
-def _confirmed(neighbours: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node, component` by the exact similarity of whole texts within each neighbourhood."""
-    wanted = rows.join(lookup(neighbours.select("key", "node")), "key")
-    wanted = wanted.select("node", F.make_valid_utf8("text").alias("payload"))
-    payloads = materialize(wanted.dropDuplicates(["node"]))
+def _confirmed(
+    neighbours: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """`node, component` by the exact similarity of whole texts within each neighbourhood.
+
+    A Bloom filter keeps the texts without a neighbour, which are most, out of every shuffle.
+    """
+    wanted = nodes.select("node", "key").join(lookup(neighbours), "node", "left_semi")
+    wanted, count = materialize_counted(wanted)
+    likely = BloomFilter(wanted, "key", count).probe(rows).where("possible_hit")
+    found = likely.join(lookup(wanted), "key").select("node", F.make_valid_utf8("text"))
+    payloads = materialize(found.toDF("node", "payload").dropDuplicates(["node"]))
     components = linking.components_within(
         neighbours,
         payloads,
@@ -230,5 +239,5 @@ def _confirmed(neighbours: DataFrame, rows: DataFrame, similarity: Similarity) -
         similarity.similar,
         similarity.texts_per_block,
     )
-    release(payloads)
+    release(wanted, payloads)
     return components

@@ -1,29 +1,25 @@
 """URL filters: host and path rules, and a block list behind a blocked Bloom filter.
 
-The filter keeps all bits of a URL in one block of 256 bits, so a probe is one broadcast lookup
-(Putze, Sanders and Singler, 2007). Only possible hits are shuffled, to an exact hash join with
-the list that removes the false positives. Everything here is built from Spark's own functions.
+The filter is broadcast, and only its possible hits are shuffled, to an exact hash join with the
+list that removes the false positives. Everything here is built from Spark's own functions.
 """
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtide.llm.bloom import BloomFilter
 from roadtide.llm.frames import stow, unstow
-from roadtide.runtime import materialize, materialize_counted
+from roadtide.runtime import materialize_counted
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only track where a visitor came from.
 _TRACKING = r"^(utm_\w+|fbclid|gclid|ref)(=|\z)"
-_WORDS_PER_BLOCK = 4
 
 
 class Rule(NamedTuple):
@@ -68,42 +64,18 @@ def canonical(url: Column | str) -> Column:
 class BlockList:
     """The canonical forms of the column `url`, and their Bloom filter.
 
-    The filter never has more than `max_blocks` rows, which bounds its broadcast. A list that
-    outgrows it lets more false positives through to the exact join, and changes no verdict.
-    Null, repeated and hostless entries are ignored.
+    `sizing` goes to the filter and changes no verdict. Null, repeated and hostless entries are
+    ignored.
     """
 
-    def __init__(self, listed: DataFrame, bits_per_url: int = 16, max_blocks: int = 2**20):
+    def __init__(self, listed: DataFrame, **sizing: int):
         forms = listed.select(canonical("url").alias("canonical_url")).dropna().distinct()
         self.urls, count = materialize_counted(forms)
-        wanted = math.ceil(count * bits_per_url / (64 * _WORDS_PER_BLOCK))
-        self.blocks = max(1, min(wanted, max_blocks))
-        words = (F.bit_or(mask).alias(name) for name, mask in self._masks().items())
-        self.filter = materialize(self.urls.groupBy(self._block().alias("block")).agg(*words))
-
-    def _block(self) -> Column:
-        return F.pmod(F.xxhash64("canonical_url"), F.lit(self.blocks))
-
-    @staticmethod
-    def _masks() -> dict[str, Column]:
-        """Two bits in each word of the block. A shift reads only the low six bits of its count."""
-        bit = "shiftleft(1L, int(shiftright(xxhash64(1, canonical_url), {}) & 63))".format
-        return {
-            f"word_{word}": F.expr(f"{bit(12 * word)} | {bit(12 * word + 6)}")
-            for word in range(_WORDS_PER_BLOCK)
-        }
-
-    def probe(self, rows: DataFrame) -> DataFrame:
-        """Add `possible_hit` for the column `canonical_url`. It is true for every listed URL."""
-        masks = self._masks()
-        joined = rows.join(F.broadcast(self.filter), self._block() == F.col("block"), "left")
-        found = reduce(and_, (F.col(name).bitwiseAND(mask) == mask for name, mask in masks.items()))
-        hit = F.col("canonical_url").isNotNull() & found.eqNullSafe(True)
-        return joined.select(*rows.columns, hit.alias("possible_hit"))
+        self.filter = BloomFilter(self.urls, "canonical_url", count, **sizing)
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add `possible_hit` and the exact `listed`. Adaptive execution splits a hot URL."""
-        probed = self.probe(rows)
+        probed = self.filter.probe(rows)
         entries = self.urls.withColumn("listed", F.lit(True)).hint("shuffle_hash")
         checked = probed.where("possible_hit").join(entries, "canonical_url", "left")
         passed = probed.where("NOT possible_hit")

@@ -51,8 +51,8 @@ def test_rules_come_first_and_the_list_decides_the_rest(spark):
 def test_the_exact_join_removes_the_false_positives(spark, max_blocks, fewest, most):
     pages = spark.range(20_000).withColumn("url", F.format_string("http://site.org/%d", "id"))
     block_list = urls.BlockList(pages.where("id < 2000"), max_blocks=max_blocks)
-    assert block_list.filter.count() <= max_blocks
-    probed = block_list.probe(pages.withColumn("canonical_url", urls.canonical("url")))
+    assert block_list.filter.blocks.count() <= max_blocks
+    probed = block_list.filter.probe(pages.withColumn("canonical_url", urls.canonical("url")))
     assert fewest <= probed.where("possible_hit AND id >= 2000").count() <= most
     judged = urls.add_verdicts(pages, [], block_list)
     assert sorted(row.id for row in judged.where("verdict = 'block'").collect()) == [*range(2000)]
