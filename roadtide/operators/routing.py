@@ -1,11 +1,13 @@
 """Exact fastest paths from many roots over a road network of any size.
 
 Roads run both ways, so one search from a destination (its root) serves all trips to it. The
-network is cut into compact tiles with a bounded number of links, and the roots are dealt into
-lanes. A task searches one tile for one lane. Tiles then pass on the labels of the vertices they
-share, through a shuffle, until no label improves (block-centric search, as in Yan et al., Blogel,
-VLDB 2014). There is one pass for each time a route changes tiles, not for each of its roads, and
-only labels on tile borders are ever stored.
+network is always cut into small tiles, and each tile is reduced once to shortcuts between its
+border vertices. Together these form the overlay (Delling et al., Customizable Route Planning).
+A search climbs from its root to the borders of that tile, crosses the country on the overlay, and
+descends only into the tiles that it is asked about.
+
+The overlay is tiled too, with much larger tiles, which pass on the labels of the vertices that
+they share until none improves. So no task's memory grows with the network.
 """
 
 import logging
@@ -13,11 +15,10 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.operators import tile_search
-from roadtide.operators.graphs import follow
 from roadtide.operators.tile_search import Rules, Search, Tile
 from roadtide.runtime import (
     lookup,
@@ -25,63 +26,127 @@ from roadtide.runtime import (
     materialize_counted,
     materialize_observed,
     parallelism,
+    release,
+    spread,
 )
 
 log = logging.getLogger(__name__)
 
-# A task needs about 300 bytes of Python memory per link. Fewer, larger tiles mean fewer passes.
-LINKS_PER_TILE = 3_000_000
+LINKS_PER_TILE = 20_000
+MIN_TILES = 4
+# An overlay tile holds as many links as this many road tiles, at about 300 bytes a link.
+OVERLAY_TILE_FACTOR = 100
 
-# What one lane takes on: roots times the links of a tile, and answers without and with a path.
+# What one task takes on before its roots are dealt into lanes: roots times links.
 WORK_PER_LANE = 200_000_000
-HOURS_PER_LANE = 2_000_000
-PATHS_PER_LANE = 20_000
 
-_LINK = ["a", "b", "id", "travel_cost", "curve"]
+_LINK = ["a", "b", "id", "travel_cost", "hops", "curve"]
+_SHORTCUT = "a bigint, b bigint, id bigint, travel_cost double, hops bigint, curve bigint"
 _LABEL = "root bigint, vertex bigint, hours double, tie bigint"
 _LEG = f"{_LABEL}, roads array<bigint>, nodes array<bigint>"
 _LEG_ENDS = "root bigint, vertex bigint, first_road bigint, exit bigint"
+_DRIVEN = "root bigint, origin bigint, position bigint, vertex bigint, tile int"
 
 
-class TiledNetwork:
-    """Links `a, b, id, travel_cost, curve`, cut into tiles along that space-filling curve.
+class Tiling:
+    """Links cut into tiles along their space-filling curve.
 
     Tiles hold equally many links however unevenly the roads are spread, and the links of a hub
-    may lie in several. All vertices passed to the methods must occur in the links.
+    may lie in several. A vertex of more than one tile is a border.
     """
 
-    def __init__(self, links: DataFrame, link_count: int, links_per_tile: int = LINKS_PER_TILE):
-        self.tile_count = max(math.ceil(link_count / links_per_tile), 1)
-        self.tile_links = link_count / self.tile_count
-        self.has_borders = self.tile_count > 1
-        if not self.has_borders:
-            self.links = links.selectExpr(*_LINK, "0 AS tile")
-            return
-        tiles = links.repartitionByRange(self.tile_count, "curve", "id")
+    def __init__(self, links: DataFrame, link_count: int, tile_count: int):
+        self.tile_count, self.tile_links = tile_count, link_count / tile_count
+        tiles = links.repartitionByRange(tile_count, "curve", "id")
         self.links = materialize(tiles.selectExpr(*_LINK, "spark_partition_id() AS tile"))
         ends = self.links.selectExpr("explode(array(a, b)) AS vertex", "tile")
-        self.members = materialize(ends.groupBy("vertex").agg(F.collect_set("tile").alias("tiles")))
-        shared = self.members.where("size(tiles) > 1")
-        self.borders = materialize(shared.selectExpr("vertex", "explode(tiles) AS tile"))
+        members = ends.groupBy("vertex").agg(F.collect_set("tile").alias("tiles"))
+        self.members, self.border_count = materialize_counted(members, F.size("tiles") > 1)
+        self.shared = self.members.where("size(tiles) > 1")
+        self.borders = self.shared.selectExpr("vertex", "explode(tiles) AS tile")
 
     def in_tiles(self, rows: DataFrame) -> DataFrame:
         """Repeat rows with a `vertex` for each `tile` that has it."""
-        return self._with_tile(rows, F.explode("tiles"))
+        placed = rows.join(lookup(self.members), "vertex")
+        return placed.selectExpr(*rows.columns, "explode(tiles) AS tile")
 
     def in_one_tile(self, rows: DataFrame) -> DataFrame:
         """Add to rows with a `vertex` the first `tile` that has it."""
-        return self._with_tile(rows, F.array_min("tiles"))
+        placed = rows.join(lookup(self.members), "vertex")
+        return placed.selectExpr(*rows.columns, "array_min(tiles) AS tile")
+
+    def shortcuts(self) -> DataFrame:
+        """Links that keep the least hours, and the fewest roads, between any two borders."""
+
+        def reduce_tile(content: pa.Table) -> pa.Table:
+            return tile_search.shortcuts(*_links_and_notes(content)).select(_LINK)
+
+        tiles = self._content(self.borders).repartitionById(self.tile_count, "tile")
+        return tiles.groupBy("tile").applyInArrow(reduce_tile, _SHORTCUT)
+
+    def _content(self, notes: DataFrame | None) -> DataFrame:
+        content = self.links.selectExpr("*", "bigint(NULL) AS vertex")
+        return content if notes is None else content.unionByName(notes, allowMissingColumns=True)
+
+    def search(
+        self,
+        wave: "_Wave",
+        reader: Callable[[Search, pa.Table], dict],
+        schema: str,
+        marks: DataFrame,
+        notes: DataFrame | None,
+    ) -> DataFrame:
+        """Search each tile from its marks, and let `reader` say what was found.
+
+        Roots are dealt into lanes only if the tiles are too few for the cluster or too much work.
+        """
+        rules = wave.rules
+        to_fill = min(parallelism(marks.sparkSession) // self.tile_count, wave.roots)
+        lanes = max(to_fill, math.ceil(wave.roots * self.tile_links / WORK_PER_LANE), 1)
+
+        def search_tile(content: pa.Table, task_marks: pa.Table) -> pa.Table:
+            if not len(task_marks):
+                return pa.table({})
+            links, tile_notes = _links_and_notes(content.drop_columns("task"))
+            searches = tile_search.search_in_batches(Tile(links, rules), task_marks)
+            found = pa.concat_tables(pa.table(reader(search, tile_notes)) for search in searches)
+            return found.append_column("tile", pa.repeat(task_marks["tile"][0], len(found)))
+
+        first = F.col("tile") * lanes
+        each_lane = F.explode(F.sequence(first, first + lanes - 1))
+        sides = (
+            self._content(notes).withColumn("task", each_lane),
+            marks.withColumn("task", first + F.pmod(F.hash("root"), F.lit(lanes))),
+        )
+        tasks = self.tile_count * lanes
+        left, right = (rows.repartitionById(tasks, "task").groupBy("task") for rows in sides)
+        return left.cogroup(right).applyInArrow(search_tile, f"{schema}, tile int")
+
+
+def _links_and_notes(content: pa.Table) -> tuple[pa.Table, pa.Table]:
+    notes = content.filter(content["id"].is_null()).drop_columns([*_LINK, "tile"])
+    return content.filter(content["id"].is_valid()), notes
 
-    def _with_tile(self, rows: DataFrame, tile: Column) -> DataFrame:
-        if not self.has_borders:
-            return rows.withColumn("tile", F.lit(0))
-        placed = rows.join(self.members, "vertex")
-        return materialize(placed.select(*rows.columns, tile.alias("tile")))
+
+class TiledNetwork:
+    """Links `a, b, id, travel_cost, curve` as tiles and their overlay, which all searches share.
+
+    All vertices passed to the methods must occur in the links.
+    """
+
+    def __init__(self, links: DataFrame, link_count: int, links_per_tile: int = LINKS_PER_TILE):
+        tile_count = max(math.ceil(link_count / links_per_tile), MIN_TILES)
+        self.tiles = Tiling(links.selectExpr("*", "1L AS hops"), link_count, tile_count)
+        shortcuts, count = materialize_counted(self.tiles.shortcuts())
+        overlay_tiles = math.ceil(count / (OVERLAY_TILE_FACTOR * links_per_tile))
+        self.overlay = Tiling(shortcuts, count, max(overlay_tiles, 1))
+        release(shortcuts)
+        log.info("%d links in %d tiles, %d in the overlay", link_count, tile_count, count)
 
     def travel_hours(self, trips: DataFrame) -> DataFrame:
         """`origin, destination, agg_cost` for the distinct connected pairs among the trips."""
-        wave, questions = self._from_destinations(trips, Rules(), HOURS_PER_LANE)
-        labels = wave.read(tile_search.read_labels, _LABEL, self.in_one_tile(questions))
+        wave, questions = self._from_destinations(trips, Rules())
+        labels = wave.read(tile_search.read_labels, _LABEL, self.tiles.in_one_tile(questions))
         return labels.selectExpr("vertex AS origin", "root AS destination", "hours AS agg_cost")
 
     def fastest_paths(self, trips: DataFrame) -> DataFrame:
@@ -89,53 +154,32 @@ class TiledNetwork:
 
         Of equally fast paths the one with the fewest roads wins, and then the one whose road ids,
         read from the origin, are lower. `nodes` are the vertices where the `roads` are left.
+        Legs are chained from border to border, and only those that are driven are spelled out.
         """
-        moving = trips.where("origin != destination")
-        wave, questions = self._from_destinations(moving, Rules(tie_per_road=1), PATHS_PER_LANE)
-        if self.has_borders:
-            paths = self._join_legs(wave, questions)
-        else:
-            paths = wave.read(tile_search.read_legs, _LEG, self.in_tiles(questions))
-        return paths.selectExpr(
-            "vertex AS origin", "root AS destination", "hours AS agg_cost", "roads", "nodes"
+        moving, key = trips.where("origin != destination"), ["root", "vertex"]
+        wave, origins = self._from_destinations(moving, Rules(tie_per_road=1))
+        entries = self.tiles.in_tiles(origins).union(wave.seeds.select(*key, "tile"))
+        marks = wave.seeds.unionByName(entries, allowMissingColumns=True)
+        borders = self.tiles.borders
+        offers = self.tiles.search(wave, tile_search.read_leg_ends, _LEG_ENDS, marks, borders)
+        by_root = spread(offers.unionByName(origins, allowMissingColumns=True), "root")
+        driven = materialize(by_root.groupBy("root").applyInArrow(tile_search.chain_legs, _DRIVEN))
+
+        used = driven.select(*key, "tile").distinct()
+        legs = materialize(wave.read(tile_search.read_legs, _LEG, used, borders))
+        release(wave.seeds, origins)
+        in_order = F.sort_array(F.collect_list(F.struct("position", "hours", "roads", "nodes")))
+        paths = spread(driven, "root", "origin").join(lookup(legs), key).groupBy("root", "origin")
+        return paths.agg(in_order.alias("legs")).selectExpr(
+            "origin", "root AS destination", "legs[0].hours AS agg_cost",
+            "flatten(legs.roads) AS roads", "flatten(legs.nodes) AS nodes",
         )
 
-    def _from_destinations(
-        self, trips: DataFrame, rules: Rules, answers_per_lane: int
-    ) -> tuple["_Wave", DataFrame]:
+    def _from_destinations(self, trips: DataFrame, rules: Rules) -> tuple["_Wave", DataFrame]:
         """A search from each destination, and the questions `root, vertex` that it is for."""
         pairs = trips.selectExpr("destination AS root", "origin AS vertex").dropna().distinct()
-        sizes = F.array(F.count("*"), F.approx_count_distinct("root"))
-        questions, (answers, roots) = materialize_observed(pairs, sizes)
-        lanes = max(self._lanes_for(roots), math.ceil(answers / answers_per_lane))
-        return _Wave(self, _root_seeds(questions), rules, lanes), questions
-
-    def _lanes_for(self, roots: int) -> int:
-        """Enough lanes to keep the cluster busy, and to keep each task short."""
-        to_fill = math.ceil(parallelism(self.links.sparkSession) / self.tile_count)
-        return max(min(to_fill, roots), math.ceil(roots * self.tile_links / WORK_PER_LANE), 1)
-
-    def _join_legs(self, wave: "_Wave", origins: DataFrame) -> DataFrame:
-        """Chain legs from border to border, then spell out only those that some trip drives."""
-        key, spot = ["root", "vertex"], F.struct("root", "vertex")
-        entries = self.in_tiles(origins).union(wave.seeds.select(*key, "tile")).distinct()
-        offers = wave.read(tile_search.read_leg_ends, _LEG_ENDS, entries, self.borders)
-        best = offers.groupBy(key).agg(F.min(F.struct("first_road", "exit", "tile")).alias("leg"))
-        best = materialize(best.select(*key, "leg.exit", "leg.tile"))
-
-        exits = F.struct("root", F.col("exit").alias("vertex"))
-        pointers = best.select(spot.alias("node"), exits.alias("next"))
-        driven = follow(origins.select(spot.alias("start")), pointers)
-        driven = driven.selectExpr("start.vertex AS origin", "node.*", "position")
-        used = best.join(driven, key, "semi").drop("exit")
-        legs = materialize(wave.read(tile_search.read_legs, _LEG, used, self.borders))
-
-        in_order = F.sort_array(F.collect_list(F.struct("position", "hours", "roads", "nodes")))
-        paths = driven.join(lookup(legs), key).groupBy("root", "origin").agg(in_order.alias("legs"))
-        return paths.selectExpr(
-            "root", "origin AS vertex", "legs[0].hours AS hours",
-            "flatten(legs.roads) AS roads", "flatten(legs.nodes) AS nodes",
-        )
+        questions, roots = materialize_observed(pairs, F.approx_count_distinct("root"))
+        return _Wave(self, _root_seeds(questions), rules, roots), questions
 
     def nearest_source(self, sources: DataFrame, places: DataFrame) -> DataFrame:
         """`vertex, agg_cost, rank`: the quickest of the sources `vertex, rank` from each place.
@@ -144,9 +188,9 @@ class TiledNetwork:
         """
         seeds = sources.groupBy("vertex").agg(F.min("rank").cast("bigint").alias("tie"))
         seeds = seeds.selectExpr("0L AS root", "vertex", "0D AS hours", "tie")
-        wave = _Wave(self, seeds, Rules(), lanes=1)
+        wave = _Wave(self, seeds, Rules(), roots=1)
         questions = places.selectExpr("0L AS root", "vertex").distinct()
-        labels = wave.read(tile_search.read_labels, _LABEL, self.in_one_tile(questions))
+        labels = wave.read(tile_search.read_labels, _LABEL, self.tiles.in_one_tile(questions))
         return labels.selectExpr("vertex", "hours AS agg_cost", "tie AS rank")
 
     def totals_within(self, starts: DataFrame, weights: DataFrame, hours: float) -> DataFrame:
@@ -157,9 +201,9 @@ class TiledNetwork:
         """
         names = [name for name in weights.columns if name != "vertex"]
         seeds, roots = materialize_counted(_root_seeds(starts.selectExpr("vertex AS root")))
-        wave = _Wave(self, seeds, Rules(limit_hours=hours), self._lanes_for(roots))
+        wave = _Wave(self, seeds, Rules(limit_hours=hours), roots)
         schema = ", ".join(f"{name} bigint" for name in ["root", *names])
-        totals = wave.read(tile_search.read_totals, schema, notes=self.in_one_tile(weights))
+        totals = wave.read(tile_search.read_totals, schema, notes=self.tiles.in_one_tile(weights))
         by_start = totals.groupBy(F.col("root").alias("vertex"))
         return by_start.agg(*(F.sum(name).alias(name) for name in names))
 
@@ -169,35 +213,42 @@ def _root_seeds(rows: DataFrame) -> DataFrame:
 
 
 class _Wave:
-    """A search that has spread across all tile borders.
+    """A search that has spread over the overlay.
 
     Its `seeds` hold, for each tile, all labels needed to work out that tile alone.
     """
 
-    def __init__(self, network: TiledNetwork, seeds: DataFrame, rules: Rules, lanes: int):
-        self.network, self.rules, self.lanes = network, rules, lanes
-        self.seeds = network.in_tiles(seeds)
-        if network.has_borders:
-            self.seeds = self._cross_borders(self.seeds)
-
-    def _cross_borders(self, seeds: DataFrame) -> DataFrame:
+    def __init__(self, network: TiledNetwork, seeds: DataFrame, rules: Rules, roots: int):
+        self.tiles, self.rules, self.roots = network.tiles, rules, roots
+        tiles, overlay = network.tiles, network.overlay
+        own = tiles.in_tiles(seeds)
+        exits = tiles.search(self, tile_search.read_borders, _LABEL, own, tiles.borders)
+        exits = materialize(exits.drop("tile"))
+        settled = self._cross_borders(overlay, overlay.in_tiles(exits))
+        wanted = overlay.in_one_tile(tiles.shared.select("vertex"))
+        far = overlay.search(self, tile_search.read_borders, _LABEL, settled, wanted)
+        self.seeds = materialize(own.union(tiles.in_tiles(exits.union(far.drop("tile")))))
+        release(exits, settled)
+
+    def _cross_borders(self, overlay: Tiling, seeds: DataFrame) -> DataFrame:
         """Search the tiles that have news for a root, and tell the others, until none has."""
-        borders = self.network.borders
-        seeds, news = seeds.withColumn("is_news", F.lit(True)), None
-        while news != 0:
+        seeds, news = seeds.withColumn("is_news", F.lit(True)), overlay.border_count
+        while news:
             woken = seeds.where("is_news").select("tile", "root").distinct()
             marks = seeds.join(woken, ["tile", "root"], "semi")
-            found = self._run(tile_search.read_improved_borders, _LABEL, marks, borders)
-            passed_on = found.withColumnRenamed("tile", "finder").join(lookup(borders), "vertex")
+            reader = tile_search.read_improved_borders
+            found = overlay.search(self, reader, _LABEL, marks, overlay.borders)
+            passed_on = overlay.in_tiles(found.withColumnRenamed("tile", "finder"))
             passed_on = passed_on.withColumn("is_news", F.expr("tile != finder")).drop("finder")
             known = seeds.withColumn("is_news", F.lit(False)).unionByName(passed_on)
             best = F.min(F.struct("hours", "tie", "is_news")).alias("best")
-            seeds = known.groupBy("root", "vertex", "tile").agg(best)
+            merged, spent = known.groupBy("root", "vertex", "tile").agg(best), seeds
             seeds, news = materialize_counted(
-                seeds.select("root", "vertex", "tile", "best.*"), F.col("is_news")
+                merged.select("root", "vertex", "tile", "best.*"), F.col("is_news")
             )
+            release(spent)
             log.debug("%d border labels improved", news)
-        return seeds.drop("is_news")
+        return seeds
 
     def read(
         self,
@@ -206,47 +257,14 @@ class _Wave:
         questions: DataFrame | None = None,
         notes: DataFrame | None = None,
     ) -> DataFrame:
-        """Search each tile from its final seeds and let `reader` say what was found.
+        """Descend into the tiles, for each root only into those that its questions lie in.
 
         `questions` are rows of `root, vertex, tile`. `notes` are rows on a tile's vertices that
         hold for every root.
         """
         marks = self.seeds
         if questions is not None:
-            if self.network.has_borders:
-                asking = questions.select("tile", "root").distinct()
-                marks = marks.join(asking, ["tile", "root"], "semi")
+            asking = questions.select("tile", "root").distinct()
+            marks = marks.join(asking, ["tile", "root"], "semi")
             marks = marks.unionByName(questions, allowMissingColumns=True)
-        return self._run(reader, schema, marks, notes)
-
-    def _run(
-        self, reader: Callable, schema: str, marks: DataFrame, notes: DataFrame | None
-    ) -> DataFrame:
-        """One task per tile and lane, with the tile's links and notes and the lane's marks."""
-        rules, lanes = self.rules, self.lanes
-
-        def search_tile(content: pa.Table, task_marks: pa.Table) -> pa.Table:
-            if not len(task_marks):
-                return pa.table({})
-            tile = Tile(content.filter(content["id"].is_valid()), rules)
-            tile_notes = content.filter(content["id"].is_null()).drop_columns([*_LINK, "task"])
-            searches = tile_search.search_in_batches(tile, task_marks)
-            found = pa.concat_tables(pa.table(reader(search, tile_notes)) for search in searches)
-            return found.append_column("tile", pa.repeat(task_marks["tile"][0], len(found)))
-
-        marks = marks.selectExpr("*", f"int(tile * {lanes} + pmod(hash(root), {lanes})) AS task")
-        content = self.network.links.selectExpr("*", "bigint(NULL) AS vertex")
-        if notes is not None:
-            content = content.unionByName(notes, allowMissingColumns=True)
-        if self.network.has_borders:
-            # At most one row per task. Tiles without work in a lane are not sent there.
-            busy = marks.select("tile", "task").distinct().toDF("tile", "task")
-            content = content.join(F.broadcast(busy), "tile")
-        else:
-            content = content.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS task")
-        tasks = self.network.tile_count * lanes
-        left, right = (
-            rows.repartitionById(tasks, "task").groupBy("task")
-            for rows in (content.drop("tile"), marks)
-        )
-        return left.cogroup(right).applyInArrow(search_tile, f"{schema}, tile int")
+        return self.tiles.search(self, reader, schema, marks, notes)

@@ -25,6 +25,9 @@ LABELS_PER_BATCH = 4_000_000
 # A step of the search advances by the hours of this many typical links.
 STRIDE_LINKS = 2
 
+# Finding a tile's shortcuts takes the cube of its borders. With more, it keeps its own links.
+MAX_BORDERS = 1_000
+
 
 class Rules(NamedTuple):
     """What each road adds to the tie-breaker, and the hours at which a search gives up."""
@@ -60,7 +63,8 @@ class Tile:
         arcs = np.argsort(tails * len(roads) + road_ranks.repeat(2))
         self.roads = roads[arcs // 2]
         self._shifts = tails[arcs ^ 1] - tails[arcs]
-        steps = np.rint(hours / TICK_HOURS) * TICK_HOURS + rules.tie_per_road * 1j
+        steps = np.rint(hours / TICK_HOURS) * TICK_HOURS
+        steps = steps + rules.tie_per_road * links["hops"].to_numpy() * 1j
         self._steps = steps[arcs // 2]
 
     def positions(self, rows: pa.Table) -> np.ndarray:
@@ -129,7 +133,7 @@ class Search:
         self.seeds, self.asked = slots[is_seed], slots[~is_seed]
         self.seed_labels = seeds["hours"].to_numpy() + seeds["tie"].to_numpy() * 1j
         self.labels = np.full(len(self.roots) * tile.size, tile.unreached)
-        self.labels[self.seeds] = self.seed_labels
+        np.minimum.at(self.labels, self.seeds, self.seed_labels)
         # Counting each root's hours from its first seed lets all roots advance in the same steps.
         hours = self.labels.real.reshape(-1, tile.size)
         head_starts = np.nan_to_num(hours.min(axis=1, keepdims=True), posinf=0.0)
@@ -165,12 +169,21 @@ def read_labels(search: Search, _notes: pa.Table) -> dict:
     return search.describe(search.reached(search.asked))
 
 
+def _border_slots(search: Search, borders: pa.Table) -> np.ndarray:
+    rows = np.arange(len(search.roots))[:, None] * search.tile.size
+    return rows + search.tile.positions(borders)
+
+
+def read_borders(search: Search, borders: pa.Table) -> dict:
+    """The labels of all border vertices that are reached."""
+    return search.describe(search.reached(_border_slots(search, borders).ravel()))
+
+
 def read_improved_borders(search: Search, borders: pa.Table) -> dict:
     """The labels of border vertices that are better than what the tile was told."""
-    rows = np.arange(len(search.roots))[:, None] * search.tile.size
-    slots = search.reached((rows + search.tile.positions(borders)).ravel())
+    slots = search.reached(_border_slots(search, borders).ravel())
     unchanged = search.seeds[search.labels[search.seeds] == search.seed_labels]
-    return search.describe(np.setdiff1d(slots, unchanged, assume_unique=True))
+    return search.describe(np.setdiff1d(slots, unchanged))
 
 
 def read_totals(search: Search, weights: pa.Table) -> dict:
@@ -209,3 +222,56 @@ def read_leg_ends(search: Search, borders: pa.Table) -> dict:
     firsts = ragged.starts(sizes)
     ends = {"first_road": roads[firsts], "exit": nodes[firsts + sizes - 1]}
     return {"root": legs["root"], "vertex": legs["vertex"]} | ends
+
+
+def chain_legs(rows: pa.Table) -> pa.Table:
+    """Follow the legs of one root from each origin, which is a row without a leg.
+
+    Where several tiles offer a leg from one vertex, that with the lowest first road wins.
+    """
+    legs = rows.drop_null().sort_by("first_road")
+    legs = legs.take(np.unique(legs["vertex"].to_numpy(), return_index=True)[1])
+    starts = pd.Index(legs["vertex"].to_numpy())
+    following = starts.get_indexer(legs["exit"].to_numpy())
+    origins = rows.filter(rows["exit"].is_null())["vertex"].to_numpy()
+    at, steps = starts.get_indexer(origins), []
+    while len(at):
+        origins, at = origins[at >= 0], at[at >= 0]
+        steps.append(np.stack([origins, np.full(len(at), len(steps)), at]))
+        at = following[at]
+    origins, positions, at = np.concatenate(steps, axis=1)
+    driven = legs.take(at).select(["root", "vertex", "tile"])
+    return driven.append_column("origin", [origins]).append_column("position", [positions])
+
+
+def shortcuts(links: pa.Table, borders: pa.Table) -> pa.Table:
+    """One link for each best way between two borders of a tile that passes no third border.
+
+    If those would be more than the tile's own links, it is represented by them instead.
+    """
+    if len(borders) > MAX_BORDERS:
+        return links
+    if not len(borders):
+        return links[:0]
+    borders = borders.sort_by("vertex")
+    ids, none = borders["vertex"].to_numpy(), np.zeros(len(borders))
+    marks = pa.table({"root": ids, "vertex": ids, "hours": none, "tie": none})
+    searches = search_in_batches(Tile(links, Rules(tie_per_road=1)), marks)
+    best = np.concatenate([search.labels[_border_slots(search, borders)] for search in searches])
+    np.fill_diagonal(best, np.inf)
+    a, b = np.nonzero(np.triu(np.isfinite(best)))
+    for via in best:
+        direct = via[a] + via[b] != best[a, b]
+        a, b = a[direct], b[direct]
+    if len(a) > len(links):
+        return links
+    return pa.table(
+        {
+            "a": ids[a],
+            "b": ids[b],
+            "id": np.arange(len(a)),
+            "travel_cost": best[a, b].real.copy(),
+            "hops": best[a, b].imag.astype(np.int64),
+            "curve": np.full(len(a), links["curve"].to_numpy().min()),
+        }
+    )

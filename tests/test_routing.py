@@ -1,11 +1,11 @@
-"""Routing on a lattice full of ties gives the same paths in one tile as in several."""
+"""Routing on a lattice full of ties gives the same paths however it is tiled."""
 
 import random
 from itertools import product
 
 import pytest
 
-from roadtide.operators.routing import TiledNetwork
+from roadtide.operators import routing
 from roadtide.runtime import materialize
 from tests import plain
 
@@ -31,11 +31,16 @@ LINKS = make_links()
 BEST = {origin: plain.fastest_paths(LINKS, origin) for origin in VERTICES}
 
 
-@pytest.fixture(scope="module", params=[1000, 32], ids=["one tile", "three tiles"])
+@pytest.fixture(scope="module", params=[(1000, 100), (12, 3)], ids=["few tiles", "tiled overlay"])
 def network(spark, request):
     rows = [(*link, curve) for curve, link in enumerate(LINKS)]
     links = spark.createDataFrame(rows, "a long, b long, id long, travel_cost double, curve long")
-    return TiledNetwork(materialize(links), len(rows), request.param)
+    links_per_tile, factor = request.param
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(routing, "OVERLAY_TILE_FACTOR", factor)
+        network = routing.TiledNetwork(materialize(links), len(rows), links_per_tile)
+    assert network.tiles.border_count and bool(network.overlay.border_count) == (factor == 3)
+    return network
 
 
 @pytest.fixture(scope="module")
