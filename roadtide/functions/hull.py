@@ -1,56 +1,44 @@
 """Convex hulls and diameters of point sets held as arrays of `[x, y]` pairs."""
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Point = tuple[float, float]
+from roadtide.functions import geometry, ragged
 
 
 def convex_hull(points: Column) -> Column:
-    """The corners of the hull. Hulls of parts can be joined and reduced again."""
-    return F.udf(_hull, "array<array<double>>", useArrow=True)(points)
-
-
-def diameter(points: Column) -> Column:
-    """The greatest distance between two of the points, found without trying all pairs."""
-    return F.udf(_diameter, "double", useArrow=True)(points)
-
-
-def _turn(a: Point, b: Point, c: Point, d: Point) -> float:
-    """Positive if the direction from c to d is to the left of that from a to b."""
-    return (b[0] - a[0]) * (d[1] - c[1]) - (b[1] - a[1]) * (d[0] - c[0])
-
-
-def _left_turning_chain(ordered: list[Point]) -> list[Point]:
-    chain: list[Point] = []
-    for point in ordered:
-        while len(chain) > 1 and _turn(chain[-2], chain[-1], chain[-1], point) <= 0:
-            chain.pop()
-        chain.append(point)
-    return chain
-
-
-def _lower_and_upper(points: list) -> tuple[list[Point], list[Point]]:
-    """The lower side of the hull from west to east, and the upper side from east to west."""
-    ordered = sorted({(float(x), float(y)) for x, y in points})
-    return _left_turning_chain(ordered), _left_turning_chain(ordered[::-1])
-
-
-def _hull(points: list) -> list[list[float]]:
-    lower, upper = _lower_and_upper(points)
-    return [list(point) for point in lower + upper[1:-1]]
-
-
-def _diameter(points: list) -> float:
-    """Turn a pair of calipers half way around the hull, one jaw on each side."""
-    lower, upper = _lower_and_upper(points)
-    widest = math.dist(lower[-1], upper[-1])
-    while len(lower) > 1 or len(upper) > 1:
-        if len(upper) == 1 or (len(lower) > 1 and _turn(*lower[-2:], *upper[-2:]) > 0):
-            lower.pop()
-        else:
-            upper.pop()
-        widest = max(widest, math.dist(lower[-1], upper[-1]))
-    return widest
+    """The corners of the hull, in any order. Hulls of parts can be joined and reduced again."""
+    return F.arrow_udf(_hulls, "array<array<double>>")(points)
+
+
+def diameter(corners: Column) -> Column:
+    """The greatest distance between two points. All pairs are tried, so thin a crowd out first."""
+
+    def farthest(a: Column) -> Column:
+        return F.array_max(F.transform(corners, lambda b: geometry.norm(a[0] - b[0], a[1] - b[1])))
+
+    return F.array_max(F.transform(corners, farthest))
+
+
+def _hulls(sets: pa.Array) -> pa.Array:
+    """Quickhull for all sets at once: each open edge is split at the point farthest outside it."""
+    pairs, sizes = sets.flatten(), sets.value_lengths().fill_null(0).to_numpy()
+    x, y = pairs.flatten().to_numpy().reshape(-1, 2).T
+    owner = np.arange(len(sizes)).repeat(sizes)
+    by_x, ends = np.lexsort((y, x, owner)), np.cumsum(sizes)
+    west, east = by_x[(ends - sizes)[owner]], by_x[ends[owner] - 1]
+    corner = np.zeros(len(x), bool)
+    corner[west] = corner[east] = True
+    point, a, b = np.tile(np.arange(len(x)), 2), np.r_[west, east], np.r_[east, west]
+    while len(point):
+        height = (x[b] - x[a]) * (y[point] - y[a]) - (y[b] - y[a]) * (x[point] - x[a])
+        outside = np.flatnonzero((height > 0) & ~corner[point])
+        outside = outside[np.lexsort((-height[outside], a[outside]))]
+        point, a, b = point[outside], a[outside], b[outside]
+        _, firsts, counts = np.unique(a, return_index=True, return_counts=True)
+        apex = point[firsts].repeat(counts)
+        corner[apex] = True
+        point, a, b = np.tile(point, 2), np.r_[a, apex], np.r_[apex, b]
+    return ragged.to_arrow(pairs.filter(corner), np.bincount(owner[corner], minlength=len(sizes)))

@@ -1,17 +1,18 @@
 """PNG encoding of small RGB images and of animations made of them."""
 
-import itertools
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Where `encode` puts the contents of the header and of the pixel data.
-_HEADER = slice(16, 29)
-_DATA = slice(41, -16)
+# How `encode` lays out an image: the header chunk ends here, with the size in it, and so many
+# bytes stand before and after the pixel data.
+_HEADER_END, _SIZE_AT = 33, 17
+_BEFORE_DATA, _AFTER_DATA = 41, 16
 
 
 def _chunk(kind: bytes, content: bytes) -> bytes:
@@ -28,15 +29,27 @@ def encode(pixels: np.ndarray) -> bytes:
     return SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", data) + _chunk(b"IEND", b"")
 
 
-def animate(images: Sequence[bytes], frames_per_second: int) -> bytes:
-    """Join images of one size, as made by `encode`, into an animated PNG that loops."""
-    header, sequence = images[0][_HEADER], itertools.count()
-    chunks = [_chunk(b"IHDR", header), _chunk(b"acTL", struct.pack(">II", len(images), 0))]
-    whole_frame = header[:8] + struct.pack(">IIHHBB", 0, 0, 1, frames_per_second, 0, 0)
-    for number, image in enumerate(images):
-        chunks.append(_chunk(b"fcTL", struct.pack(">I", next(sequence)) + whole_frame))
-        if number == 0:
-            chunks.append(_chunk(b"IDAT", image[_DATA]))
-        else:
-            chunks.append(_chunk(b"fdAT", struct.pack(">I", next(sequence)) + image[_DATA]))
-    return b"".join([SIGNATURE, *chunks, _chunk(b"IEND", b"")])
+def _four_bytes(number: Column) -> Column:
+    return F.unhex(F.lpad(F.hex(number), 8, "0"))
+
+
+def _chunk_column(kind: bytes, *content: Column) -> Column:
+    body = F.concat(F.lit(kind), *content)
+    return F.concat(_four_bytes(F.length(body) - len(kind)), body, _four_bytes(F.crc32(body)))
+
+
+def frame(image: Column, place: Column, frames_per_second: int) -> Column:
+    """The chunks that show an image made by `encode` at this place, from 0, of an animation."""
+    data = F.substring(image, _BEFORE_DATA + 1, F.length(image) - _BEFORE_DATA - _AFTER_DATA)
+    timing = F.lit(struct.pack(">IIHHBB", 0, 0, 1, frames_per_second, 0, 0))
+    number = _four_bytes(F.greatest(2 * place - 1, F.lit(0)))
+    control = _chunk_column(b"fcTL", number, F.substring(image, _SIZE_AT, 8), timing)
+    later = _chunk_column(b"fdAT", _four_bytes(2 * place), data)
+    return F.concat(control, F.when(place == 0, _chunk_column(b"IDAT", data)).otherwise(later))
+
+
+def animation(any_image: Column, count: Column, frames: Column) -> Column:
+    """An animated PNG that loops through so many joined frames of one size."""
+    control = _chunk_column(b"acTL", _four_bytes(count), F.lit(bytes(4)))
+    header = F.substring(any_image, 1, _HEADER_END)
+    return F.concat(header, control, frames, F.lit(_chunk(b"IEND", b"")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import lines, parsing
 from roadtide.operators import grid
 from roadtide.operators.demand import head_counts, people_where, presence, totals
-from roadtide.runtime import lookup, materialize, spread
+from roadtide.runtime import lookup, materialize, spread_in_order
 
 PHASES = ("origin", "transit", "destination")
 RASTER_CELL_M = 50_000.0
@@ -121,12 +121,17 @@ def by_home_state(master: DataFrame) -> DataFrame:
     return driving.select("home_state", *_MARK).union(arrived.select("home_state", *_MARK))
 
 
+def _spread_days(master: DataFrame) -> DataFrame:
+    """`in_transit` in even ranges: a day stays together to add up early, unless it is crowded."""
+    return spread_in_order(materialize(in_transit(master)), "flow_date", *SEGMENT)
+
+
 def raster(master: DataFrame, segments: DataFrame) -> DataFrame:
     """People at facilities and on the road per day and grid cell."""
     pieces = segments.select(*SEGMENT, lines.explode_segments())
     crossed = grid.cover_segments(pieces, RASTER_CELL_M, margin=0).groupBy(SEGMENT)
     crossed = materialize(crossed.agg(F.collect_set(F.struct(*grid.CELL)).alias("cells")))
-    driving = spread(in_transit(master), "flow_date").join(lookup(crossed), SEGMENT)
+    driving = _spread_days(master).join(lookup(crossed), SEGMENT)
     driving = driving.selectExpr(
         "flow_date", "inline(cells)", "0L AS destination_people", "people AS transit_people"
     )
@@ -150,7 +155,7 @@ def road_people(master: DataFrame, paths: DataFrame, roads: DataFrame) -> DataFr
 def road_people_daily(master: DataFrame, steps: DataFrame) -> DataFrame:
     """Reservations and people per road and day, over all routes that share the road."""
     day_roads = materialize(steps.groupBy(SEGMENT).agg(F.collect_list("edge").alias("roads")))
-    driving = spread(in_transit(master), "flow_date").join(lookup(day_roads), SEGMENT)
+    driving = _spread_days(master).join(lookup(day_roads), SEGMENT)
     driven = driving.withColumn("id", F.explode("roads"))
     return driven.groupBy("id", "flow_date").agg(*totals("reservations", "people"))
 

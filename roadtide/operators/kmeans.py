@@ -1,5 +1,7 @@
 """K-means in two forms: from a stated start, and learned by Spark ML from a seed."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 from roadtide.operators.numbering import number_rows
 from roadtide.runtime import materialize_counted
 
-MAX_LEARNING_ITERATIONS = 30
+log = logging.getLogger(__name__)
+
+LEARNING_ITERATIONS = 30
 POINTS_PER_TASK = 5_000
 
 
@@ -100,7 +104,14 @@ def fixed_start(places: DataFrame, cluster_counts: dict[str, int], iterations: i
     return places.withColumn("k_clusters", centres.nearest())
 
 
-def learn(rows: DataFrame, features: Column, k: int, seed: int, label: str) -> DataFrame:
+def learn(
+    rows: DataFrame,
+    features: Column,
+    k: int,
+    seed: int,
+    label: str,
+    passes: int = LEARNING_ITERATIONS,
+) -> DataFrame:
     """Add a label from 0 to k - 1 by k-means on an array column. Each row weighs the same.
 
     The model sees each distinct point once, with its weight, in a layout that depends on the
@@ -120,8 +131,10 @@ def learn(rows: DataFrame, features: Column, k: int, seed: int, label: str) -> D
         k=k,
         seed=seed,
         initSteps=4,
-        maxIter=MAX_LEARNING_ITERATIONS,
+        maxIter=passes,
         weightCol="count",
         predictionCol=label,
     ).fit(laid_out.sortWithinPartitions("point").withColumn("features", vector))
+    if model.summary.numIter >= passes:
+        log.info("k-means with %d clusters stopped at its limit of %d passes", k, passes)
     return model.transform(rows.withColumn("features", vector)).drop("point", "features")

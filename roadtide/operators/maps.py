@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtide.functions import lines, png, ragged
@@ -13,7 +13,7 @@ from roadtide.functions.geometry import Segment
 from roadtide.operators import regions
 from roadtide.operators.clusters import PALETTE
 from roadtide.operators.demand import totals
-from roadtide.runtime import spread
+from roadtide.runtime import materialize, spread
 
 LONG_SIDE_PX = 960
 MARGIN_PX = 12
@@ -24,9 +24,6 @@ OUTLINE_GREY = (150, 150, 150)
 FACILITY_GREEN = (0, 131, 0)
 ROAD_PURPLE = (106, 27, 154)
 
-# A stroke has its full colour, and a dot its full size, from this many people. The scale is
-# logarithmic and the same on every day, so that frames can be compared.
-FULL_SCALE_PEOPLE = 10_000
 LARGEST_DOT_PX = 7
 
 DAYS_PER_SECOND = 4
@@ -131,20 +128,19 @@ class _Canvas:
         return png.encode(self.pixels.reshape(self.sheet.height, self.sheet.width, 3))
 
 
-def _strength(people: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log1p(people) / math.log1p(FULL_SCALE_PEOPLE), 1.0)
+def _paint_day(sheet: Sheet, marks: pd.DataFrame, full_scale: int) -> dict:
+    def strength(people: np.ndarray) -> np.ndarray:
+        return np.minimum(np.log1p(people) / math.log1p(full_scale), 1.0)
 
-
-def _paint_day(sheet: Sheet, marks: pd.DataFrame) -> dict:
     canvas = _Canvas(sheet)
     roads, dots = (marks[marks["phase"] == phase] for phase in ("transit", "destination"))
 
     spots, stroke = canvas.along(roads[_STROKE].to_numpy(np.int64))
     traffic = np.bincount(spots, roads["people"].to_numpy(float)[stroke])
     used = np.flatnonzero(traffic)
-    canvas.blend(used, ROAD_PURPLE, 0.25 + 0.75 * _strength(traffic[used]))
+    canvas.blend(used, ROAD_PURPLE, 0.25 + 0.75 * strength(traffic[used]))
 
-    radii = 1 + (LARGEST_DOT_PX - 1) * _strength(dots["people"].to_numpy(float)) ** 2
+    radii = 1 + (LARGEST_DOT_PX - 1) * strength(dots["people"].to_numpy(float)) ** 2
     spots, _ = canvas.discs(dots[["x1", "y1"]].to_numpy(np.int64), radii)
     canvas.pixels[spots] = FACILITY_GREEN
     canvas.caption(marks["flow_date"].iloc[0].isoformat())
@@ -155,17 +151,20 @@ def daily_maps(marks: DataFrame, frames: DataFrame, sheet: Sheet) -> DataFrame:
     """One image per frame: purple strokes for people on the road, green dots for those arrived.
 
     A task gets a day's marks merged by pixel, so their number is bounded by the image and the
-    routes, not by the reservations.
+    routes, not by the reservations. Colours and sizes follow one logarithmic scale for all days,
+    which ends at the most people that a layer ever holds.
     """
     pieces = marks.where("phase = 'transit'").select("*", lines.explode_segments())
     dots = marks.where("phase = 'destination'").selectExpr("*", "xs[0]", "ys[0]", "xs[0]", "ys[0]")
     merged = pieces.union(dots).groupBy("flow_date", "phase", *sheet.stroke())
-    visible = merged.agg(*totals("people")).where("people > 0")
+    visible = materialize(merged.agg(*totals("people")).where("people > 0"))
+    layers = visible.groupBy("flow_date", "phase").agg(*totals("people"))
+    full_scale = layers.agg(F.max("people")).first()[0] or 1
     days = visible.unionByName(frames.select("flow_date", "frame_no"), allowMissingColumns=True)
 
     def paint(day: pd.DataFrame) -> pd.DataFrame:
         frame = {"flow_date": day["flow_date"].iloc[0], "frame_no": int(day["frame_no"].max())}
-        return pd.DataFrame([frame | _paint_day(sheet, day)])
+        return pd.DataFrame([frame | _paint_day(sheet, day, full_scale)])
 
     schema = "flow_date date, frame_no int, road_pixels int, facility_pixels int, png binary"
     images = spread(days, "flow_date").groupBy("flow_date").applyInPandas(paint, schema)
@@ -174,14 +173,14 @@ def daily_maps(marks: DataFrame, frames: DataFrame, sheet: Sheet) -> DataFrame:
 
 def monthly_animations(images: DataFrame) -> DataFrame:
     """Join the `daily_maps` of each month, so that no task holds more than 31 of them."""
-
-    @F.udf("binary", useArrow=True)
-    def animate(frames: list) -> bytes:
-        return png.animate([bytes(frame) for frame in frames], DAYS_PER_SECOND)
-
     days = spread(images.withColumn("month", F.trunc("flow_date", "month")), "month")
-    in_order = F.sort_array(F.collect_list(F.struct("flow_date", "png")))["png"]
-    months = days.groupBy("month").agg(F.count("*").alias("frames"), animate(in_order).alias("png"))
+    place = F.row_number().over(Window.partitionBy("month").orderBy("flow_date")) - 1
+    frames = days.withColumn("place", place).withColumn(
+        "frame", png.frame(F.col("png"), F.col("place"), DAYS_PER_SECOND)
+    )
+    in_order = F.expr("listagg(frame) WITHIN GROUP (ORDER BY place)")
+    animation = png.animation(F.first("png"), F.count("*"), in_order)
+    months = frames.groupBy("month").agg(F.count("*").alias("frames"), animation.alias("png"))
     return months.withColumn("file_name", F.expr("concat(left(month, 7), '.png')"))
 
 

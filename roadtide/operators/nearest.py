@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from roadtide.functions import geometry, lines
 from roadtide.functions.geometry import Segment
 from roadtide.operators import grid
-from roadtide.runtime import lookup, materialize, materialize_observed
+from roadtide.runtime import lookup, materialize, materialize_observed, spread
 
 SEARCH_RADIUS_M = 100_000.0
 
 # Roads this close to the least distance tie, and the lowest id wins.
 TIE_M = 0.001
 
+# A cell that more points search is split into shards of about this many.
+POINTS_PER_SHARD = 200
+
 _SMALLEST_CELL_M = 64.0
 _CELLS_PER_ROAD = 64
 _CELL = ["cell_m", *grid.CELL]
@@ -51,6 +54,19 @@ def _with_reach(points: DataFrame, roads: DataFrame, sizes: Column, radius: floa
     return seen.agg(F.least(closest, F.lit(radius)).alias("reach"))
 
 
+def _meet_in_cells(pieces: DataFrame, searched: DataFrame) -> DataFrame:
+    """Pair road pieces with the points that search their cell.
+
+    Pieces in cells that nobody searches go before the shuffle. Those of a crowded cell visit each
+    shard of its points, so that its pairs are produced by many tasks.
+    """
+    shards = searched.groupBy(_CELL).agg(F.ceil(F.count("*") / POINTS_PER_SHARD).alias("shards"))
+    shards, key = lookup(materialize(shards)), [*_CELL, "shard"]
+    visitors = pieces.join(shards, _CELL).selectExpr("*", "explode(sequence(1L, shards)) AS shard")
+    hosts = searched.join(shards, _CELL).selectExpr("*", "pmod(hash(x, y), shards) + 1 AS shard")
+    return spread(visitors, *key).join(spread(hosts, *key).hint("merge"), key)
+
+
 def nearest_road(
     points: DataFrame, roads: DataFrame, radius: float = SEARCH_RADIUS_M, other_than: str = ""
 ) -> DataFrame:
@@ -74,7 +90,7 @@ def nearest_road(
 
     pieces = roads.select("id", lines.explode_segments())
     pieces = pieces.withColumn("cell_m", F.explode(F.lit(sizes_in_use).cast("array<double>")))
-    candidates = grid.cover_segments(pieces, size).join(lookup(searched), _CELL)
+    candidates = _meet_in_cells(grid.cover_segments(pieces, size), searched)
     if other_than:
         candidates = candidates.where(f"id != {other_than}")
     apart = geometry.distance_to_segment(F.col("x"), F.col("y"), Segment.of_row())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from roadtide.functions import lines, travel
-from roadtide.runtime import lookup, materialize, spread
+from roadtide.runtime import lookup, materialize, spread_in_order
 
 SIMPLIFY_TOLERANCE_M = 100_000.0
 
@@ -22,7 +22,7 @@ def _along_route() -> WindowSpec:
 
 def _driven_roads(paths: DataFrame, roads: DataFrame) -> DataFrame:
     """One row per trip and road of its path, with the columns of `roads`."""
-    driven = spread(paths, "trip_id").selectExpr(
+    driven = spread_in_order(paths, "trip_id").selectExpr(
         *TRIP, "origin", "nodes", "posexplode(roads) AS (position, id)"
     )
     driven = driven.selectExpr(
@@ -51,13 +51,13 @@ def steps(paths: DataFrame, roads: DataFrame) -> DataFrame:
 
 
 def route_table(paths: DataFrame, roads: DataFrame) -> DataFrame:
-    """One row per route, with its length and the lines of its roads in driving order."""
+    """One row per route by trip id, with its length and its roads' lines in driving order."""
     driven = _driven_roads(paths, roads.select("id", "length_m", "xs", "ys"))
     return driven.groupBy("trip_id", "agg_cost").agg(
         F.count("*").cast("int").alias("n_roads"),
         F.sum("length_m").alias("length_m"),
         F.sort_array(F.collect_list(F.struct("seq", "id", "xs", "ys"))).alias("roads"),
-    )
+    ).orderBy("trip_id")
 
 
 def merged_lines(paths: DataFrame, roads: DataFrame, topology: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import parsing
 from roadtide.functions.travel import pair_key
 from roadtide.operators.demand import totals
+from roadtide.runtime import parallelism
 
 # 2^14 HyperLogLog registers: at most 16 kB, with a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -13,7 +14,6 @@ REGISTER_BITS = 14
 QUANTILE_ACCURACY = 2_000
 # A trip is frequent if it has this share of all stays.
 FREQUENT_SHARE = 0.0002
-TRIP_SHARDS = 8
 
 
 def _distinct_sketch(values: Column | str) -> Column:
@@ -76,7 +76,7 @@ def frequent_trips(stays: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame
     """
     counters = int(3.5 / (share / 4))
     trips = stays.select(pair_key("customerzip", "facilityid").alias("trip"))
-    shards = trips.groupBy(F.pmod(F.xxhash64("trip"), F.lit(TRIP_SHARDS))).agg(
+    shards = trips.groupBy(F.pmod(F.xxhash64("trip"), parallelism(stays.sparkSession))).agg(
         F.count("*").alias("stays"),
         F.expr(f"approx_top_k(trip, {int(2 / share)}, {counters})").alias("top"),
     )

@@ -18,7 +18,8 @@ CELL_M = SNAP_DISTANCE_M * 2 / 3
 BLOCK_M = 8 * CELL_M
 # Two cells with at most this many pairs of ends may be compared end by end.
 MAX_COMPARISONS = 1_000
-# Quartering a cell's side this often takes it below the precision of the coordinates.
+# Quartering a cell's side this often takes it below the precision of the coordinates. Pairs that
+# are still undecided then are compared by their distinct points.
 MAX_DEPTH = 20
 # A crowded cell is split into shards of about this many ends when pairs are listed.
 ENDS_PER_SHARD = 500
@@ -117,6 +118,8 @@ def _linked_cells(cells: DataFrame, ends: DataFrame) -> DataFrame:
         if not crowded:
             break
         pairs = _subdivide(pairs, ends, depth)
+    else:
+        links.append(_compare_ends(pairs, ends.select("cell", "x", "y").distinct(), MAX_DEPTH))
     return reduce(DataFrame.union, (found.select("a", "b") for found in links))
 
 

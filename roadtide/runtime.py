@@ -126,6 +126,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def spread_in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """As `spread`, in even ranges, so later keys split a crowded first key. Reads rows twice."""
+    return rows.repartitionByRange(parallelism(rows.sparkSession), *keys)
+
+
 def compact(rows: DataFrame) -> DataFrame:
     """Gather the small result of a wide shuffle, to store one file per core, not per partition."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -7,14 +7,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtide.runtime import spread
+from roadtide.runtime import spread_in_order
 from roadtide.sources.files import Location, task_file_system
 from roadtide.sources.warehouse import Warehouse
 
 
+def _by_day(counts: DataFrame) -> DataFrame:
+    return spread_in_order(counts, "flow_date", F.hash(*counts.columns))
+
+
 def write_days(warehouse: Warehouse, name: str, counts: DataFrame) -> None:
-    """Write daily counts with one folder, and one file, per `flow_date`."""
-    warehouse.write(name, spread(counts, "flow_date"), folder_per="flow_date")
+    """Write stored daily counts with one folder per `flow_date`. Tasks share a crowded day."""
+    warehouse.write(name, _by_day(counts), folder_per="flow_date")
+
+
+def rewrite_days(warehouse: Warehouse, name: str, counts: DataFrame) -> None:
+    """Replace the folders of the days that occur in the counts, and leave all others untouched."""
+    writer = _by_day(counts).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(warehouse.path(name), "overwrite", "flow_date")
 
 
 def rewrite_day(warehouse: Warehouse, name: str, counts: DataFrame, day: datetime.date) -> None:

@@ -197,4 +197,5 @@ def test_diameter_is_the_greatest_distance_also_of_joined_hulls(spark):
     widest = [
         max(math.dist(a, b) for a, b in combinations_with_replacement(cloud, 2)) for cloud in clouds
     ]
-    assert [row[0] for row in frame.select(hull.diameter(joined)).collect()] == widest
+    corners = frame.select(joined.alias("corners"))
+    assert [row[0] for row in corners.select(hull.diameter(F.col("corners"))).collect()] == widest

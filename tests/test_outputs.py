@@ -1,5 +1,6 @@
 """The folders and images that jobs leave for people and other tools."""
 
+import datetime
 import struct
 import zlib
 
@@ -54,9 +55,11 @@ def test_the_maps_of_a_home_state_show_its_residents_only(run):
     assert tuples(drawn.select("flow_date")) == tuples(days)
 
 
-def test_an_animation_plays_its_images_in_order():
+def test_an_animation_plays_its_images_in_order(spark):
     images = [png.encode(np.full((2, 3, 3), shade, np.uint8)) for shade in (0, 99, 200)]
-    chunks = read_chunks(png.animate(images, 4))
+    days = [(datetime.date(2020, 6, day), image) for day, image in enumerate(images, 1)]
+    days = spark.createDataFrame(days[::-1], "flow_date date, png binary")
+    chunks = read_chunks(bytes(maps.monthly_animations(days).first().png))
     kinds = b" ".join(kind for kind, _ in chunks)
     assert kinds == b"IHDR acTL fcTL IDAT fcTL fdAT fcTL fdAT IEND"
     numbered = [content for kind, content in chunks if kind.startswith(b"f")]
