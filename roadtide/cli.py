@@ -16,12 +16,14 @@ _COUNTS = {
     "--facility-clusters": "number of clusters of facilities",
     "--seed": "seed of all that is learned",
     "--iterations": "passes of clustering from the fixed start",
-    "--links-per-tile": "the most road links that one routing task holds",
+    "--learning-iterations": "the most passes of learned clustering",
+    "--links-per-tile": "the most road links in one tile of the network",
 }
 _SWITCHES = {
     "--resume": "keep the stages that are already finished in the output folder",
     "--respell-zips": "also accept zip codes with spaces, leading zeros or a suffix",
     "--learned": "learn the clusters instead of using the fixed start",
+    "--stored-clusters": "take the labels from the cluster tables in the output folder",
 }
 # How the further parameters of single jobs are read, by their type.
 _READERS = {

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import ragged
 
-# The format's type code of a flat LineString, the flag that announces an SRID, and sizes in bytes.
+# The format's type codes of flat shapes, the flag that announces an SRID, and sizes in bytes.
+POINT = 1
 LINESTRING = 2
 HAS_SRID = 0x20000000
 PLAIN_HEADER = 9
@@ -33,6 +34,13 @@ def encode_line(longitudes: Column, latitudes: Column) -> Column:
     return F.arrow_udf(_encode, "binary")(longitudes, latitudes)
 
 
+def encode_plain(xs: Column, ys: Column, as_point: bool = False) -> Column:
+    """Standard little-endian WKB of a line, or of its only point."""
+    header = bytes([1, POINT if as_point else LINESTRING, 0, 0, 0])
+    skipped = SRID_HEADER if as_point else PLAIN_HEADER
+    return F.concat(F.lit(header), F.substr(encode_line(xs, ys), F.lit(skipped + 1)))
+
+
 def _numbers(data: np.ndarray, at: np.ndarray, big_endian: np.ndarray, dtype: str) -> np.ndarray:
     raw = sliding_window_view(data, np.dtype(dtype).itemsize)[at]
     raw[big_endian] = raw[big_endian, ::-1]

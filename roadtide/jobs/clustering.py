@@ -9,8 +9,8 @@ from roadtide.plans.study import Study
 
 
 def _learned(study: Study, kind: str) -> DataFrame:
-    k, seed = study.clustering.counts[kind], study.clustering.seed
-    return clusters.learn_kind(study.bookings.places, kind, k, seed)
+    k = study.clustering.counts[kind]
+    return clusters.learn_kind(study.bookings.places, kind, k, **study.clustering.learning)
 
 
 def cluster_zips(spark: SparkSession, input_dir: str, **options) -> DataFrame:
@@ -38,7 +38,7 @@ def fixed_start_clusters(spark: SparkSession, input_dir: str, **options) -> Data
     Options: `zip_clusters`, `facility_clusters`, `iterations`.
     """
     stages = Study(spark, input_dir, **options | {"learned": False}).clusters
-    stages.build("zip_clusters", "facility_clusters")
+    stages.cluster_tables()
     return stages.labels
 
 
@@ -52,8 +52,7 @@ def cluster_centroids(
     """
     study = Study(spark, input_dir, **options)
     centroids = clusters.centroids(study.clusters.labels)
-    for kind in trips.ENDS:
-        centroids.where(f"kind = '{kind}'").createOrReplaceTempView(f"{kind}_centroids")
+    clusters.publish_views(centroids)
     means = centroids.where("kind = 'facility'").select("k_clusters", "mean_x", "mean_y")
     mode = "overwrite" if replace_means else "errorifexists"
     study.warehouse.write("facility_means", means, mode=mode)

@@ -45,8 +45,8 @@ def full_run(spark: SparkSession, input_dir: str, **options) -> DataFrame:
 def _prepare_trips(study: Study) -> None:
     study.bookings.build("zip_points", "clean_reservations", "reservation_rejects")
     study.bookings.build("places")
-    study.clusters.build("labels", "zip_clusters", "facility_clusters", "centroids")
-    study.clusters.build("unique_trips", "cluster_trips")
+    study.clusters.cluster_tables()
+    study.clusters.build("labels", "centroids", "unique_trips", "cluster_trips")
     quality.require_key(study.clusters.unique_trips, "trip_id_detail")
 
 

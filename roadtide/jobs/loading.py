@@ -3,27 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtide.operators import regions, reservations, roads
+from roadtide.operators import regions, reservations
 from roadtide.plans.study import Study
 from roadtide.runtime import concurrently, materialize
-from roadtide.sources import street_map
-from roadtide.sources.inputs import DOWNLOADS
 
 
 def load_road_lines(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     """Store the major and semi-major roads of a street map, leaving their geometry unchecked."""
     study = Study(spark, input_dir, **options)
-    return study.warehouse.save("road_lines", roads.major_lines(study.inputs.read("raw_lines")))
+    return study.warehouse.save("road_lines", study.network.loaded_lines)
 
 
 def load_road_extract(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Assemble the ways and nodes of `raw_lines.osm.pbf` into a table of tagged road lines.
+    """Assemble the ways and nodes of a binary street-map extract into tagged road lines.
 
-    That is one extract or a folder of them. The table has the form of the input `raw_lines`.
+    The table has the form of the input `raw_lines`. Where files overlap, the later one wins.
+    Damaged blocks, and ways without all their nodes, go to quarantines.
     """
-    study = Study(spark, input_dir, **options)
-    lines = street_map.read_lines(spark, f"{study.inputs.folder}/{DOWNLOADS['raw_lines']}")
-    return study.warehouse.save("extract_lines", lines)
+    return Study(spark, input_dir, **options).network.extract.extract_lines
 
 
 def load_reservation_csv(spark: SparkSession, input_dir: str, **options) -> DataFrame:

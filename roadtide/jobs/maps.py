@@ -1,13 +1,15 @@
-"""Drawing maps as PNG images."""
+"""Drawing maps as PNG images, and publishing layers for mapping tools."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtide.operators import clusters, flows, maps
 from roadtide.plans.study import Study
-from roadtide.sources import sinks
+from roadtide.runtime import concurrently
+from roadtide.sources import layers, sinks
 
 
 def _publish(study: Study, name: str, images: DataFrame, sheet: maps.Sheet) -> DataFrame:
@@ -56,3 +58,35 @@ def render_cluster_maps(
     sheet = maps.Sheet.around(study.inputs.read("boundary"))
     images = maps.cluster_maps(study.clusters.sweep(zip_sweep, facility_sweep), sheet)
     return _publish(study, "cluster_maps", images, sheet)
+
+
+def export_gis_layers(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Publish roads, routes and centroids as ordered layers that mapping tools can open.
+
+    Each layer is a folder of CSV files under `layers`, with geometry as WKT and `.prj` files.
+    """
+    study = Study(spark, input_dir, **options)
+    routes = study.travel.route_lines.withColumnsRenamed({"agg_cost": "cost_hours"})
+    centroids = study.clusters.centroids.selectExpr(
+        "kind", "k_clusters", "double(NULL) AS cost_hours", "array(x) AS xs", "array(y) AS ys"
+    )
+    features = {
+        "road": study.network.roads.selectExpr(
+            "id", "travel_cost AS cost_hours", "osm_id", "name", "highway", "xs", "ys"
+        ),
+        "route": routes.select("trip_id", "cost_hours", "xs", "ys"),
+        "simple_route": routes.selectExpr("trip_id", "cost_hours", "simple.x xs", "simple.y ys"),
+        "zip_centroid": centroids.where("kind = 'zip'").drop("kind"),
+        "facility_centroid": centroids.where("kind = 'facility'").drop("kind"),
+    }
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumnRenamed(rows.columns[0], "feature_id")
+        stored = layers.publish(rows, study.warehouse.path(f"layers/{name}"), "centroid" in name)
+        return stored.selectExpr(
+            f"'{name}' AS layer", "string(feature_id)", "feature_no", "cost_hours", "geom",
+            "n_points", "length_m", "min_x", "min_y", "max_x", "max_y",
+        )
+
+    published = concurrently(spark, *(partial(publish, *layer) for layer in features.items()))
+    return reduce(DataFrame.union, published)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtide.operators import network, quality, roads, snapping
+from roadtide.plans.extract import JunctionStages
 from roadtide.plans.study import Study
 from roadtide.runtime import concurrently
 
@@ -83,3 +84,10 @@ def road_chains(spark: SparkSession, input_dir: str, **options) -> DataFrame:
     stages = study.network
     chained = network.chain_roads(stages.topology, stages.vertices)
     return network.describe_chains(study.warehouse.save("chain_roads", chained), stages.roads)
+
+
+def split_roads_at_junctions(spark: SparkSession, input_dir: str, **options) -> DataFrame:
+    """Cut the extract's roads at every shared node, which also connects side roads in mid-way."""
+    study = Study(spark, input_dir, **options)
+    pieces = JunctionStages(study.network.extract, study.country).road_pieces
+    return pieces.drop("estimated_speed", "xs", "ys")

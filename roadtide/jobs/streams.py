@@ -11,14 +11,19 @@ from roadtide.streaming.backfill import backfill
 
 
 def _from_screened(
-    study: Study, name: str, maintain: Callable[[DataFrame, str], tables.LiveTable]
+    study: Study,
+    name: str,
+    maintain: Callable[[DataFrame, str], tables.LiveTable],
+    basis: dict | None = None,
 ) -> DataFrame:
     """Backfill a table that is made from reservations after the cleaning rules."""
+    rules = {key: value for key, value in study.bookings.basis.items() if key != "raw_reservations"}
     return backfill(
         study.inputs,
         "raw_reservations",
         study.warehouse.path(name),
         lambda raw, folder: maintain(study.bookings.screen(raw), folder),
+        basis or rules,
     )
 
 
@@ -57,7 +62,10 @@ def stream_new_trips(spark: SparkSession, input_dir: str, **options) -> DataFram
 
 
 def stream_segment_people(spark: SparkSession, input_dir: str, **options) -> DataFrame:
-    """Match arriving bookings to stored routes and keep the people per segment and day current."""
+    """Match arriving bookings to stored routes and keep the people per segment and day current.
+
+    The routes follow from all inputs, so the table cannot be continued once any has changed.
+    """
     study = Study(spark, input_dir, **options)
 
     def maintain(screened: DataFrame, folder: str) -> tables.LiveTable:
@@ -66,4 +74,4 @@ def stream_segment_people(spark: SparkSession, input_dir: str, **options) -> Dat
         )
         return tables.segment_people(screened, trips, segments, folder)
 
-    return _from_screened(study, "live_segment_people", maintain)
+    return _from_screened(study, "live_segment_people", maintain, study.travel.basis)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import geometry
 from roadtide.operators import kmeans
+from roadtide.operators.quality import require_key
 from roadtide.runtime import concurrently, lookup, materialize
 
 PLACE = ["kind", "place_id", "x", "y"]
@@ -40,22 +41,22 @@ PALETTE = {
 }
 
 
-def learn_kind(places: DataFrame, kind: str, k: int, seed: int) -> DataFrame:
+def learn_kind(places: DataFrame, kind: str, k: int, seed: int, **limit: int) -> DataFrame:
     """The places of one kind with a learned `k_clusters` from 0 to k - 1."""
     of_kind = places.where(F.col("kind") == kind).select(PLACE)
-    return kmeans.learn(of_kind, F.array("x", "y"), k, seed, "k_clusters")
+    return kmeans.learn(of_kind, F.array("x", "y"), k, seed, "k_clusters", **limit)
 
 
-def learn(places: DataFrame, fits: Sequence[tuple[str, int]], seed: int) -> DataFrame:
+def learn(places: DataFrame, fits: Sequence[tuple[str, int]], seed: int, **limit: int) -> DataFrame:
     """Fit each pair of kind and `k` side by side, and return all their labels."""
-    actions = (partial(learn_kind, places, kind, k, seed) for kind, k in fits)
+    actions = (partial(learn_kind, places, kind, k, seed, **limit) for kind, k in fits)
     results = zip(fits, concurrently(places.sparkSession, *actions))
     return reduce(DataFrame.union, (labels.withColumn("k", F.lit(k)) for (_, k), labels in results))
 
 
-def sweep(places: DataFrame, fits: Sequence[tuple[str, int]], seed: int) -> DataFrame:
+def sweep(places: DataFrame, fits: Sequence[tuple[str, int]], seed: int, **limit: int) -> DataFrame:
     """Labels from 1 for several cluster counts, with a colour each and the cost of each fit."""
-    labels = materialize(learn(places, fits, seed))
+    labels = materialize(learn(places, fits, seed, **limit))
     scatter = labels.groupBy("k", *CLUSTER).agg(
         F.expr("count(*) * (var_pop(x) + var_pop(y))").alias("scatter")
     )
@@ -80,6 +81,17 @@ def facility_table(labels: DataFrame) -> DataFrame:
     )
 
 
+def from_tables(zips: DataFrame, facilities: DataFrame) -> DataFrame:
+    """The labels of a `zip_table` and a `facility_table`. A place that is listed twice fails."""
+    zips = require_key(zips, "customerzip").selectExpr(
+        "'zip'", "customerzip", "zip_x", "zip_y", "k_clusters"
+    )
+    facilities = require_key(facilities, "facilityid").selectExpr(
+        "'facility'", "facilityid", "facil_x", "facil_y", "k_clusters"
+    )
+    return zips.union(facilities).toDF(*PLACE, "k_clusters")
+
+
 def centroids(labels: DataFrame) -> DataFrame:
     """Per cluster, the mean `x, y` of its distinct points and the plain mean of its places."""
     points = labels.groupBy(*CLUSTER, "x", "y").count()
@@ -91,6 +103,13 @@ def centroids(labels: DataFrame) -> DataFrame:
     )
 
 
+def publish_views(centres: DataFrame) -> None:
+    """Create or replace the views `zip_centroids` and `facility_centroids`, ordered by label."""
+    for kind in ("zip", "facility"):
+        of_kind = centres.where(F.col("kind") == kind).orderBy("k_clusters")
+        of_kind.createOrReplaceTempView(f"{kind}_centroids")
+
+
 def quality(labels: DataFrame, centres: DataFrame) -> DataFrame:
     """Offsets from the centroid and the silhouette of each cluster.
 

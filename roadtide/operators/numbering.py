@@ -29,10 +29,16 @@ def number_runs(rows: DataFrame, name: str, run: str, within: Sequence[str] = ()
     in a window: one row per task or file split.
     """
     stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    return close_gaps(stored, name, run, within)
+
+
+def close_gaps(stored: DataFrame, name: str, run: str, within: Sequence[str] = ()) -> DataFrame:
+    """Shift the stored numbers `name`, which are consecutive in each run, to count on from 1."""
     runs = stored.groupBy(*within, run).agg(F.count("*").alias("size"), F.min(name).alias("first"))
     group = Window.partitionBy(*within)
     earlier = F.sum("size").over(group.orderBy(run)) - F.col("size")
     shift, total = earlier + 1 - F.col("first"), F.sum("size").over(group)
     shifts = materialize(runs.select(*within, run, shift.alias("shift"), total.alias("out_of")))
     shifted = stored.join(lookup(shifts), [*within, run])
-    return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name), "out_of")
+    others = [column for column in stored.columns if column != name]
+    return shifted.select(*others, (F.col(name) + F.col("shift")).alias(name), "out_of")

@@ -13,14 +13,15 @@ from roadtide.runtime import lookup, materialize
 ENDS = {"zip": ("customerzip", "zip"), "facility": ("facilityid", "facil")}
 
 
-def with_clusters(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def with_clusters(rows: DataFrame, labels: DataFrame, *also_on: str) -> DataFrame:
     """Add both ends' cluster labels and the `trip_id` made of them.
 
     Each end meets the table of places, which stays small, and not the table of pairs.
     """
     for kind, (place, end) in ENDS.items():
-        of_kind = labels.where(F.col("kind") == kind).select("place_id", "k_clusters")
-        rows = rows.join(lookup(of_kind.toDF(place, f"{end}_k_clusters")), place, "left")
+        of_kind = labels.where(F.col("kind") == kind).select("place_id", "k_clusters", *also_on)
+        named = of_kind.toDF(place, f"{end}_k_clusters", *also_on)
+        rows = rows.join(lookup(named), [place, *also_on], "left")
     return rows.withColumn("trip_id", pair_key("zip_k_clusters", "facil_k_clusters"))
 
 
@@ -93,6 +94,11 @@ def with_endpoints(trips: DataFrame, cluster_entries: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_table(trips: DataFrame) -> DataFrame:
+    placed = trips.where("reason IS NULL")
+    return placed.select("trip_id", "origin_road", "origin", "destination_road", "destination")
+
+
 def with_routes(trips: DataFrame, network: TiledNetwork) -> DataFrame:
     """Add the fastest path to trips with endpoints, or else the `reason` that there is none."""
     paths = network.fastest_paths(trips)

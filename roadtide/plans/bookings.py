@@ -3,12 +3,14 @@
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadtide.operators import demand, reservations
-from roadtide.operators.numbering import number_rows
+from roadtide.operators.numbering import close_gaps
 from roadtide.plans.country import CountryStages
 from roadtide.plans.stages import Stages, stage
 from roadtide.runtime import concurrently
+from roadtide.sources import csv_export
 
 # What the analyses read of a cleaned reservation. The descriptive texts are not among it.
 FACTS = (
@@ -26,6 +28,9 @@ class BookingStages(Stages):
 
     @cached_property
     def raw(self) -> DataFrame:
+        """The first export. If it is read from CSV, its broken lines are set aside."""
+        if self.inputs.is_download("raw_reservations"):
+            self.build("broken_reservation_lines")
         return self.inputs.read_spread("raw_reservations")
 
     @stage
@@ -47,11 +52,24 @@ class BookingStages(Stages):
     def screened(self) -> DataFrame:
         return self.screen(self.raw)
 
+    @stage
+    def screened_rows(self) -> DataFrame:
+        """All rows parsed once, with their task and their place in it, the good ones first."""
+        ordered = self.screened.sortWithinPartitions(F.isnotnull("reason"))
+        return ordered.withColumns(
+            {"task": F.spark_partition_id(), "row_number": F.monotonically_increasing_id()}
+        )
+
+    @stage
+    def broken_reservation_lines(self) -> DataFrame:
+        return csv_export.broken_lines(self.inputs.first_export_lines)
+
     @stage
     def clean_reservations(self) -> DataFrame:
         """The cleaned reservations with all their columns and a `row_number`."""
-        kept = reservations.kept(self.screened)
-        return number_rows(kept, "row_number").select("ogc_fid", "row_number", *kept.columns[1:])
+        numbered = close_gaps(reservations.kept(self.screened_rows), "row_number", "task")
+        rest = numbered.drop("ogc_fid", "row_number", "task", "out_of").columns
+        return numbered.select("ogc_fid", "row_number", *rest)
 
     @stage
     def reservation_facts(self) -> DataFrame:
@@ -59,7 +77,7 @@ class BookingStages(Stages):
 
     @partial(stage, folder_per="reason")
     def reservation_rejects(self) -> DataFrame:
-        return reservations.rejected(self.screened)
+        return reservations.rejected(self.screened_rows).drop("task", "row_number")
 
     @property
     def cleaned(self) -> DataFrame:

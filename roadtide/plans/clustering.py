@@ -9,31 +9,41 @@ from roadtide.operators import clusters, kmeans, trips
 from roadtide.plans.bookings import BookingStages
 from roadtide.plans.stages import Stages, stage
 
+CLUSTER_TABLES = ("zip_clusters", "facility_clusters")
+
 
 @dataclass(frozen=True)
 class Clustering:
-    """How places are clustered: `learned` from the seed, or else from the fixed start."""
+    """How places are clustered: as in the stored tables, `learned`, or from the fixed start."""
 
     zip_clusters: int = 300
     facility_clusters: int = 110
     learned: bool = False
     seed: int = 1234
     iterations: int = 10
+    learning_iterations: int = kmeans.LEARNING_ITERATIONS
+    stored_clusters: bool = False
 
     def __post_init__(self):
-        if min(self.zip_clusters, self.facility_clusters, self.iterations) < 1:
+        if min(*self.counts.values(), self.iterations, self.learning_iterations) < 1:
             raise ValueError("cluster counts and iterations must be at least 1")
 
     @property
     def counts(self) -> dict[str, int]:
         return {"zip": self.zip_clusters, "facility": self.facility_clusters}
 
+    @property
+    def learning(self) -> dict[str, int]:
+        return {"seed": self.seed, "passes": self.learning_iterations}
+
 
 class ClusterStages(Stages):
     reads = BookingStages.reads
 
     def __init__(self, bookings: BookingStages, clustering: Clustering):
         settings = bookings.settings | asdict(clustering)
+        if clustering.stored_clusters:
+            settings["tables"] = [bookings.warehouse.fingerprint(name) for name in CLUSTER_TABLES]
         super().__init__(bookings.inputs, bookings.warehouse, **settings)
         self.bookings = bookings
         self.clustering = clustering
@@ -41,9 +51,11 @@ class ClusterStages(Stages):
     @stage
     def labels(self) -> DataFrame:
         """Every place with its `k_clusters`."""
+        if self.clustering.stored_clusters:
+            return clusters.from_tables(*self.cluster_tables())
         places, counts = self.bookings.places.select(clusters.PLACE), self.clustering.counts
         if self.clustering.learned:
-            return clusters.learn(places, list(counts.items()), self.clustering.seed).drop("k")
+            return clusters.learn(places, [*counts.items()], **self.clustering.learning).drop("k")
         return kmeans.fixed_start(places, counts, self.clustering.iterations)
 
     @stage
@@ -54,6 +66,12 @@ class ClusterStages(Stages):
     def facility_clusters(self) -> DataFrame:
         return clusters.facility_table(self.labels)
 
+    def cluster_tables(self) -> list[DataFrame]:
+        """The zip and the facility table: written from the labels, unless those come from them."""
+        if self.clustering.stored_clusters:
+            return [self.spark.read.parquet(self.warehouse.path(name)) for name in CLUSTER_TABLES]
+        return self.build(*CLUSTER_TABLES)
+
     @stage
     def centroids(self) -> DataFrame:
         return clusters.centroids(self.labels)
@@ -69,4 +87,4 @@ class ClusterStages(Stages):
     def sweep(self, zip_counts: Sequence[int], facility_counts: Sequence[int]) -> DataFrame:
         """Learned labels for each of several cluster counts."""
         fits = {("zip", k) for k in zip_counts} | {("facility", k) for k in facility_counts}
-        return clusters.sweep(self.bookings.places, sorted(fits), self.clustering.seed)
+        return clusters.sweep(self.bookings.places, sorted(fits), **self.clustering.learning)

@@ -1,7 +1,5 @@
 """The stages that load the CSV files of an export."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from roadtide.plans.stages import Stages, stage
@@ -11,15 +9,15 @@ from roadtide.sources import csv_export
 class ExportStages(Stages):
     reads = ("reservation_csv",)
 
-    @cached_property
-    def lines(self) -> DataFrame:
+    @stage
+    def export_lines(self) -> DataFrame:
         """The lines of all files, classified. A line that was downloaded twice counts once."""
         return csv_export.classify(self.inputs.read("reservation_csv").distinct())
 
     @stage
     def export_records(self) -> DataFrame:
-        return csv_export.records(self.lines)
+        return csv_export.records(self.export_lines)
 
     @stage
     def broken_export_lines(self) -> DataFrame:
-        return csv_export.broken_lines(self.lines)
+        return csv_export.broken_lines(self.export_lines)

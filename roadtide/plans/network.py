@@ -1,12 +1,13 @@
 """The stages from the street map to a network that can be routed on."""
 
-from functools import cached_property
+import threading
 
 from pyspark.sql import DataFrame
 
 from roadtide.operators import network, roads, snapping
 from roadtide.operators.routing import TiledNetwork
 from roadtide.plans.country import CountryStages
+from roadtide.plans.extract import ExtractStages
 from roadtide.plans.stages import Stages, stage
 
 
@@ -16,10 +17,14 @@ class NetworkStages(Stages):
     def __init__(self, country: CountryStages, links_per_tile: int):
         super().__init__(country.inputs, country.warehouse)
         self.country = country
+        self.extract = ExtractStages(self.inputs, self.warehouse)
         self.links_per_tile = links_per_tile
+        self._tiled, self._tiling = None, threading.Lock()
 
     @property
     def loaded_lines(self) -> DataFrame:
+        if self.inputs.is_download("raw_lines"):
+            return roads.major_lines(self.extract.extract_lines)
         return roads.major_lines(self.inputs.read_spread("raw_lines"))
 
     @stage
@@ -50,6 +55,11 @@ class NetworkStages(Stages):
     def links(self) -> DataFrame:
         return network.fastest_links(self.topology)
 
-    @cached_property
+    @property
     def tiled(self) -> TiledNetwork:
-        return TiledNetwork(self.links, self.warehouse.row_counts["links"], self.links_per_tile)
+        """The tiles and their overlay, built once for all searches of a study."""
+        with self._tiling:
+            if self._tiled is None:
+                links, counts = self.links, self.warehouse.row_counts
+                self._tiled = TiledNetwork(links, counts["links"], self.links_per_tile)
+            return self._tiled

@@ -10,7 +10,7 @@ from roadtide.plans.country import CountryStages
 from roadtide.plans.export import ExportStages
 from roadtide.plans.network import NetworkStages
 from roadtide.plans.travel import TravelStages
-from roadtide.sources.inputs import Inputs
+from roadtide.sources.inputs import OUTLINES, Inputs
 from roadtide.sources.warehouse import Warehouse
 
 
@@ -22,7 +22,7 @@ class Study:
     :param output_dir: where tables are written. Without it they last until the application ends.
     :param resume: use the stages in `output_dir` that were finished from the same inputs.
     :param respell_zips: also accept zip codes with spaces, leading zeros or a suffix.
-    :param links_per_tile: the most road links that one routing task holds.
+    :param links_per_tile: the most road links in one tile of the network.
     :param clustering: any field of `Clustering`.
     """
 
@@ -39,6 +39,7 @@ class Study:
         self.spark = spark
         self.clustering = Clustering(**clustering)
         self.inputs = Inputs(spark, input_dir)
+        self.inputs.check([t for t in OUTLINES if self.inputs.is_download(t)])
         self.warehouse = Warehouse(spark, output_dir, resume)
         self.country = CountryStages(self.inputs, self.warehouse)
         self.export = ExportStages(self.inputs, self.warehouse)

@@ -1,6 +1,7 @@
 """The stages in which reservations meet the road network."""
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +31,7 @@ class TravelStages(Stages):
         self.clusters = clusters
         self.network = network
 
-    def _entries(self, points: Callable[[], DataFrame]) -> DataFrame:
+    def entries_of(self, points: Callable[[], DataFrame]) -> DataFrame:
         """Find the points' nearest roads while the network is built, and then their vertices."""
 
         def closest_roads() -> DataFrame:
@@ -39,15 +40,19 @@ class TravelStages(Stages):
         closest, _ = concurrently(self.spark, closest_roads, lambda: self.network.links)
         return nearest.with_network_entry(points(), closest, self.network.topology)
 
+    def beside_network(self, build: Callable[[], Any]) -> list:
+        """What `build` gives and the tiled network, which is prepared in the meantime."""
+        return concurrently(self.spark, build, lambda: self.network.tiled)
+
     @stage
     def place_entries(self) -> DataFrame:
         """Every place with its nearest road and its vertex."""
-        return self._entries(lambda: self.bookings.places)
+        return self.entries_of(lambda: self.bookings.places)
 
     @stage
     def cluster_entries(self) -> DataFrame:
         """Every centroid with its nearest road and its vertex."""
-        return self._entries(lambda: self.clusters.centroids)
+        return self.entries_of(lambda: self.clusters.centroids)
 
     @stage
     def trip_ends(self) -> DataFrame:
@@ -60,7 +65,7 @@ class TravelStages(Stages):
     @stage
     def trip_paths(self) -> DataFrame:
         """Every cluster trip with its fastest path, or the reason that it has none."""
-        return trips.with_routes(self.trip_ends, self.network.tiled)
+        return trips.with_routes(*self.beside_network(lambda: self.trip_ends))
 
     @property
     def paths(self) -> DataFrame:
@@ -123,9 +128,10 @@ class TravelStages(Stages):
         def clean_and_route() -> tuple[DataFrame, DataFrame]:
             return self.bookings.clean_reservations, self.trip_outcomes
 
-        (cleaned, outcomes), _ = concurrently(
-            self.spark, clean_and_route, lambda: self.network.links
-        )
+        if self.finished("trip_outcomes"):
+            cleaned, outcomes = clean_and_route()
+        else:
+            (cleaned, outcomes), _ = self.beside_network(clean_and_route)
         booked = trips.with_outcomes(cleaned, self.clusters.labels, outcomes)
         return trips.with_defaults(booked.where("reason IS NULL")).select(*MASTER_COLUMNS)
 
@@ -149,8 +155,8 @@ class TravelStages(Stages):
 
     @stage
     def exact_hours(self) -> DataFrame:
-        entries = self.place_entries
-        return trips.unclustered_hours(self.bookings.cleaned, entries, self.network.tiled)
+        entries, tiled = self.beside_network(lambda: self.place_entries)
+        return trips.unclustered_hours(self.bookings.cleaned, entries, tiled)
 
     @stage
     def map_marks(self) -> DataFrame:

@@ -10,21 +10,20 @@ from roadtide.sources.schemas import RESERVATION_FIELDS, ROW_KEYS
 LINE_KEY = ROW_KEYS["reservation_csv"]
 
 
-def read_table(spark: SparkSession, path: str, schema: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read header CSV files whose header must name the columns of the schema."""
-    return spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False, mode=mode)
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV files whose header must name the columns. An unreadable value becomes null."""
+    return spark.read.csv(path, schema, header=True, escape='"', enforceSchema=False)
 
 
-def read_reservations(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sound export as raw reservations, giving each a row id. Broken lines are errors."""
-    schema = ", ".join(f"{field} string" for field in RESERVATION_FIELDS)
-    rows = number_rows(read_table(spark, path, schema, "FAILFAST").fillna(""), "ogc_fid")
+def as_reservations(classified: DataFrame) -> DataFrame:
+    """The records of an export as raw reservations, each with a row id."""
+    rows = number_rows(records(classified).drop(*LINE_KEY), "ogc_fid")
     return rows.select("ogc_fid", *RESERVATION_FIELDS)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The text lines of a folder of files with their numbers. Large files are read in splits."""
-    lines = spark.read.text(folder).select(
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The text lines of files or of a folder with their numbers. Large files are read in splits."""
+    lines = spark.read.text(paths).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("csv_line"),

@@ -31,6 +31,19 @@ class Location:
     def file_count(self) -> int:
         return self._system.getContentSummary(self._path).getFileCount()
 
+    def files(self) -> dict[str, list[int]]:
+        """Size and time of change of the file, or of each data file in the folder."""
+        found = ((status.getPath(), status) for status in self._system.listStatus(self._path))
+        listed = {}
+        for path, status in found:
+            if path.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                listed |= Location(self._spark, path.toString()).files()
+            else:
+                listed[path.toString()] = [status.getLen(), status.getModificationTime()]
+        return listed
+
     def modified(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 

@@ -1,6 +1,7 @@
 """The raw tables of one input folder."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,24 +9,27 @@ from pyspark.sql.types import StructType
 from roadtide.runtime import parallelism
 from roadtide.sources import csv_export, street_map
 from roadtide.sources.files import Location
-from roadtide.sources.schemas import ROW_KEYS, SCHEMAS
+from roadtide.sources.schemas import RESERVATION_FIELDS, ROW_KEYS, SCHEMAS
 
 # Where a table is looked for when there is no `<table>.parquet`: its form as downloaded.
 DOWNLOADS = {
     "raw_reservations": "raw_reservations.csv",
     "reservation_csv": "reservation_csv",
     "raw_lines": "raw_lines.osm.pbf",
+    "road_extract": "raw_lines.osm.pbf",
     "raw_zip_points": "raw_zip_points.csv",
     "boundary": "boundary.csv",
     "focus_areas": "focus_areas.csv",
 }
 
+OUTLINES = ("boundary", "focus_areas")
+
 # Compressed bytes that are worth a task of their own.
 TASK_BYTES = 512 * 1024
 
 
 class InputError(ValueError):
-    """An input table is absent or does not have its declared columns."""
+    """An input table is absent, lacks its declared columns or is unfit for use."""
 
 
 class Inputs:
@@ -39,6 +43,9 @@ class Inputs:
         paths = (f"{self.folder}/{name}" for name in (f"{table}.parquet", DOWNLOADS[table]))
         return next((path for path in paths if Location(self.spark, path).exists()), None)
 
+    def is_download(self, table: str) -> bool:
+        return (self._find(table) or "").endswith(DOWNLOADS[table])
+
     def path(self, table: str) -> str:
         if path := self._find(table):
             return path
@@ -49,12 +56,46 @@ class Inputs:
         if path.endswith(".parquet"):
             return self.spark.read.schema(SCHEMAS[table]).parquet(path)
         if table == "raw_lines":
-            return street_map.read_lines(self.spark, path)
+            raise InputError(f"the lines of {path} must first be assembled from its blocks")
+        if table == "road_extract":
+            return street_map.read_blocks(self.spark, path)
         if table == "reservation_csv":
             return csv_export.read_lines(self.spark, path)
         if table == "raw_reservations":
-            return csv_export.read_reservations(self.spark, path)
-        return csv_export.read_table(self.spark, path, SCHEMAS[table])
+            return csv_export.as_reservations(self.first_export_lines)
+        rows = csv_export.read_table(self.spark, path, SCHEMAS[table])
+        if table in OUTLINES and (faults := self._bad_corners(table, rows)):
+            raise InputError(*faults)
+        return rows
+
+    @cached_property
+    def first_export_lines(self) -> DataFrame:
+        """The classified lines of `raw_reservations.csv`. A Parquet table has none."""
+        path = self.path("raw_reservations")
+        if path.endswith(".parquet"):
+            return csv_export.classify(self.spark.read.schema(SCHEMAS["reservation_csv"]).parquet())
+        header = self.spark.read.csv(path, header=True).columns
+        if tuple(name.lower() for name in header) != RESERVATION_FIELDS:
+            raise InputError(f"{path} must have the columns {', '.join(RESERVATION_FIELDS)}")
+        return csv_export.classify(csv_export.read_lines(self.spark, path))
+
+    @staticmethod
+    def _bad_corners(table: str, corners: DataFrame) -> list[str]:
+        """Leaving a corner out would change the shape of a region, so none may be unreadable."""
+        sound = " AND ".join(f"abs({name}) < double('inf')" for name in corners.columns)
+        bad = corners.where(f"({sound}) IS NOT TRUE").take(1)
+        return [f"{table} has a corner that cannot be read: {row.asDict()}" for row in bad]
+
+    def files(self, table: str) -> dict[str, list[int]]:
+        return Location(self.spark, self.path(table)).files()
+
+    def read_added(self, table: str, files: list[str]) -> DataFrame:
+        """The rows of files that were added to an input."""
+        if self.path(table).endswith(".parquet"):
+            return self.spark.read.schema(SCHEMAS[table]).parquet(*files)
+        if table == "reservation_csv":
+            return csv_export.read_lines(self.spark, files)
+        raise InputError(f"{self.path(table)} is numbered as a whole, so no file can be added")
 
     def read_spread(self, table: str) -> DataFrame:
         """Read a table that is costly to parse, on all cores even if its file cannot be split.
@@ -69,11 +110,13 @@ class Inputs:
                 return rows.repartition(tasks, *ROW_KEYS[table])
         return rows
 
-    def check(self, tables: Iterable[str]) -> None:
-        """Fail, naming every fault, unless the tables have their declared columns."""
+    def check(self, tables: Sequence[str]) -> None:
+        """Fail, naming the faults, unless the tables have their columns and outlines are whole."""
         faults = [fault for table in tables for fault in self._faults(table)]
         if faults:
             raise InputError("; ".join(faults))
+        for table in set(tables) & set(OUTLINES):
+            self.read(table)
 
     def _faults(self, table: str) -> list[str]:
         path = self.path(table)

@@ -5,6 +5,7 @@ see marked commits only, so a stop leaves the table as it was and the next attem
 the remains. One writer at a time is assumed.
 """
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,6 +20,29 @@ from roadtide.sources.files import Location
 SNAPSHOT_EVERY = 16
 
 
+class StaleTableError(ValueError):
+    """A table that grows from run to run was begun from other inputs or settings."""
+
+    def __init__(self, folder: str, changed: Sequence[str]):
+        super().__init__(
+            f"{folder} was begun before a change of {', '.join(changed)}; "
+            "restore that, or use another output folder"
+        )
+
+
+def require_basis(spark: SparkSession, folder: str, basis: dict) -> None:
+    """Record what a growing table follows from, or fail if it was begun from something else.
+
+    Such a table is not rebuilt, because it may hold rows whose inputs are gone.
+    """
+    record = Location(spark, f"{folder}/_basis.json")
+    if not (record.exists() and record.size()):
+        record.write_text(json.dumps(basis))
+    earlier = json.loads(record.read_text())
+    if changed := [name for name in earlier | basis if earlier.get(name) != basis.get(name)]:
+        raise StaleTableError(folder, changed)
+
+
 class Ledger:
     """Tables that are appended to together, given as `part name=schema`."""
 

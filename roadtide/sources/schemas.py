@@ -29,6 +29,7 @@ SCHEMAS = {
         "ogc_fid bigint, _ogr_geometry_ binary, osm_id string, name string, highway string, "
         "other_tags string"
     ),
+    "road_extract": "block_id bigint, file_name string, block binary",
     "raw_zip_points": "zcta5ce10 string, geom string",
     "boundary": "ring_id bigint, seq int, x double, y double",
     "focus_areas": "area_id bigint, seq int, x double, y double",

@@ -3,6 +3,7 @@
 A file is a chain of compressed blocks that can be decoded independently. Only their headers are
 read up front. Tasks decode the blocks into nodes and ways, and a join puts the two together, so
 no index of node positions has to fit in any one machine. Relations are skipped.
+What cannot be used, a damaged block or a way without all its nodes, is reported with its reason.
 """
 
 import math
@@ -16,15 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadtide.functions import ragged, wkb
-from roadtide.runtime import lookup, materialize, materialize_counted, parallelism
+from roadtide.operators.numbering import number_rows
+from roadtide.runtime import lookup, materialize, materialize_counted, parallelism, spread
 from roadtide.sources import protobuf_wire as wire
 from roadtide.sources.files import task_file_system
+from roadtide.sources.schemas import SCHEMAS
 
 BLOCKS_PER_TASK = 200
 
 # Field numbers of the format's messages.
 HEADER_TYPE, HEADER_DATA_SIZE = 1, 3
-BLOB_RAW, BLOB_ZLIB = 1, 3
+BLOB_RAW, BLOB_RAW_SIZE, BLOB_ZLIB = 1, 2, 3
 BLOCK_STRINGS, BLOCK_GROUPS = 1, 2
 BLOCK_GRANULARITY, BLOCK_LATITUDE_OFFSET, BLOCK_LONGITUDE_OFFSET = 17, 19, 20
 STRING = 1
@@ -32,9 +35,11 @@ GROUP_NODES, GROUP_DENSE_NODES, GROUP_WAYS = 1, 2, 3
 NODE_ID, NODE_LATITUDE, NODE_LONGITUDE = 1, 8, 9
 WAY_ID, WAY_KEYS, WAY_VALUES, WAY_NODES = 1, 2, 3, 8
 
-# A node has a position. A way has nodes and tags.
+# A node has a position. A way has nodes and tags. An unreadable block is one row with a fault.
 ELEMENT = pa.schema(
     {
+        "block_id": pa.int64(),
+        "fault": pa.string(),
         "id": pa.int64(),
         "longitude": pa.float64(),
         "latitude": pa.float64(),
@@ -46,7 +51,7 @@ ELEMENT = pa.schema(
 
 
 def _data_blocks(uri: str) -> Iterator[tuple[int, int]]:
-    """The offset and size of each data block, found by hopping from header to header."""
+    """The offset and size of each whole block, found by hopping from header to header."""
     file_system, path = task_file_system(uri)
     with file_system.open_input_file(path) as file:
         while prefix := file.read(4):
@@ -54,15 +59,18 @@ def _data_blocks(uri: str) -> Iterator[tuple[int, int]]:
             offset, size = file.tell(), sum(header[HEADER_DATA_SIZE])
             if not header[HEADER_TYPE] or offset + size > file.size():
                 raise ValueError(f"{uri} is cut short or is not a PBF extract")
-            if header[HEADER_TYPE][0] == b"OSMData":
-                yield offset, size
+            frame = 4 + int.from_bytes(prefix, "big")
+            yield offset - frame, frame + size
             file.seek(offset + size)
 
 
 def _inflate(blob: bytes) -> bytes | memoryview:
     content = wire.fields(blob)
     if content[BLOB_ZLIB]:
-        return zlib.decompress(content[BLOB_ZLIB][0])
+        inflated = zlib.decompress(content[BLOB_ZLIB][0])
+        if content[BLOB_RAW_SIZE] not in ([], [len(inflated)]):
+            raise ValueError("the content does not have its stated size")
+        return inflated
     if content[BLOB_RAW]:
         return content[BLOB_RAW][0]
     raise ValueError("only plain and zlib-compressed PBF blocks can be read")
@@ -76,6 +84,8 @@ def _nodes(group: dict, block: dict) -> dict:
     else:
         nodes = [wire.fields(node) for node in group[GROUP_NODES]]
         ids, east, north = (wire.zigzag([node[c][0] for node in nodes]) for c in columns)
+    if not len(ids) == len(east) == len(north):
+        raise ValueError("the lists of dense nodes differ in length")
 
     def degrees(units: np.ndarray, offset: int) -> np.ndarray:
         nanodegrees_per_unit = sum(block[BLOCK_GRANULARITY]) or 100
@@ -92,10 +102,14 @@ def _ways(group: dict, block: dict) -> dict:
     table = wire.fields(block[BLOCK_STRINGS][0])[STRING]
     strings = pa.array([str(text, "utf-8", "replace") for text in table], pa.string())
     ways = [wire.fields(way) for way in group[GROUP_WAYS]]
-    (steps, sizes), (keys, tag_counts), (values, _) = (
+    (steps, sizes), (keys, tag_counts), (values, value_counts) = (
         wire.packed([b"".join(way[field]) for way in ways])
         for field in (WAY_NODES, WAY_KEYS, WAY_VALUES)
     )
+    owned = np.arange(len(ways)).repeat(tag_counts) * len(strings)
+    spelled = owned + strings.dictionary_encode().indices.to_numpy()[keys]
+    if (tag_counts != value_counts).any() or len(np.unique(spelled)) < len(keys):
+        raise ValueError("a way's tags are unpaired or repeat a key")
     # Node ids are stored as differences, which start afresh in each way.
     running = np.r_[0, wire.zigzag(steps).cumsum()]
     nodes = running[1:] - running[ragged.starts(sizes)].repeat(sizes)
@@ -107,12 +121,28 @@ def _ways(group: dict, block: dict) -> dict:
     }
 
 
-def _decode_block(blob: bytes) -> Iterator[pa.RecordBatch]:
+def _groups(file_block: bytes) -> Iterator[dict]:
+    frame = 4 + int.from_bytes(file_block[:4], "big")
+    header, blob = wire.fields(file_block[4:frame]), file_block[frame:]
+    if header[HEADER_DATA_SIZE] != [len(blob)]:
+        raise ValueError("the block does not have its stated size")
     block = wire.fields(_inflate(blob))
-    for group in map(wire.fields, block[BLOCK_GROUPS]):
-        found = _ways(group, block) if group[GROUP_WAYS] else _nodes(group, block)
-        absent = {field.name: pa.nulls(len(found["id"]), field.type) for field in ELEMENT}
-        yield pa.record_batch(absent | found, schema=ELEMENT)
+    if header[HEADER_TYPE][0] == b"OSMData":
+        for group in map(wire.fields, block[BLOCK_GROUPS]):
+            yield _ways(group, block) if group[GROUP_WAYS] else _nodes(group, block)
+
+
+def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        try:
+            groups = list(_groups(row["block"]))
+        except (ValueError, IndexError, TypeError, OverflowError, zlib.error) as fault:
+            groups = [{"id": [None], "fault": [str(fault)]}]
+        for found in groups:
+            size = len(found["id"])
+            absent = {field.name: pa.nulls(size, field.type) for field in ELEMENT}
+            origin = {"block_id": np.full(size, row["block_id"])}
+            yield pa.record_batch(absent | found | origin, schema=ELEMENT)
 
 
 def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,20 +156,35 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch.to_pylist()):
         file_system, path = task_file_system(block["path"])
         with file_system.open_input_file(path) as file:
-            yield from _decode_block(file.read_at(block["size"], block["offset"]))
+            content = file.read_at(block["size"], block["offset"])
+        name = path.rpartition("/")[2]
+        row = {"block_id": block["block_id"], "file_name": name, "block": content}
+        yield pa.RecordBatch.from_pylist([row])
 
 
-def read_elements(spark: SparkSession, path: str) -> DataFrame:
-    """The nodes and ways of an extract, or of a folder of extracts that may overlap."""
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks of an extract, or of a folder of them, numbered in the order of the file names."""
     files = spark.read.format("binaryFile").load(path).select("path")
-    blocks = files.mapInArrow(_list_blocks, "path string, offset bigint, size bigint")
-    blocks, count = materialize_counted(blocks)
+    places = files.mapInArrow(_list_blocks, "path string, offset bigint, size bigint")
+    places, count = materialize_counted(places)
     tasks = max(parallelism(spark), math.ceil(count / BLOCKS_PER_TASK))
-    elements = blocks.repartition(tasks).mapInArrow(_read_blocks, from_arrow_schema(ELEMENT))
-    if len(files.inputFiles()) == 1:
-        return elements
-    kinds = elements.withColumn("is_node", F.isnull("nodes"))
-    return kinds.dropDuplicates(["is_node", "id"]).drop("is_node")
+    numbered = number_rows(places, "block_id", ["path", "offset"]).repartition(tasks)
+    return numbered.mapInArrow(_read_blocks, SCHEMAS["road_extract"])
+
+
+def decode(blocks: DataFrame) -> DataFrame:
+    """The nodes and ways of the blocks. Of a block that is not wholly readable, nothing counts."""
+    return spread(blocks, "block_id").mapInArrow(_decode_blocks, from_arrow_schema(ELEMENT))
+
+
+def unreadable_blocks(elements: DataFrame, blocks: DataFrame) -> DataFrame:
+    return blocks.join(lookup(elements.select("block_id", "fault").dropna()), "block_id")
+
+
+def _newest(elements: DataFrame, *columns: str) -> DataFrame:
+    """Of an element that overlapping files repeat, the version in the latest block."""
+    latest = F.max(F.struct("block_id", *columns)).alias("latest")
+    return elements.groupBy("id").agg(latest).select("id", *(f"latest.{c}" for c in columns))
 
 
 def _quoted(text: Column) -> Column:
@@ -156,24 +201,36 @@ def _other_tags() -> Column:
     return F.nullif(F.array_join(pairs, ","), F.lit("")).alias("other_tags")
 
 
-def assemble_lines(elements: DataFrame) -> DataFrame:
-    """The ways with a `highway` tag as raw lines. Nodes that the extract lacks are left out."""
-    ways = elements.where("array_contains(keys, 'highway')")
-    nodes = elements.selectExpr("id AS node", "longitude", "latitude").dropna()
+def assemble_ways(elements: DataFrame) -> DataFrame:
+    """The ways with a `highway` tag as raw lines with their `nodes`, or with a `reason`.
+
+    A way that lacks a node gets no line, since bridging the gap would invent a road.
+    """
+    ways = _newest(elements.where("nodes IS NOT NULL"), "nodes", "keys", "vals")
+    ways = ways.where("array_contains(keys, 'highway')")
+    nodes = _newest(elements.where("longitude IS NOT NULL"), "longitude", "latitude")
+    nodes = materialize(nodes.withColumnRenamed("id", "node"))
     points = ways.selectExpr("id", "posexplode(nodes) AS (seq, node)").join(lookup(nodes), "node")
     in_order = F.sort_array(F.collect_list(F.struct("seq", "longitude", "latitude")))
     shapes = points.groupBy("id").agg(in_order.alias("points"))
     geometry = wkb.encode_line(F.col("points.longitude"), F.col("points.latitude"))
-    return ways.join(shapes.select("id", geometry.alias("_ogr_geometry_")), "id", "left").select(
+    shapes = shapes.select("id", F.size("points").alias("found"), geometry.alias("line"))
+    reason = """
+        CASE WHEN size(nodes) = 0 THEN 'no_nodes'
+             WHEN coalesce(found, 0) < size(nodes) THEN 'missing_node'
+        END"""
+    return ways.join(shapes, "id", "left").withColumn("reason", F.expr(reason)).select(
         F.col("id").alias("ogc_fid"),
-        "_ogr_geometry_",
+        F.when(F.isnull("reason"), F.col("line")).alias("_ogr_geometry_"),
         F.col("id").cast("string").alias("osm_id"),
         _tag("name"),
         _tag("highway"),
         _other_tags(),
+        "nodes",
+        "reason",
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The roads of an extract, in the form of the `raw_lines` table."""
-    return assemble_lines(materialize(read_elements(spark, path)))
+def whole_lines(ways: DataFrame) -> DataFrame:
+    """The usable ways, in the form of the `raw_lines` table."""
+    return ways.where("reason IS NULL").drop("nodes", "reason")

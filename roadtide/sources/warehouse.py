@@ -36,6 +36,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def fingerprint(self, name: str) -> dict[str, list[int]]:
+        """The files of a table, by which a change of it shows."""
+        return Location(self.spark, self.path(name)).files()
+
     def write(
         self, name: str, rows: DataFrame, folder_per: str | None = None, mode: str = "overwrite"
     ) -> None:

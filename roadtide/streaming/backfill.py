@@ -1,5 +1,6 @@
 """Feeding a stored input through a stream, to fill a live table with its history."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from roadtide.runtime import parallelism
 from roadtide.sources.files import Location
 from roadtide.sources.inputs import Inputs
+from roadtide.sources.ledger import StaleTableError, require_basis
 from roadtide.sources.schemas import SCHEMAS
 from roadtide.streaming.tables import LiveTable
 
@@ -18,59 +20,75 @@ MAX_FILES_PER_CORE = 4
 
 
 def backfill(
-    inputs: Inputs, table: str, folder: str, maintain: Callable[[DataFrame, str], LiveTable]
+    inputs: Inputs,
+    table: str,
+    folder: str,
+    maintain: Callable[[DataFrame, str], LiveTable],
+    basis: dict | None = None,
 ) -> DataFrame:
     """Stream all rows of an input into a live table under `folder`, and return that table.
 
-    A folder of Parquet files is streamed where it lies. Any other input is first cut into files,
-    which arrive in `<folder>/landing` in deliveries. After each one the stream catches up and
-    stops, and for the next it restarts from its checkpoint, as a scheduled job would. Either way
-    a later run finishes what is left and takes in the files that were added since.
+    The input's files that no run has taken in yet are cut into parts, which arrive in
+    `<folder>/landing` in deliveries. After each one the stream catches up and stops, and for the
+    next it restarts from its checkpoint, as a scheduled job would. A later run finishes what is
+    left and takes in added files. A stream cannot take rows back, so the run fails if a file has
+    changed or gone since, or if `basis`, whatever else the table follows from, differs.
     """
-    spark, source = inputs.spark, inputs.path(table)
-    if source.endswith(".parquet") and not Location(spark, source).is_file():
-        live = maintain(_read_stream(spark, table, source), f"{folder}/table")
-        _catch_up(spark, live)
-        return live.read()
-
-    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    if not Location(spark, landing).exists():
-        _split_into_deliveries(inputs.read_spread(table), waiting)
-        Location(spark, landing).make_folder()
-    files_to_come = Location(spark, waiting).file_count()
-    live = maintain(_read_stream(spark, table, landing, files_to_come), f"{folder}/table")
-    for delivery in (f"delivery={number}" for number in range(DELIVERIES)):
-        if (parcel := Location(spark, f"{waiting}/{delivery}")).exists():
-            parcel.move_to(f"{landing}/{delivery}")
-        _catch_up(spark, live)
-    return live.read()
+    spark, landing = _stream_session(inputs.spark), f"{folder}/landing"
+    require_basis(spark, folder, basis or {})
+    intakes = _take_in(inputs, table, folder)
+    Location(spark, landing).make_folder()
+    names = [(n, f"delivery={k}") for n in range(intakes) for k in range(DELIVERIES)]
+    parcels = {f"{n}-{name}": Location(spark, f"{folder}/waiting/{n}/{name}") for n, name in names}
+    parcels = {name: parcel for name, parcel in parcels.items() if parcel.exists()}
+    files = sum(parcel.file_count() for parcel in parcels.values())
+    live = maintain(_read_stream(spark, table, landing, files), f"{folder}/table")
 
+    def catch_up() -> None:
+        live.writer.trigger(availableNow=True).start().awaitTermination()
 
-def _read_stream(spark: SparkSession, table: str, folder: str, files_to_come: int = 0) -> DataFrame:
-    files = Location(spark, folder).file_count() + files_to_come
-    per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_CORE * parallelism(spark))
-    # A file keeps the time at which it was written, so files of any age must be taken.
-    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+    for name, parcel in parcels.items():
+        parcel.move_to(f"{landing}/{name}")
+        catch_up()
+    if not parcels:
+        catch_up()
+    return live.read()
 
 
-def _catch_up(spark: SparkSession, live: LiveTable) -> None:
-    """Run a stream until it has seen all files.
+def _take_in(inputs: Inputs, table: str, folder: str) -> int:
+    """Cut the new files into waiting deliveries, and return how many such intakes there are.
 
-    State partitions are fixed at the first start and never coalesced, so they are fitted to the
-    cluster. The stream copies the setting, and the session gets its own back at once.
+    An intake counts once the list of all files known by then is written.
     """
-    setting = "spark.sql.shuffle.partitions"
-    own = spark.conf.get(setting)
-    spark.conf.set(setting, parallelism(spark))
-    try:
-        query = live.writer.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(setting, own)
-    query.awaitTermination()
-
-
-def _split_into_deliveries(rows: DataFrame, folder: str) -> None:
+    spark, files = inputs.spark, inputs.files(table)
+    lists = Location(spark, f"{folder}/intakes")
+    count = lists.file_count() if lists.exists() else 0
+    known = json.loads(Location(spark, f"{lists.uri}/{count - 1}").read_text()) if count else {}
+    if changed := [path for path, state in known.items() if files.get(path) != state]:
+        raise StaleTableError(folder, changed)
+    added = sorted(files.keys() - known.keys())
+    if not added:
+        return count
+    rows = inputs.read_added(table, added) if known else inputs.read_spread(table)
     batch = F.pmod(F.xxhash64(*rows.columns), F.lit(MIN_BATCHES))
     split = rows.withColumns({"delivery": batch % DELIVERIES, "batch": batch})
-    split.write.parquet(folder, "overwrite", ["delivery", "batch"])
+    split.write.parquet(f"{folder}/waiting/{count}", "overwrite", ["delivery", "batch"])
+    Location(spark, f"{lists.uri}/{count}").write_text(json.dumps(files))
+    return count + 1
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose state partitions, which are never coalesced, fit the cluster."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", parallelism(spark))
+    return own
+
+
+def _read_stream(spark: SparkSession, table: str, folder: str, files: int) -> DataFrame:
+    per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_CORE * parallelism(spark))
+    # A file keeps the time at which it was written, so files of any age must be taken.
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)

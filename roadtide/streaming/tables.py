@@ -21,6 +21,8 @@ from roadtide.sources import csv_export
 from roadtide.sources.ledger import KeyedLedger, Ledger
 from roadtide.streaming import sinks
 
+JOIN_SALTS = 16
+
 
 class LiveTable(NamedTuple):
     """A stream that is ready to start, with any trigger, and the way to read what it has stored."""
@@ -111,11 +113,17 @@ def segment_people(
 ) -> LiveTable:
     """People per day and route segment, for bookings whose trip has a stored route.
 
-    A stateful stream cannot split a hot join key. So the stored trips are first reduced to the
-    clusters of their two ends, which are small enough to be looked up without a shuffle.
+    The stored trips are first reduced to the clusters of their two ends, which are mostly small
+    enough to be looked up without a shuffle. A stateful stream cannot split a hot join key by
+    itself, so the lookups are also salted.
     """
-    labels = materialize(trips.labels_of(unique_trips))
-    days = materialize(segments.where("segment_no = 1").select("trip_id", "num_days_drivng"))
-    matched = trips.with_clusters(reservations.kept(screened), labels).join(lookup(days), "trip_id")
+
+    def salted(table: DataFrame) -> DataFrame:
+        return materialize(table.withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS))))))
+
+    labels = salted(trips.labels_of(unique_trips))
+    days = salted(segments.where("segment_no = 1").select("trip_id", "num_days_drivng"))
+    booked = reservations.kept(screened).withColumn("salt", F.pmod(F.hash("ogc_fid"), JOIN_SALTS))
+    matched = trips.with_clusters(booked, labels, "salt").join(lookup(days), ["trip_id", "salt"])
     counts = flows.in_transit(trips.with_defaults(matched))
     return _upserted(counts, ["flow_date", *flows.SEGMENT], folder)

@@ -13,7 +13,7 @@ _TYPES = {"bigint": "int64", "int": "int32"}
 
 
 def write(folder: Path, **tables: list[dict]) -> Path:
-    """Write all six inputs, those not given without rows."""
+    """Write all inputs, those not given without rows."""
     folder.mkdir(exist_ok=True)
     for name, declared in SCHEMAS.items():
         columns = (column.split() for column in declared.split(", "))

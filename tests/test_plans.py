@@ -4,14 +4,18 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadtide import runtime
 from roadtide.jobs.catalog import all_jobs
-from roadtide.operators import reservations, roads
+from roadtide.operators import nearest, reservations, roads, routing, trips
 from roadtide.plans.study import Study
+from roadtide.sources import sinks
+from roadtide.sources.files import Location
 from roadtide.sources.inputs import Inputs
+from roadtide.sources.warehouse import Warehouse
 from tests import tables
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -75,3 +79,42 @@ def test_jobs_give_no_rows_for_empty_inputs(spark, tmp_path):
     for name in ("full_run", "road_chains", "nearest_facility_by_road", "stream_facility_people"):
         result = all_jobs()[name](spark, str(folder), output_dir=f"{tmp_path}/out", resume=True)
         assert result.count() == 0
+
+
+def test_routes_are_equal_at_two_tile_sizes(spark, run, input_dir, output_dir):
+    expected = tuples(run("route_steps").select("trip_id", "seq", "edge"))
+    study = Study(spark, str(input_dir), str(output_dir), resume=True, links_per_tile=20)
+    assert study.network.tiled.tiles.tile_count > 2 * routing.MIN_TILES
+    paths = trips.with_routes(study.travel.trip_ends, study.network.tiled)
+    steps = paths.selectExpr("trip_id", "posexplode(roads)").selectExpr("trip_id", "pos + 1", "col")
+    assert tuples(steps) == expected
+
+
+def test_the_nearest_facility_is_searched_tile_by_tile(study, plan_of):
+    places = study.network.vertices.selectExpr("vertex", "vertex AS rank")
+    plan = plan_of(study.network.tiled.nearest_source(places, places))
+    assert "FlatMapCoGroupsInArrow" in plan and "SinglePartition" not in plan
+
+
+def test_a_crowded_day_is_written_by_several_tasks(spark, tmp_path):
+    marks = spark.range(900).selectExpr("date_from_unix_date(int(id > 800)) AS flow_date", "id")
+    sinks.write_days(Warehouse(spark, str(tmp_path)), "days", marks)
+    assert len(list(tmp_path.glob("days/flow_date=1970-01-01/*.parquet"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/days").count() == 900
+
+
+def test_a_crowded_cell_is_paired_by_several_tasks(spark):
+    cell = "64D AS cell_m", "0 AS cell_x", "0 AS cell_y"
+    points = runtime.materialize(spark.range(3000).selectExpr(*cell, "id / 100 AS x", "0D AS y"))
+    pieces = runtime.materialize(spark.range(3).selectExpr(*cell, "id"))
+    pairs = nearest._meet_in_cells(pieces, points)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and sum(sizes) == 9000
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    scratch = runtime.materialize(spark.range(3))
+    kept = Warehouse(spark, str(tmp_path)).save("numbers", scratch)
+    files = [Location(spark, table.inputFiles()[0]) for table in (scratch, kept)]
+    runtime.release(scratch, kept)
+    assert [file.exists() for file in files] == [False, True]

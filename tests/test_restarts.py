@@ -150,14 +150,28 @@ def test_a_stopped_append_is_finished_by_the_next(spark, run, statements, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/all_reservations/rows").count() == expected
 
 
-def test_files_merged_one_by_one_give_the_same_counts(spark, input_dir, statements, tmp_path):
+def test_files_that_come_and_grow_give_the_same_counts(spark, input_dir, statements, tmp_path):
     rows = tables.read(input_dir)
-    early = [line for line in rows["reservation_csv"] if line["file_name"] == "odd.csv"]
-    first_part = tables.write(tmp_path / "early", **rows | {"reservation_csv": early})
-    for folder in (first_part, input_dir):
-        merged = updates.upsert_facility_days(spark, str(folder), output_dir=str(tmp_path / "out"))
+    early = [line for line in rows["reservation_csv"] if line["line_no"] <= 10]
+    early = [line for line in early if line["file_name"] != "odd.csv"]
+    folder = tables.write(tmp_path / "in", **rows | {"reservation_csv": early})
+    options = {"output_dir": str(tmp_path / "out"), "resume": True}
+    updates.upsert_facility_days(spark, str(folder), **options)
+    shutil.copy(input_dir / "reservation_csv.parquet", folder)
+    merged = updates.upsert_facility_days(spark, str(folder), **options)
     assert_same_rows(merged, statements.rows("merged_facility_days"))
 
+    tables.write(folder, **rows | {"raw_reservations": rows["raw_reservations"][:9]})
+    with pytest.raises(ledger.StaleTableError, match="raw_reservations"):
+        updates.upsert_facility_days(spark, str(folder), **options)
+
+
+@pytest.mark.parametrize("job", ["resume_trip_routes", "assign_new_places", "merge_new_routes"])
+def test_a_table_begun_with_other_cluster_counts_is_refused(run, job):
+    run(job)
+    with pytest.raises(ledger.StaleTableError, match="zip_clusters, facility_clusters"):
+        run(job, zip_clusters=8, facility_clusters=4)
+
 
 def test_rewriting_one_frame_leaves_the_others(spark, run, output_dir):
     index = tuples(run("daily_flow_frames"))

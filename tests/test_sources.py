@@ -1,6 +1,7 @@
 """Inputs in the form in which they are downloaded. The files are made up for these tests."""
 
 import zlib
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PythonException
@@ -8,6 +9,7 @@ from pyspark.errors import PythonException
 from roadtide.jobs import cleaning, loading
 from roadtide.sources.inputs import InputError, Inputs
 from roadtide.sources.schemas import RESERVATION_FIELDS
+from tests import tables
 from tests.comparing import tuples
 from tests.tables import booking, csv_line, line_bytes
 
@@ -33,7 +35,9 @@ def test_csv_files_are_numbered_across_splits_and_broken_lines_set_aside(spark,
 
 def test_cleaning_runs_on_csv_downloads_alone(spark, tmp_path):
     bookings = [booking(park='Lake "A", B'), booking(), booking(customerzip="0999001")]
-    (tmp_path / "raw_reservations.csv").write_text("\n".join([HEADER, *map(csv_line, bookings)]))
+    (tmp_path / "raw_reservations.csv").write_text(
+        "\n".join([HEADER, "cut,short", *map(csv_line, bookings)])
+    )
     (tmp_path / "raw_zip_points.csv").write_text(
         "ZCTA5CE10,geom\n0999001,POINT (5 6)\n999001.0,POINT(5 -6)\n123XX,POINT (1 1)\n"
     )
@@ -47,6 +51,17 @@ def test_cleaning_runs_on_csv_downloads_alone(spark, tmp_path):
     assert tuples(invalid) == [("123XX", "POINT (1 1)")]
     cleaned = cleaning.clean_reservations(spark, str(tmp_path), **options)
     assert tuples(cleaned.select("ogc_fid", "park")) == [(1, 'Lake "A", B'), (2, "")]
+    broken = spark.read.parquet(f"{tmp_path}/out put/broken_reservation_lines")
+    assert tuples(broken) == [("raw_reservations.csv", 2, "cut,short")]
+
+
+@pytest.mark.parametrize("table, key", [("boundary", "ring_id"), ("focus_areas", "area_id")])
+@pytest.mark.parametrize("corner", ["1,2,5,north", "1,2,NaN,5"])
+def test_a_bad_corner_stops_the_run_before_any_write(spark, tmp_path, table, key, corner):
+    (tmp_path / f"{table}.csv").write_text(f"{key},seq,x,y\n1,1,0,0\n{corner}\n1,3,9,0")
+    with pytest.raises(InputError, match=f"{table} has a corner"):
+        cleaning.clean_reservations(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
@@ -120,10 +135,41 @@ def test_ways_and_nodes_of_extracts_become_road_lines(spark, tmp_path, files):
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(made_up_extract())
     a, b, c = (-77.0, 39.0), (-77.5, 39.25), (-103.0, 42.0)
-    assert tuples(loading.load_road_extract(spark, str(tmp_path))) == [
+    lines = loading.load_road_extract(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    assert tuples(lines) == [
         (7, line_bytes(b, a, c), "7", "Émile Pike", "primary", r'"ref"=>"Q \"1\""'),
-        (9, line_bytes(c, a), "9", None, "primary", None),
     ]
+    incomplete = spark.read.parquet(f"{tmp_path}/out/incomplete_ways")
+    assert tuples(incomplete.select("osm_id", "nodes", "reason")) == [
+        ("9", [5, 6, 2**40], "missing_node")
+    ]
+
+
+def data_block(*nodes: tuple, ways: dict[int, list[int]] | None = None, cut: int = 0) -> bytes:
+    """Nodes `id, latitude, longitude` in whole degrees, and primary roads over them."""
+    singles = [(1, message(*zip((1, 8, 9), signed(*node)))) for node in nodes]
+    steps = {way: [b - a for a, b in pairwise([0, *ids])] for way, ids in (ways or {}).items()}
+    roads = [(3, message((1, way), (2, [1]), (3, [2]), (8, signed(*steps[way])))) for way in steps]
+    strings = message((1, b""), (1, b"highway"), (1, b"primary"))
+    content = message((1, strings), (17, 10**9), (2, message(*singles)), (2, message(*roads)))
+    return file_block(b"OSMData", message((1, content[: len(content) - cut])))
+
+
+def test_later_blocks_win_and_a_damaged_one_is_set_aside_whole(spark, tmp_path):
+    blocks = [
+        data_block((1, 38, -98), (2, 39, -98), ways={1: [1, 2], 2: [2, 3], 3: [], 4: [1, 2]}),
+        data_block((2, 40, -97), ways={4: [2, 1]}),
+        data_block((3, 41, -96), ways={5: [1, 2]}, cut=2),
+    ]
+    rows = [{"block_id": n, "file_name": "a.pbf", "block": b} for n, b in enumerate(blocks)]
+    folder, out = tables.write(tmp_path / "in", road_extract=rows), f"{tmp_path}/out"
+    lines = loading.load_road_extract(spark, str(folder), output_dir=out)
+    a, b = (-98, 38), (-97, 40)
+    assert [line[:2] for line in tuples(lines)] == [(1, line_bytes(a, b)), (4, line_bytes(b, a))]
+    incomplete = spark.read.parquet(f"{out}/incomplete_ways").select("ogc_fid", "reason")
+    assert tuples(incomplete) == [(2, "missing_node"), (3, "no_nodes")]
+    [damaged] = spark.read.parquet(f"{out}/unreadable_blocks").collect()
+    assert (damaged.block_id, damaged.block) == (2, blocks[2])
 
 
 def test_an_extract_that_is_cut_short_is_an_error(spark, tmp_path):

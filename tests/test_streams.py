@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadtide.jobs import streams
-from roadtide.sources.ledger import Ledger
+from roadtide.sources.ledger import Ledger, StaleTableError
 from roadtide.sources.schemas import SCHEMAS
 from roadtide.streaming import tables as live_tables
 from tests.comparing import tuples
@@ -66,7 +66,7 @@ def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, run, statem
     assert rejects.count() == len(statements.rows("reservation_rejects"))
 
 
-def test_a_folder_is_streamed_in_place_and_trips_are_announced_once(spark, input_dir, tmp_path):
+def test_added_files_are_streamed_and_trips_are_announced_once(spark, input_dir, tmp_path):
     for table in ("raw_zip_points", "boundary"):
         shutil.copy(input_dir / f"{table}.parquet", tmp_path)
     announced = []
@@ -77,4 +77,18 @@ def test_a_folder_is_streamed_in_place_and_trips_are_announced_once(spark, input
         trips = streams.stream_new_trips(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
         announced.append(sorted(trip.facilityid for trip in trips.collect()))
     assert announced == [["a", "b"], ["a", "b", "c"]]
-    assert not (tmp_path / "out" / "live_trips" / "landing").exists()
+
+
+def test_a_one_file_folder_comes_in_batches_and_a_replaced_file_is_refused(spark, tmp_path):
+    def stream(count: int):
+        rows = [booking(ogc_fid=number) for number in range(count)]
+        arriving = spark.createDataFrame(rows, SCHEMAS["raw_reservations"]).repartition(1)
+        arriving.write.parquet(f"{tmp_path}/raw_reservations.parquet", "overwrite")
+        return streams.stream_order_windows(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+
+    assert {row.reservations for row in stream(60).collect()} == {60}
+    folder = tmp_path / "out" / "live_order_windows"
+    assert Ledger(spark, f"{folder}/table").commit_count() == 4
+    assert len(list((folder / "landing").iterdir())) == 2
+    with pytest.raises(StaleTableError, match="raw_reservations.parquet"):
+        stream(70)
