@@ -89,17 +89,18 @@ def _rows(known: pd.Index, buckets: np.ndarray) -> np.ndarray:
     return known.get_indexer(buckets.ravel()).astype(np.int32).reshape(buckets.shape)
 
 
-def train(sample: pa.Array, labels: np.ndarray, shape: Shape) -> Network:
+def train(blocks: list[pa.Array], labels: np.ndarray, shape: Shape) -> Network:
     """Fit a network by backpropagation on batches with both labels in equal parts.
 
     Unless both labels occur, the network gives every text 0.5.
     """
     documents = []
-    for block in texts.blocks(sample):
+    for block in blocks:
         buckets, counts = _word_buckets(block)
         documents += np.split(buckets, np.cumsum(counts)[:-1], axis=1)
     known = _common_buckets(documents, shape.max_buckets)
-    documents = [_rows(known, buckets) for buckets in documents]
+    for number, buckets in enumerate(documents):
+        documents[number] = _rows(known, buckets)
 
     random = np.random.default_rng(shape.seed)
     widths = np.repeat(shape.widths, shape.filters_per_width)

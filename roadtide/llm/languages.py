@@ -8,6 +8,7 @@ it is for that language (loss-weighted decoding: Escalera, Pujol and Radeva, 200
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -68,9 +69,13 @@ def fit(
     """
     examples = docs.select("text", F.col("lang").alias("label"))
     examples = examples.where(F.col("text").rlike(_ANY_LETTER))
-    sample, labels = training.sample_classes(examples, max_rows, max_bytes)
+    train = partial(_train, seed=seed)
+    return LanguageModel(**training.fit_on_classes(examples, max_rows, max_bytes, train))
+
+
+def _train(blocks: list[pa.Array], labels: np.ndarray, seed: int) -> dict:
     languages, classes = np.unique(labels, return_inverse=True)
-    grams = [found for block in texts.blocks(sample) for found in _grams(block)]
+    grams = [found for block in blocks for found in _grams(block)]
     code = codewords(len(languages), seed)
     weights = np.zeros((2**_BUCKET_BITS, code.shape[1]), np.float32)
     random = np.random.default_rng(seed)
@@ -88,7 +93,8 @@ def fit(
     for row in rows[4::5]:
         right[classes[row]] += _margins(grams[row], weights) * code[classes[row]] > 0
     learn(rows)
-    return LanguageModel(list(languages), code, right / right.sum(axis=1, keepdims=True), weights)
+    reliability = right / right.sum(axis=1, keepdims=True)
+    return vars(LanguageModel(list(languages), code, reliability, weights))
 
 
 def add_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:

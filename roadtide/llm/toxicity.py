@@ -30,9 +30,11 @@ def fit(
     """
     chosen = training.sample_labels(docs, labels, max_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = training.sample_texts(examples, max_rows, max_bytes)
+    fields = training.fit_on_sample(
+        examples, max_rows, max_bytes, lambda *sample: vars(convnet.train(*sample, shape))
+    )
     release(chosen)
-    return convnet.train(*sample, shape)
+    return convnet.Network(**fields)
 
 
 def add_scores(docs: DataFrame, network: convnet.Network) -> DataFrame:

@@ -1,14 +1,21 @@
 """Bounded, repeatable samples of labelled documents for fitting the classifiers."""
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtide.llm import texts
 from roadtide.runtime import materialize, release
 
 MAX_CLASSES = 1000
 
+# From blocks of texts and their labels to the fields of a model.
+Trainer = Callable[[list[pa.Array], np.ndarray], dict]
+
 
 def binary_labels(labels: DataFrame) -> DataFrame:
     """One `label` of 0 or 1 per `doc_id`. Nulls, other values and contradictions are left out."""
@@ -43,8 +50,11 @@ def sample_labels(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFram
     return sample
 
 
-def sample_texts(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
-    """Fetch distinct whole `text`s with their `label`, within both bounds, in a fixed order."""
+def fit_on_sample(examples: DataFrame, max_rows: int, max_bytes: int, train: Trainer) -> dict:
+    """Train on distinct whole `text`s and their `label`, within both bounds, in a fixed order.
+
+    A task does the training, and only the parameters that `train` returns come back.
+    """
     examples = examples.selectExpr("make_valid_utf8(coalesce(text, '')) AS text", "label")
     stored = materialize(examples.distinct().withColumn("key", F.xxhash64("label", "text")))
     sizes = stored.select("key", F.octet_length("text")).orderBy("key").limit(max_rows).collect()
@@ -54,14 +64,21 @@ def sample_texts(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa
             keys.append(key)
             room -= size
     wanted = stored.sparkSession.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
-    sample = stored.join(F.broadcast(wanted), "key").toArrow().sort_by("key")
+    sample = stored.join(F.broadcast(wanted), "key").repartition(1).sortWithinPartitions("key")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            table = pa.Table.from_batches(batches)
+            parts = [block for part in table["text"].chunks for block in texts.blocks(part)]
+            fields = train(parts, table["label"].to_numpy())
+            yield pa.record_batch({"model": [pickle.dumps(fields)]})
+
+    fitted = sample.mapInArrow(fit, "model binary").collect()
     release(stored)
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return pickle.loads(fitted[0].model) if fitted else train([], np.empty(0))
 
 
-def sample_classes(
-    examples: DataFrame, max_rows: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
-    """As `sample_texts` for a table of any size, with the classes evened out."""
+def fit_on_classes(examples: DataFrame, max_rows: int, max_bytes: int, train: Trainer) -> dict:
+    """As `fit_on_sample` for a table of any size, with the classes evened out."""
     known = examples.where(F.col("label").isNotNull())
-    return sample_texts(_thinned(known, "text", max_rows), max_rows, max_bytes)
+    return fit_on_sample(_thinned(known, "text", max_rows), max_rows, max_bytes, train)

@@ -49,23 +49,27 @@ def test_samples_stay_within_their_bounds_and_keep_rare_classes(spark):
     rows = [(f"text {n}", "common") for n in range(3000)] + [("rare text", "rare")] * 3
     rows += [("x" * 9000, "rare"), ("none", None)]
     examples = frame(spark, rows, "text string, label string")
-    sample, labels = training.sample_classes(examples, max_rows=100, max_bytes=2000)
-    assert 30 < len(sample) <= 100 and list(labels).count("rare") == 1
-    sample, _ = training.sample_classes(examples, max_rows=100, max_bytes=90)
-    assert 80 < sum(map(len, sample.to_pylist())) <= 90
+
+    def echo(blocks, labels) -> dict:
+        return {"texts": pa.concat_arrays(blocks).to_pylist(), "labels": list(labels)}
+
+    sample = training.fit_on_classes(examples, max_rows=100, max_bytes=2000, train=echo)
+    assert 30 < len(sample["texts"]) <= 100 and sample["labels"].count("rare") == 1
+    sample = training.fit_on_classes(examples, max_rows=100, max_bytes=90, train=echo)
+    assert 80 < sum(map(len, sample["texts"])) <= 90
 
 
 def test_an_insult_counts_anywhere_and_never_leaks_into_the_next_text(spark):
     docs, labels = corpus.labelled_corpus()
     sample, toxic = pa.array([doc[1] for doc in docs]), np.array([label[2] for label in labels])
-    network = convnet.train(sample, toxic, convnet.Shape())
+    network = convnet.train([sample], toxic, convnet.Shape())
     long = prose(random.Random(1), 100_000)
     texts = [long, f"{long} Snarf!", "ta ke", "BLIGHTER", None, "dunderhead", ""]
     rows = toxicity.add_scores(with_clashes(frame(spark, enumerate(texts))), network).collect()
     assert [row.score >= 0.7 for row in rows] == [False, True] * 3 + [False] and keeps_clashes(rows)
     alone = [network.probabilities(pa.array([text or ""]))[0] for text in texts]
     assert [row.score for row in rows] == pytest.approx(alone, abs=1e-5)
-    untaught = convnet.train(sample, 0 * toxic, convnet.Shape())
+    untaught = convnet.train([sample], 0 * toxic, convnet.Shape())
     assert set(untaught.probabilities(sample)) == {0.5}
 
 
