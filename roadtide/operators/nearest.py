@@ -26,15 +26,15 @@ _CELLS_PER_ROAD = 64
 _CELL = ["cell_m", *grid.CELL]
 
 
-def _cell_sizes(roads: DataFrame, radius: float) -> list[float]:
-    """Grids from half a short road up to the radius.
+def _cell_sizes(roads: DataFrame, radius: float) -> list[int]:
+    """Grids from half a short road up to the radius, in whole metres, since they are join keys.
 
     Where many roads crowd together they are short, so a dense part of the map brings finer cells.
     The mean length sets a floor, which bounds the cells that the average road covers.
     """
     short, mean = F.percentile_approx("length_m", 0.25, 100), F.avg("length_m")
     finest = F.greatest(short / 2, mean / _CELLS_PER_ROAD, F.lit(_SMALLEST_CELL_M))
-    sizes = list(roads.agg(F.rint(finest)).first())
+    sizes = list(roads.agg(F.rint(finest).cast("int")).first())
     while 2 * sizes[-1] < radius:
         sizes.append(4 * sizes[-1])
     return sizes
@@ -89,7 +89,7 @@ def nearest_road(
     )
 
     pieces = roads.select("id", lines.explode_segments())
-    pieces = pieces.withColumn("cell_m", F.explode(F.lit(sizes_in_use).cast("array<double>")))
+    pieces = pieces.withColumn("cell_m", F.explode(F.lit(sizes_in_use).cast("array<int>")))
     candidates = _meet_in_cells(grid.cover_segments(pieces, size), searched)
     if other_than:
         candidates = candidates.where(f"id != {other_than}")

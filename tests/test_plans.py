@@ -104,7 +104,7 @@ def test_a_crowded_day_is_written_by_several_tasks(spark, tmp_path):
 
 
 def test_a_crowded_cell_is_paired_by_several_tasks(spark):
-    cell = "64D AS cell_m", "0 AS cell_x", "0 AS cell_y"
+    cell = "64 AS cell_m", "0 AS cell_x", "0 AS cell_y"
     points = runtime.materialize(spark.range(3000).selectExpr(*cell, "id / 100 AS x", "0D AS y"))
     pieces = runtime.materialize(spark.range(3).selectExpr(*cell, "id"))
     pairs = nearest._meet_in_cells(pieces, points)
