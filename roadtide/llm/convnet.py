@@ -94,13 +94,10 @@ def train(blocks: list[pa.Array], labels: np.ndarray, shape: Shape) -> Network:
 
     Unless both labels occur, the network gives every text 0.5.
     """
+    known = _common_buckets(blocks, shape.max_buckets)
     documents = []
-    for block in blocks:
-        buckets, counts = _word_buckets(block)
-        documents += np.split(buckets, np.cumsum(counts)[:-1], axis=1)
-    known = _common_buckets(documents, shape.max_buckets)
-    for number, buckets in enumerate(documents):
-        documents[number] = _rows(known, buckets)
+    for buckets, counts in map(_word_buckets, blocks):
+        documents += _by_text(_rows(known, buckets), counts)
 
     random = np.random.default_rng(shape.seed)
     widths = np.repeat(shape.widths, shape.filters_per_width)
@@ -121,9 +118,16 @@ def train(blocks: list[pa.Array], labels: np.ndarray, shape: Shape) -> Network:
     return network
 
 
-def _common_buckets(documents: list[np.ndarray], limit: int) -> pd.Index:
+def _by_text(words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    return np.split(words, np.cumsum(counts)[:-1], axis=1)
+
+
+def _common_buckets(blocks: list[pa.Array], limit: int) -> pd.Index:
     """The buckets that occur in most texts, and in two at least."""
-    present = np.concatenate([np.empty(0, np.uint32), *(pd.unique(d.ravel()) for d in documents)])
+    present = [np.empty(0, np.uint32)]
+    for block in blocks:
+        present += [pd.unique(text.ravel()) for text in _by_text(*_word_buckets(block))]
+    present = np.concatenate(present)
     buckets, counts = np.unique(present, return_counts=True)
     common = np.argsort(-counts, kind="stable")[: min(limit, np.count_nonzero(counts > 1))]
     return pd.Index(buckets[common])
@@ -135,17 +139,21 @@ def _trigger_chances(documents: list[np.ndarray], labels: np.ndarray, size: int)
     Max pooling passes gradients only to the winning words. From a random start the few telling
     words of a long text would rarely win, so one dimension of the embeddings starts from here.
     """
-    present = [pd.unique(rows[rows >= 0]) for rows in documents]
-    seen = np.bincount(np.concatenate(present), minlength=size)
-    positive = [rows for rows, label in zip(present, labels) if label == 1]
-    rows, text = np.concatenate(positive), arrays.owners(np.array([len(p) for p in positive]))
+    seen, positive = np.zeros(size, np.int64), []
+    for rows, label in zip(documents, labels):
+        present = pd.unique(rows[rows >= 0])
+        seen[present] += 1
+        positive += [present] * int(label)
+    sizes = np.array([len(present) for present in positive])
+    parts = [(np.concatenate(positive[p]), sizes[p]) for p in arrays.portions(sizes, size + 10**5)]
     chances = np.full(size, 0.01)
     for _ in range(_EM_PASSES):
-        chance = chances[rows]
-        unmoved = np.exp(np.bincount(text, np.log1p(-chance), len(positive)))
-        credit = np.bincount(rows, chance / (1 - (1 - _UNPROMPTED) * unmoved[text]), size)
+        credit = np.zeros(size)
+        for rows, counts in parts:
+            chance, text = chances[rows], arrays.owners(counts)
+            unmoved = np.exp(np.bincount(text, np.log1p(-chance)))
+            credit += np.bincount(rows, chance / (1 - (1 - _UNPROMPTED) * unmoved[text]), size)
         chances = credit / (seen + _PRIOR_MISSES)
-        rows, text = rows[chance > 1e-6], text[chance > 1e-6]
     return chances * (seen / (seen + _PRIOR_MISSES)) ** 2
 
 

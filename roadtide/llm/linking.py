@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import ragged
 from roadtide.llm import arrays
+from roadtide.llm.memory import tidy
 from roadtide.operators.graphs import connected_components
 from roadtide.runtime import compact, lookup, materialize, materialize_counted, release
 
@@ -24,7 +25,7 @@ from roadtide.runtime import compact, lookup, materialize, materialize_counted,
 _MEETING = ["group", "block", "party"]
 _SEAT = [*_MEETING, "node", "weight", "blocks"]
 _OUTCOME = ", ".join(f"{name} long" for name in [*_SEAT, "leader"]) + ", stray boolean"
-_WEIGHT_AT_ONCE = 2048
+_WEIGHT_AT_ONCE = 1024
 
 
 class Sets:
@@ -67,7 +68,7 @@ def components_within(
         laden = seats.select(*_SEAT, "guest").join(lookup(payloads), "node")
         ordered = laden.repartition(*_MEETING).sortWithinPartitions(*_MEETING, F.desc("guest"))
         compare = partial(_compare_batches, read=read, test=test, visiting=visiting)
-        return compact(ordered.mapInArrow(compare, _OUTCOME))
+        return compact(ordered.mapInArrow(tidy(compare), _OUTCOME))
 
     parts = F.ceil(F.sum("weight") / block_weight)
     groups = members.groupBy("group").agg(

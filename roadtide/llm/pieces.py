@@ -27,6 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from roadtide.functions import ragged
 from roadtide.llm import arrays, texts
 from roadtide.llm.frames import most_frequent
+from roadtide.llm.memory import tidy
 from roadtide.runtime import materialize, release
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -103,7 +104,7 @@ def _chunk_table(docs: DataFrame, model: Broadcast, limit: int) -> pa.Table:
         return (_segment(chunks, processor) for chunks in batches)
 
     by_batch = docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(
-        count_chunks, "chunk binary, count long"
+        tidy(count_chunks), "chunk binary, count long"
     )
     counts = by_batch.groupBy("chunk").agg(F.sum("count").alias("count"))
     recurring = materialize(counts.where("count > 1"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import ragged
 from roadtide.llm import arrays, suffix_buckets, texts
 from roadtide.llm.frames import stow, unstow
+from roadtide.llm.memory import give_back, tidy
 from roadtide.runtime import (
     lookup,
     materialize,
@@ -30,7 +31,7 @@ from roadtide.runtime import (
 # Splitters are broadcast, at 24 bytes each. Beyond this many, the buckets grow instead.
 MAX_BUCKETS = 2**22
 
-_BLOCK_BYTES = 12 * 2**20
+_BLOCK_BYTES = 5 * 2**20
 _EXCERPTS_PER_BUCKET = 256
 _WINDOWS_PER_EXCERPT = 64
 _KEYS_PER_BUCKET = 4 * _EXCERPTS_PER_BUCKET
@@ -107,9 +108,11 @@ def _repeated_spans(rows: DataFrame, length: int, bucket_bytes: int) -> DataFram
                 yield from suffix_buckets.pack(batch[part], splitters.value, length)
 
     def search(parcels: pa.Table) -> pa.Table:
-        return suffix_buckets.search_bucket(parcels, splitters.value, length)
+        found = suffix_buckets.search_bucket(parcels, splitters.value, length)
+        give_back()
+        return found
 
-    buckets = rows.mapInArrow(pack, suffix_buckets.PARCELS).groupBy("bucket")
+    buckets = rows.mapInArrow(tidy(pack), suffix_buckets.PARCELS).groupBy("bucket")
     findings = materialize(buckets.applyInArrow(search, suffix_buckets.FINDINGS))
 
     on_boundary = findings.where("content IS NOT NULL")

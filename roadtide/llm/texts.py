@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadtide.llm import arrays
+from roadtide.llm.memory import tidy
 
 BLOCK_BYTES = 256 * 1024
 # What a row weighs besides its text, so that a block of short texts is bounded too.
@@ -55,7 +56,7 @@ def per_text(
 
 def once(function: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow function that the optimizer does not copy into filters and run a second time."""
-    return F.arrow_udf(function, result_type).asNondeterministic()
+    return F.arrow_udf(tidy(function), result_type).asNondeterministic()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.llm import texts
+from roadtide.llm.memory import tidy
 from roadtide.runtime import materialize, release
 
 MAX_CLASSES = 1000
@@ -73,7 +74,7 @@ def fit_on_sample(examples: DataFrame, max_rows: int, max_bytes: int, train: Tra
             fields = train(parts, table["label"].to_numpy())
             yield pa.record_batch({"model": [pickle.dumps(fields)]})
 
-    fitted = sample.mapInArrow(fit, "model binary").collect()
+    fitted = sample.mapInArrow(tidy(fit), "model binary").collect()
     release(stored)
     return pickle.loads(fitted[0].model) if fitted else train([], np.empty(0))
 
