@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.functions import ragged
 from roadtide.llm import arrays, texts, training
+from roadtide.operators.numbering import number_rows
 from roadtide.runtime import materialize, release
 
 # Kinds of bytes whose shares are features: capitals, digits, sentence marks, other symbols,
@@ -63,8 +64,9 @@ def preferences_from_labels(
     """
     sample = training.sample_labels(docs, labels, max_rows)
     sizes = dict(sample.groupBy("label").count().collect())
-    seat = F.row_number().over(Window.partitionBy("label").orderBy(F.hash("doc_id"), "doc_id"))
-    seated = materialize(sample.withColumn("seat", seat - 1))
+    drawn = sample.withColumn("lot", F.hash("doc_id"))
+    seated = number_rows(drawn, "seat", ["lot", "doc_id"], within=["label"])
+    seated = seated.selectExpr("doc_id", "label", "seat - 1 AS seat")
     release(sample)
     others = F.when(F.col("label") == 1, sizes.get(0, 1)).otherwise(sizes.get(1, 1))
     seats = F.array(*((F.col("seat") * opponents + turn) % others for turn in range(opponents)))
@@ -88,7 +90,7 @@ def fit(docs: DataFrame, preferences: DataFrame, max_pairs: int = 100_000) -> Ra
     """
     pairs = preferences.select("winner", "loser").dropna()
     pairs = materialize(pairs.orderBy(F.hash(*pairs.columns), *pairs.columns).limit(max_pairs))
-    players = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
+    players = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct()
     playing = docs.select("doc_id", "text").join(F.broadcast(players), "doc_id", "left_semi")
     measured = playing.withColumn("own", texts.per_text(_feature_lists, "array<double>", "text"))
     table = measured.groupBy("doc_id").agg(F.min("own").alias("features")).toArrow()
