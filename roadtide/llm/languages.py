@@ -104,10 +104,11 @@ def add_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5)
     less than `min_lead`; a tie goes to the first language in alphabetical order. A text that is
     null or has no letter is `und`, ambiguous and scores 0, as are all if nothing was learned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain fields are broadcast, because executors need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def identify(block: pa.Array) -> pa.Array:
-        return _identify(block, shared.value, min_lead)
+        return _identify(block, LanguageModel(**shared.value), min_lead)
 
     return with_fields(docs, texts.per_text(identify, _RESULT, "text"))
 

@@ -42,10 +42,11 @@ def add_scores(docs: DataFrame, network: convnet.Network) -> DataFrame:
 
     Null and empty texts get the score of a text without any known word.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    # Plain fields are broadcast, because executors need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(network))
 
     def score(block: pa.Array) -> pa.Array:
-        return pa.array(shared.value.probabilities(block).round(6))
+        return pa.array(convnet.Network(**shared.value).probabilities(block).round(6))
 
     return docs.withColumn("score", texts.per_text(score, "double", "text"))
 
