@@ -19,7 +19,14 @@ from roadtide.functions import ragged
 from roadtide.llm import arrays
 from roadtide.llm.memory import tidy
 from roadtide.operators.graphs import connected_components
-from roadtide.runtime import compact, lookup, materialize, materialize_counted, release
+from roadtide.runtime import (
+    compact,
+    lookup,
+    materialize,
+    materialize_counted,
+    release,
+    release_shuffles,
+)
 
 # A meeting is one block of a group, alone or with one party of visitors.
 _MEETING = ["group", "block", "party"]
@@ -77,6 +84,7 @@ def components_within(
         F.max_by("node", "typicality").alias("hub"),
     )
     groups = materialize(compact(groups.where("size > 1")))
+    release_shuffles(members.sparkSession)
     seats = members.join(lookup(groups), "group").withColumn("guest", F.col("node") == F.col("hub"))
     seats = seats.withColumn("block", _one_or_all("blocks", everywhere=F.col("guest")))
     first, strays = materialize_counted(
