@@ -28,15 +28,8 @@ from pyspark.sql import functions as F
 from roadtide.functions import ragged
 from roadtide.llm import arrays, linking, texts
 from roadtide.llm.bloom import BloomFilter
-from roadtide.llm.frames import stow, unstow
-from roadtide.runtime import (
-    compact,
-    lookup,
-    materialize,
-    materialize_counted,
-    release,
-    release_shuffles,
-)
+from roadtide.llm.frames import short_lived_shuffles, stow, unstow
+from roadtide.runtime import compact, lookup, materialize, materialize_counted, release
 
 _DESCRIPTION = "n_shingles long, digest binary, sketch array<long>"
 _SHINGLES_PER_WEIGHT = 1000
@@ -125,14 +118,14 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     A row with a null id passes links on, but has a null `component_id` unless it reaches an id.
     Rows that share an id are judged each by its own text. A pair on the threshold is linked.
     """
-    with _with_keepers(docs, similarity) as judged:
+    with short_lived_shuffles(docs.sparkSession), _with_keepers(docs, similarity) as judged:
         verdict = "keeper.doc_id AS component_id", "keeper.doc_id <=> key.doc_id AS kept"
         return materialize(judged.selectExpr("key.doc_id", "n_shingles", *verdict))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of `find_groups`: that with the smallest id, and it only once."""
-    with _with_keepers(docs, similarity) as judged:
+    with short_lived_shuffles(docs.sparkSession), _with_keepers(docs, similarity) as judged:
         losers = judged.where("place != kept_place").selectExpr("key", "key = keeper AS twin")
         losers, twins = materialize_counted(compact(losers.distinct()), F.col("twin"))
     rows = _keyed(docs)
@@ -155,7 +148,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> Iterator[DataFrame
 
     The sketches behind these rows are released when the block ends.
     """
-    spark, rows = docs.sparkSession, _keyed(docs).drop("row")
+    rows = _keyed(docs).drop("row")
     description = texts.per_text(similarity.describe, _DESCRIPTION, "text")
     described = rows.select("key", description.alias("description"))
     place = F.monotonically_increasing_id().alias("place")
@@ -165,9 +158,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> Iterator[DataFrame
     nodes = materialize(distinct.select("digest", "first.*"))
 
     neighbours = _neighbourhoods(nodes, similarity)
-    release_shuffles(spark)
     components = _confirmed(neighbours, nodes, rows, similarity)
-    release_shuffles(spark)
 
     grouped = nodes.join(lookup(components), "node", "left")
     own = F.struct(F.col("key").alias("keeper"), F.col("node").alias("kept_place"))
@@ -190,7 +181,6 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """`group, node, weight, typicality` of the nodes whose sketch resembles another's."""
     postings = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     counts = materialize(compact(postings.groupBy("value").count().where("count > 1")))
-    release_shuffles(nodes.sparkSession)
 
     size, ratio = F.col("n_shingles"), similarity.ratio
     by_threshold = F.ceil(size * ratio.numerator / ratio.denominator)
