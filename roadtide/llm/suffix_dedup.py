@@ -17,16 +17,9 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import ragged
 from roadtide.llm import arrays, suffix_buckets, texts
-from roadtide.llm.frames import stow, unstow
+from roadtide.llm.frames import short_lived_shuffles, stow, unstow
 from roadtide.llm.memory import give_back, tidy
-from roadtide.runtime import (
-    lookup,
-    materialize,
-    materialize_counted,
-    parallelism,
-    release,
-    release_shuffles,
-)
+from roadtide.runtime import lookup, materialize, materialize_counted, parallelism, release
 
 # Splitters are broadcast, at 24 bytes each. Beyond this many, the buckets grow instead.
 MAX_BUCKETS = 2**22
@@ -53,7 +46,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, bucket_bytes: int = 3 * 2*
     if not suffix_buckets.LEADING_BYTES <= length <= 10_000:
         raise ValueError(f"length must be from {suffix_buckets.LEADING_BYTES} to 10,000")
     rows = _identified(docs)
-    spans = _repeated_spans(rows.where("doc_id IS NOT NULL").drop("row"), length, bucket_bytes)
+    with short_lived_shuffles(docs.sparkSession):
+        spans = _repeated_spans(rows.where("doc_id IS NOT NULL").drop("row"), length, bucket_bytes)
     marked = rows.join(lookup(spans), ["doc_id", "variant"], "left")
     remains = texts.once(_cut_batches, _REMAINS)("text", "starts", "ends")
     result = marked.select("row", remains.alias("remains")).select("row", "remains.*")
@@ -128,7 +122,6 @@ def _repeated_spans(rows: DataFrame, length: int, bucket_bytes: int) -> DataFram
         )
     )
     release(findings, shared)
-    release_shuffles(spark)
     return spans
 
 
