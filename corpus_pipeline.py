@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtide.llm import jobs, stages
-from roadtide.runtime import materialize, release, release_shuffles
+from roadtide.llm.frames import short_lived_shuffles
+from roadtide.runtime import materialize, release
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -17,8 +18,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn to the folder's documents. Each reads what the last one wrote."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(previous)
-        release_shuffles(spark)
+    with short_lived_shuffles(spark):
+        for _, stage in STAGES:
+            previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+            release(previous)
     return docs
