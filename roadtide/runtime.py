@@ -71,15 +71,6 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished steps now, before the next large step.
-
-    Spark drops them once the plans that made them are collected as garbage, which it otherwise
-    only prompts every half hour. The step that has only just ended may still be held.
-    """
-    spark._jvm.System.gc()
-
-
 def materialize_observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Materialize rows and work out one small aggregate of them on the way."""
     observation = Observation()
