@@ -7,7 +7,7 @@ tables. All but the last return rows with the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtide.llm import jobs, mixing, near_dedup, pieces, suffix_dedup, toxicity
+from roadtide.llm import jobs, mixing, near_dedup, pieces, suffix_dedup, toxicity, training
 from roadtide.llm.frames import stow, unstow
 
 
@@ -19,7 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     corpus = jobs.read_table(spark, folder, "documents")
     labels = jobs.training_labels(spark, folder, "toxic")
     network = toxicity.fit(corpus, labels)
-    thresholds = toxicity.calibrate(toxicity.add_scores(corpus, network), labels)
+    labelled = training.possibly_labelled(corpus, labels)
+    thresholds = toxicity.calibrate(toxicity.add_scores(labelled, network), labels)
     scored = toxicity.add_scores(stow(docs, text="text", lang="lang"), network).drop("text")
     return unstow(toxicity.add_verdicts(scored, thresholds).where("NOT rejected"))
 

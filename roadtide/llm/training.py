@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.llm import texts
+from roadtide.llm.bloom import BloomFilter
+from roadtide.llm.frames import stow, unstow
 from roadtide.llm.memory import tidy
 from roadtide.runtime import materialize, release
 
@@ -26,6 +28,16 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     return votes.where("label = highest").drop("highest")
 
 
+def possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row whose id has a label, and the few others that a Bloom filter lets through.
+
+    No text is shuffled, so it is a cheap step before costly work that only labelled rows need.
+    """
+    key = F.col("doc_id").cast("string")
+    labelled = BloomFilter(labels.select(key.alias("key")), "key", labels.count())
+    return unstow(labelled.probe(stow(docs, key=key)).where("possible_hit"))
+
+
 def _draw(key: str) -> Column:
     """A number from 0 to 1 that depends on the key alone."""
     return F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53

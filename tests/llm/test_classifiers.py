@@ -59,6 +59,17 @@ def test_samples_stay_within_their_bounds_and_keep_rare_classes(spark):
     assert 80 < sum(map(len, sample["texts"])) <= 90
 
 
+def test_every_labelled_row_is_possibly_labelled_and_few_others_are(spark):
+    rows = [(n, f"text {n}") for n in range(3000)] + [(10, None), (None, "no id")]
+    docs = with_clashes(frame(spark, rows))
+    marked = [(n, 1) for n in [*range(0, 4000, 10), 20, None]]
+    labels = frame(spark, marked, "doc_id int, label int")
+    found = training.possibly_labelled(docs, labels).collect()
+    assert {row[:2] for row in found} >= {*rows[:3000:10], (10, None)}
+    assert len(found) < 330 and keeps_clashes(found)
+    assert training.possibly_labelled(docs, labels.limit(0)).collect() == []
+
+
 def test_an_insult_counts_anywhere_and_never_leaks_into_the_next_text(spark):
     docs, labels = corpus.labelled_corpus()
     sample, toxic = pa.array([doc[1] for doc in docs]), np.array([label[2] for label in labels])
