@@ -4,7 +4,7 @@ Roads run both ways, so one search from a destination (its root) serves all trip
 network is always cut into small tiles, and each tile is reduced once to shortcuts between its
 border vertices. Together these form the overlay (Delling et al., Customizable Route Planning).
 A search climbs from its root to the borders of that tile, crosses the country on the overlay, and
-descends only into the tiles that it is asked about.
+descends only into the tiles that it is asked about, where it stops at the farthest answer.
 
 The overlay is tiled too, with much larger tiles, which pass on the labels of the vertices that
 they share until none improves. So no task's memory grows with the network.
@@ -99,18 +99,21 @@ class Tiling:
         """Search each tile from its marks, and let `reader` say what was found.
 
         Roots are dealt into lanes only if the tiles are too few for the cluster or too much work.
+        A mark with a `goal` asks about all vertices whose notes have that `goal`.
         """
         rules = wave.rules
         to_fill = min(parallelism(marks.sparkSession) // self.tile_count, wave.roots)
         lanes = max(to_fill, math.ceil(wave.roots * self.tile_links / WORK_PER_LANE), 1)
 
         def search_tile(content: pa.Table, task_marks: pa.Table) -> pa.Table:
+            links, tile_notes = _links_and_notes(content.drop_columns("task"))
+            if "goal" in task_marks.column_names:
+                task_marks = tile_search.spell_out_goals(task_marks, tile_notes)
             if not len(task_marks):
                 return pa.table({})
-            links, tile_notes = _links_and_notes(content.drop_columns("task"))
             searches = tile_search.search_in_batches(Tile(links, rules), task_marks)
             found = pa.concat_tables(pa.table(reader(search, tile_notes)) for search in searches)
-            return found.append_column("tile", pa.repeat(task_marks["tile"][0], len(found)))
+            return found.append_column("tile", pa.repeat(links["tile"][0], len(found)))
 
         first = F.col("tile") * lanes
         each_lane = F.explode(F.sequence(first, first + lanes - 1))
@@ -145,8 +148,10 @@ class TiledNetwork:
 
     def travel_hours(self, trips: DataFrame) -> DataFrame:
         """`origin, destination, agg_cost` for the distinct connected pairs among the trips."""
-        wave, questions = self._from_destinations(trips, Rules())
-        labels = wave.read(tile_search.read_labels, _LABEL, self.tiles.in_one_tile(questions))
+        origins, roots = _questions(trips)
+        questions = self.tiles.in_one_tile(origins)
+        wave = _Wave(self, _root_seeds(origins), Rules(), roots, towards=questions)
+        labels = wave.read(tile_search.read_labels, _LABEL, questions)
         return labels.selectExpr("vertex AS origin", "root AS destination", "hours AS agg_cost")
 
     def fastest_paths(self, trips: DataFrame) -> DataFrame:
@@ -157,7 +162,8 @@ class TiledNetwork:
         Legs are chained from border to border, and only those that are driven are spelled out.
         """
         moving, key = trips.where("origin != destination"), ["root", "vertex"]
-        wave, origins = self._from_destinations(moving, Rules(tie_per_road=1))
+        origins, roots = _questions(moving)
+        wave = _Wave(self, _root_seeds(origins), Rules(tie_per_road=1), roots)
         entries = self.tiles.in_tiles(origins).union(wave.seeds.select(*key, "tile"))
         marks = wave.seeds.unionByName(entries, allowMissingColumns=True)
         borders = self.tiles.borders
@@ -175,12 +181,6 @@ class TiledNetwork:
             "flatten(legs.roads) AS roads", "flatten(legs.nodes) AS nodes",
         )
 
-    def _from_destinations(self, trips: DataFrame, rules: Rules) -> tuple["_Wave", DataFrame]:
-        """A search from each destination, and the questions `root, vertex` that it is for."""
-        pairs = trips.selectExpr("destination AS root", "origin AS vertex").dropna().distinct()
-        questions, roots = materialize_observed(pairs, F.approx_count_distinct("root"))
-        return _Wave(self, _root_seeds(questions), rules, roots), questions
-
     def nearest_source(self, sources: DataFrame, places: DataFrame) -> DataFrame:
         """`vertex, agg_cost, rank`: the quickest of the sources `vertex, rank` from each place.
 
@@ -208,6 +208,12 @@ class TiledNetwork:
         return by_start.agg(*(F.sum(name).alias(name) for name in names))
 
 
+def _questions(trips: DataFrame) -> tuple[DataFrame, int]:
+    """Each trip's destination and origin as `root, vertex`, and about how many roots there are."""
+    pairs = trips.selectExpr("destination AS root", "origin AS vertex").dropna().distinct()
+    return materialize_observed(pairs, F.approx_count_distinct("root"))
+
+
 def _root_seeds(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("root", "root AS vertex", "0D AS hours", "0L AS tie").distinct()
 
@@ -215,21 +221,41 @@ def _root_seeds(rows: DataFrame) -> DataFrame:
 class _Wave:
     """A search that has spread over the overlay.
 
-    Its `seeds` hold, for each tile, all labels needed to work out that tile alone.
+    Its `seeds` hold, for each tile, all labels needed to work out that tile alone. If `towards`
+    gives rows of `root, tile`, that holds for these tiles only: a root stops on the overlay once
+    it has reached their borders, and the labels of other borders never become rows.
     """
 
-    def __init__(self, network: TiledNetwork, seeds: DataFrame, rules: Rules, roots: int):
+    def __init__(
+        self,
+        network: TiledNetwork,
+        seeds: DataFrame,
+        rules: Rules,
+        roots: int,
+        towards: DataFrame | None = None,
+    ):
         self.tiles, self.rules, self.roots = network.tiles, rules, roots
         tiles, overlay = network.tiles, network.overlay
         own = tiles.in_tiles(seeds)
         exits = tiles.search(self, tile_search.read_borders, _LABEL, own, tiles.borders)
         exits = materialize(exits.drop("tile"))
         settled = self._cross_borders(overlay, overlay.in_tiles(exits))
-        wanted = overlay.in_one_tile(tiles.shared.select("vertex"))
-        far = overlay.search(self, tile_search.read_borders, _LABEL, settled, wanted)
+        if towards is None:
+            wanted = overlay.in_one_tile(tiles.shared.select("vertex"))
+            far = overlay.search(self, tile_search.read_borders, _LABEL, settled, wanted)
+        else:
+            far = self._borders_of(towards, overlay, settled)
         self.seeds = materialize(own.union(tiles.in_tiles(exits.union(far.drop("tile")))))
         release(exits, settled)
 
+    def _borders_of(self, towards: DataFrame, overlay: Tiling, seeds: DataFrame) -> DataFrame:
+        """The labels of each root at the borders of the tiles that it is heading for."""
+        borders = overlay.in_one_tile(self.tiles.borders.withColumnRenamed("tile", "goal"))
+        goals = towards.selectExpr("root", "tile AS goal").distinct()
+        goals = goals.join(borders.select("goal", "tile").distinct(), "goal")
+        marks = seeds.unionByName(goals, allowMissingColumns=True)
+        return overlay.search(self, tile_search.read_labels, _LABEL, marks, borders)
+
     def _cross_borders(self, overlay: Tiling, seeds: DataFrame) -> DataFrame:
         """Search the tiles that have news for a root, and tell the others, until none has."""
         seeds, news = seeds.withColumn("is_news", F.lit(True)), overlay.border_count

@@ -25,6 +25,9 @@ LABELS_PER_BATCH = 4_000_000
 # A step of the search advances by the hours of this many typical links.
 STRIDE_LINKS = 2
 
+# After this many steps, a search looks again at how far each root still has to go.
+STEPS_PER_LOOK = 8
+
 # Finding a tile's shortcuts takes the cube of its borders. With more, it keeps its own links.
 MAX_BORDERS = 1_000
 
@@ -79,12 +82,16 @@ class Tile:
         arcs += np.arange(len(arcs))
         return owners, arcs, slots.take(owners) + self._shifts.take(arcs)
 
-    def relax(self, labels: np.ndarray, seeds: np.ndarray) -> None:
+    def relax(self, labels: np.ndarray, seeds: np.ndarray, asked: np.ndarray) -> None:
         """Spread labels from the seed slots until none improves (delta-stepping).
 
         Each step expands all slots within one stride of the cheapest. That is close enough to
         Dijkstra's order to expand nearly every slot once, and wide enough to keep NumPy busy.
+        A root with `asked` slots, which are sorted, stops at the farthest of them, and only its
+        labels up to those hours are final.
         """
+        asking, first_asked = np.unique(asked // self.size, return_index=True)
+        farthest, step = np.full(len(labels) // self.size, np.inf), 0
         seeds = seeds[np.argsort(labels.real[seeds])]
         seed_hours = labels.real[seeds]
         frontier, hours, admitted = seeds[:0], seed_hours[:0], 0
@@ -97,6 +104,11 @@ class Tile:
             slots = frontier.take(due)
             current = labels.take(slots).real == hours.take(due)
             slots = _distinct(np.concatenate([slots[current], entering]))
+            if len(asked):
+                if step % STEPS_PER_LOOK == 0:
+                    farthest[asking] = np.maximum.reduceat(labels.take(asked).real, first_asked)
+                slots = slots[labels.take(slots).real <= farthest.take(slots // self.size)]
+                step += 1
 
             owners, arcs, heads = self._fan_out(slots)
             offers = labels.take(slots).take(owners) + self._steps.take(arcs)
@@ -121,7 +133,7 @@ class Search:
     """The finished labels of one tile for a batch of roots.
 
     `marks` are rows of `root, vertex, hours, tie`. Those with hours are the seeds, and the others
-    ask about their vertex.
+    ask about their vertex. A root that asks is searched no farther than its answers need.
     """
 
     def __init__(self, tile: Tile, marks: pa.Table):
@@ -130,7 +142,7 @@ class Search:
         slots = rows * tile.size + tile.positions(marks)
         is_seed = marks["hours"].is_valid().to_numpy()
         seeds = marks.filter(is_seed)
-        self.seeds, self.asked = slots[is_seed], slots[~is_seed]
+        self.seeds, self.asked = slots[is_seed], _distinct(slots[~is_seed])
         self.seed_labels = seeds["hours"].to_numpy() + seeds["tie"].to_numpy() * 1j
         self.labels = np.full(len(self.roots) * tile.size, tile.unreached)
         np.minimum.at(self.labels, self.seeds, self.seed_labels)
@@ -138,7 +150,7 @@ class Search:
         hours = self.labels.real.reshape(-1, tile.size)
         head_starts = np.nan_to_num(hours.min(axis=1, keepdims=True), posinf=0.0)
         hours -= head_starts
-        tile.relax(self.labels, self.seeds)
+        tile.relax(self.labels, self.seeds, self.asked)
         hours += head_starts
 
     def reached(self, slots: np.ndarray) -> np.ndarray:
@@ -156,6 +168,22 @@ class Search:
         }
 
 
+def spell_out_goals(marks: pa.Table, notes: pa.Table) -> pa.Table:
+    """Turn each mark with a `goal` into questions about all vertices noted for that goal.
+
+    The seeds of roots without a goal are left out.
+    """
+    goals, notes = marks.filter(marks["goal"].is_valid()), notes.sort_by("goal")
+    noted, wanted = notes["goal"].to_numpy(), goals["goal"].to_numpy()
+    firsts = noted.searchsorted(wanted)
+    sizes = noted.searchsorted(wanted, "right") - firsts
+    roots, vertices = goals["root"].to_numpy(), notes["vertex"].take(ragged.ranges(firsts, sizes))
+    questions = pa.table({"root": roots.repeat(sizes), "vertex": vertices})
+    seeds = marks.filter(marks["goal"].is_null())
+    seeds = seeds.filter(np.isin(seeds["root"].to_numpy(), roots))
+    return pa.concat_tables([seeds, questions], promote_options="default")
+
+
 def search_in_batches(tile: Tile, marks: pa.Table) -> Iterator[Search]:
     marks = marks.sort_by("root")
     _, firsts = np.unique(marks["root"].to_numpy(), return_index=True)

@@ -3,9 +3,11 @@
 import random
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from roadtide.operators import routing
+from roadtide.operators import routing, tile_search
 from roadtide.runtime import materialize
 from tests import plain
 
@@ -55,6 +57,30 @@ def test_travel_hours(network, trips):
     ]
 
 
+def test_travel_hours_where_each_destination_draws_from_one_spot(spark, network):
+    pairs = sorted({(origin, (origin * 5 + 3) % len(LATTICE)) for origin in LATTICE})
+    trips = spark.createDataFrame(pairs, "origin long, destination long")
+    found = network.travel_hours(trips).collect()
+    assert sorted(found) == [(a, b, BEST[a][b][0]) for a, b in pairs]
+
+
+def test_no_trips_have_no_hours(network, trips):
+    assert network.travel_hours(trips.limit(0)).collect() == []
+
+
+def test_a_root_stops_at_its_farthest_question_and_others_go_on():
+    road = np.arange(1000)
+    links = {"a": road, "b": road + 1, "id": road, "curve": road}
+    links |= {"travel_cost": np.ones(1000), "hops": np.ones(1000, np.int64)}
+    marks = {"root": [0, 0, 0, 1], "vertex": [0, 3, 40, 0]}
+    marks |= {"hours": [0.0, None, None, 0.0], "tie": [0, None, None, 0]}
+    tile = tile_search.Tile(pa.table(links), tile_search.Rules())
+    search = tile_search.Search(tile, pa.table(marks))
+    assert search.describe(search.asked)["hours"].tolist() == [3, 40]
+    asking, silent = np.isfinite(search.labels).reshape(2, -1).sum(axis=1)
+    assert asking < 60 and silent == 1001
+
+
 def test_ties_go_to_the_fewest_roads_and_then_the_lowest_ids(network, trips):
     assert sorted(network.fastest_paths(trips).collect()) == [
         (a, b, BEST[a][b][0], *BEST[a][b][2:])
