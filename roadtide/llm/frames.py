@@ -3,11 +3,15 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# In the name of a file that Spark wrote: the number of the partition, and of the file within it.
+_FILE_NUMBERS = r"^part-(\d+)", r"-c(\d+)\."
+
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -51,6 +55,22 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unstow(rows, *rows.columns[1:])
 
 
+def with_stored_order(docs: DataFrame, name: str) -> DataFrame:
+    """Add an array of partition, file and row that sorts a Parquet table as it was written.
+
+    Spark reads a folder's files by size, so a sorted table does not come back in order. The key
+    needs no shuffle. Rows that do not come from one Parquet table get their present order.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+        numbers = (F.regexp_extract(stored["file_name"], pattern, 1) for pattern in _FILE_NUMBERS)
+        numbers = (F.zeroifnull(number.try_cast("long")) for number in numbers)
+        return docs.withColumn(name, F.array(*numbers, stored["row_index"]))
+    except AnalysisException:
+        present = F.array(F.spark_partition_id(), F.lit(0), F.monotonically_increasing_id())
+        return docs.withColumn(name, present)
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows of a stored table, those with the highest `count`.
 

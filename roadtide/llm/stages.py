@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtide.llm import jobs, mixing, near_dedup, pieces, suffix_dedup, toxicity, training
-from roadtide.llm.frames import stow, unstow
+from roadtide.llm.frames import stow, unstow, with_stored_order
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,6 +54,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace each row's `text` by its SentencePiece `ids` and `n_tokens`. Null has no ids."""
-    encoded = pieces.encode(docs, pieces.load_model())
+    """Replace each row's `text` by its SentencePiece `ids` and `n_tokens`. Null has no ids.
+
+    Sorting by the added `training_order` gives the rows in the order in which the mix was stored.
+    """
+    encoded = pieces.encode(with_stored_order(docs, "training_order"), pieces.load_model())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")

@@ -4,7 +4,7 @@ from collections import Counter
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from roadtide.llm import jobs, pieces
+from roadtide.llm import jobs, mixing, pieces, stages
 from roadtide.runtime import materialize
 from tests.llm import corpus
 
@@ -42,7 +42,27 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tables,
     assert Counter((row.doc_id, *row.ids) for row in encoded) == expected
 
 
+def test_the_tokens_keep_the_order_of_the_curriculum(spark, setting, folder):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.files.maxRecordsPerFile", "40")
+    docs = jobs.read_table(spark, folder, "documents")
+    plan = jobs.curriculum_plan(docs.withColumn("size", mixing.word_count("text")))
+    expected = [use.doc_id for use in mixing.training_order(plan).collect()]
+
+    mixed = materialize(stages.mix_sources(spark, docs.selectExpr("*", "1 AS _metadata"), folder))
+    assert [row.doc_id for row in mixed.collect()] != expected
+    tokens = materialize(stages.tokenize(spark, mixed, folder))
+    assert [row.doc_id for row in tokens.orderBy("training_order").collect()] == expected
+
+
+def test_tokens_of_rows_that_were_never_stored_keep_their_order(spark, folder):
+    docs = list(enumerate(corpus.ODD_TEXTS))[::-1]
+    tokens = stages.tokenize(spark, corpus.frame(spark, docs), folder).collect()
+    places = {tuple(row.training_order): row.doc_id for row in tokens}
+    assert [places[place] for place in sorted(places)] == [doc_id for doc_id, _ in docs]
+
+
 def test_an_empty_corpus_runs_through(spark, empty_folder):
     result = corpus_pipeline.run(spark, empty_folder)
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "ids", "n_tokens"]
+    assert result.columns == "doc_id lang source n_chars training_order ids n_tokens".split()
     assert result.collect() == []
