@@ -121,11 +121,13 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
     """
     weight = F.coalesce("weight", F.lit(0.0))
     cap = F.when(weight > 0, max_repeats * F.col("source_size")).otherwise(0)
-    filling = Window.orderBy(F.try_divide(cap, weight), "source")
+    order = F.try_divide(cap, weight), F.col("source")
+    # A sum over the rows still to come is worked out anew for every row, so it runs backwards.
+    filling, backwards = Window.orderBy(*order), Window.orderBy(*(key.desc() for key in order))
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
     words = budget * F.sum("source_size").over(filling.rowsBetween(first, last))
     full = F.sum(cap).over(filling.rowsBetween(first, 0)) - cap
-    offer = F.try_divide(words - full, F.sum(weight).over(filling.rowsBetween(0, last)))
+    offer = F.try_divide(words - full, F.sum(weight).over(backwards.rowsBetween(first, 0)))
     level = F.coalesce(F.max("offer").over(filling.rowsBetween(first, last)), F.lit(0.0))
     offered = sources.withColumn("offer", offer)
     return offered.withColumn("target", F.least(cap, level * weight)).drop("offer")

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -46,6 +47,15 @@ def test_targets_are_capped_reshared_and_met(spark):
     assert first == second
 
 
+def test_targets_of_very_many_sources(spark):
+    rng = random.Random(2)
+    sizes = {f"host{n:05}": rng.randrange(1, 500) for n in range(30_000)}
+    targets = reshared(sizes, dict(zip(sizes, cycle([3, 1, 2]))), 1.5 * sum(sizes.values()))
+    docs = frame(spark, [(n, *source) for n, source in enumerate(sizes.items())], SIZED)
+    found = jobs.curriculum_plan(docs).select("source", "target").collect()
+    assert dict(found) == pytest.approx(targets)
+
+
 def test_the_words_so_far_follow_the_integral_of_each_schedule(spark):
     schedules = {"fades": [2.0, 0.0], "late": [0.0, 0.0, 4.0], "pauses": [3.0, 0.0, 0.0, 3.0]}
     docs = [(n, source, 10) for source in [*schedules, "unlisted", "muted"] for n in range(400)]
