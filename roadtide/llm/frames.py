@@ -1,36 +1,16 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from roadtide.runtime import SHUFFLE_CLEANUP as SHUFFLE_CLEANUP
+from roadtide.runtime import short_lived_shuffles as short_lived_shuffles
 
 # In the name of a file that Spark wrote: the number of the partition, and of the file within it.
 _FILE_NUMBERS = r"^part-(\d+)", r"-c(\d+)\."
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark drops the shuffle files of each action as soon as it ends.
-
-    Steps that store their result never read them again, yet they would fill the disks until the
-    next garbage collection. The setting is the session's: a frame that another thread runs twice
-    meanwhile repeats its shuffles, with the same result.
-    """
-    if spark.conf.get(SHUFFLE_CLEANUP).lower() == "true":
-        yield
-        return
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, "false")
-
-
 def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 

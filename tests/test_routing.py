@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from roadtide import runtime
 from roadtide.operators import routing, tile_search
 from roadtide.runtime import materialize
 from tests import plain
@@ -105,3 +106,35 @@ def test_totals_count_each_vertex_once_and_exclude_the_limit(spark, network):
         (start, sum(v + 1 for v, path in BEST[start].items() if path[0] < 4))
         for start in DESTINATIONS
     ]
+
+
+@pytest.fixture(scope="module")
+def two_hubs(spark):
+    """Hubs 1 and 2 with the dead ends 100-199 and 300-399, joined by way of each of 200-299."""
+    links = spark.range(400).selectExpr(
+        "1 + id div 200 AS a", "if(id < 200, id + 100, id) AS b", "id",
+        "1D AS travel_cost", "id AS curve",
+    )
+    return routing.TiledNetwork(materialize(links), 400)
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The row counts of the scratch tables that routing writes."""
+    sizes = []
+
+    def store(rows):
+        table = materialize(rows)
+        sizes.append(table.count())
+        return table
+
+    for module in (runtime, routing):
+        monkeypatch.setattr(module, "materialize", store)
+    return sizes
+
+
+def test_hours_store_no_row_per_root_and_border(spark, two_hubs, stored_sizes):
+    trips = spark.range(200, 300).selectExpr("id AS origin", "id + 100 AS destination")
+    found = two_hubs.travel_hours(trips).collect()
+    assert sorted(found) == [(v, v + 100, 2.0) for v in range(200, 300)]
+    assert max(stored_sizes) < 1000
