@@ -138,3 +138,10 @@ def test_hours_store_no_row_per_root_and_border(spark, two_hubs, stored_sizes):
     found = two_hubs.travel_hours(trips).collect()
     assert sorted(found) == [(v, v + 100, 2.0) for v in range(200, 300)]
     assert max(stored_sizes) < 1000
+
+
+def test_hours_from_few_origins_that_take_turns(network, trips, monkeypatch):
+    monkeypatch.setattr(routing, "LABELS_PER_TURN", 3 * network.overlay.border_count + 1)
+    assert sorted(network.travel_hours(trips.toDF("destination", "origin")).collect()) == [
+        (a, b, BEST[a][b][0]) for a, b in product(DESTINATIONS, VERTICES) if b in BEST[a]
+    ]
