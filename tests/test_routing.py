@@ -145,3 +145,12 @@ def test_hours_from_few_origins_that_take_turns(network, trips, monkeypatch):
     assert sorted(network.travel_hours(trips.toDF("destination", "origin")).collect()) == [
         (a, b, BEST[a][b][0]) for a, b in product(DESTINATIONS, VERTICES) if b in BEST[a]
     ]
+
+
+def test_totals_store_no_row_per_root_and_border(spark, two_hubs, stored_sizes, monkeypatch):
+    monkeypatch.setattr(routing, "FRINGE_PER_TURN", 60 * two_hubs.tiles.border_count)
+    weights = spark.range(1, 400).selectExpr("id AS vertex", "1L AS weight")
+    weights = weights.where("vertex <= 2 OR vertex >= 100")
+    found = two_hubs.totals_within(weights.where("vertex >= 300"), weights, 4.0).collect()
+    assert sorted(found) == [(start, 202) for start in range(300, 400)]
+    assert max(stored_sizes) < 1000
