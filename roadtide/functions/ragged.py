@@ -1,5 +1,7 @@
 """Many short lists as one flat NumPy array plus their sizes, so that tasks need no row loops."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +16,15 @@ def ranges(firsts: np.ndarray, sizes: np.ndarray, step: int = 1) -> np.ndarray:
     return (firsts - starts(sizes) * step).repeat(sizes) + np.arange(0, sizes.sum() * step, step)
 
 
+def batches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of lists with at most `limit` values together. A longer list is a run of its own."""
+    ends, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        last = max(ends.searchsorted(ends[first] - sizes[first] + limit, "right"), first + 1)
+        yield slice(first, last)
+        first = last
+
+
 def from_arrow(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The flat values and the sizes of an Arrow list array."""
     sizes = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)

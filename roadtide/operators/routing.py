@@ -156,14 +156,16 @@ class Tiling:
         def search_tile(content: pa.Table, task_marks: pa.Table) -> pa.Table:
             if not len(task_marks):
                 return pa.table({})
+            pa.default_memory_pool().release_unused()
             fields = content["field"]
             tile_notes = content.drop_columns([*packing, "task"])
             if tile_notes.num_columns:
                 tile_notes = tile_notes.filter(fields.is_null()).combine_chunks()
             tile = Tile(Arcs.of_parcels(content.filter(fields.is_valid())), rules, tile_notes)
             searches = tile_search.search_in_batches(tile, task_marks)
-            found = pa.concat_tables(pa.table(reader(search, tile_notes)) for search in searches)
-            return _with_tile(found, content)
+            # Unlike a loop, `map` lets go of a batch's labels before the next batch makes its own.
+            found = map(lambda search: pa.table(reader(search, tile_notes)), searches)
+            return _with_tile(pa.concat_tables(found), content)
 
         content = self.parcels if notes is None else _union(self.parcels, notes)
         first = F.col("tile") * lanes

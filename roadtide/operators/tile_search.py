@@ -20,8 +20,12 @@ from roadtide.functions import ragged
 # whatever the order of their roads.
 TICK_HOURS = 2.0**-40
 
-# Labels that a task holds at a time, at 16 bytes each.
+# Labels that a task holds at a time, at 16 bytes each, and the arcs that count as one.
 LABELS_PER_BATCH = 4_000_000
+ARCS_PER_LABEL = 8
+
+# Arcs that a search follows at a time, however many are due.
+ARCS_PER_BATCH = 50_000
 
 # Among plain crossings, a step of the search advances by the hours of this many typical links.
 STRIDE_LINKS = 2
@@ -195,13 +199,27 @@ class Tile:
                 slots = slots[labels.take(slots).real <= farthest.take(slots // self.size)]
                 step += 1
 
-            owners, arcs, heads = self._fan_out(slots)
-            offers = labels.take(slots).take(owners) + self._steps(arcs)
-            better = np.flatnonzero(offers < labels.take(heads))
-            heads, offers = heads.take(better), offers.take(better)
-            np.minimum.at(labels, heads, offers)
-            frontier = np.concatenate([frontier.take(later), heads])
-            hours = np.concatenate([hours.take(later), offers.real])
+            waiting = [(frontier.take(later), hours.take(later))]
+            for batch in ragged.batches(self._degrees.take(slots % self.size), ARCS_PER_BATCH):
+                waiting.append(self._expand(labels, slots[batch]))
+            frontier, hours = map(np.concatenate, zip(*waiting))
+
+    def _expand(self, labels: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pass the slots' labels on over their arcs. Returns the improved slots and their hours."""
+        known, vertices = labels.take(slots), slots % self.size
+        degrees = self._degrees.take(vertices)
+        arcs = ragged.ranges(self._first_arcs.take(vertices), degrees)
+        heads, hours = slots.repeat(degrees), known.real.repeat(degrees)
+        heads += self._shifts.take(arcs)
+        hours += self._hours.take(arcs)
+        # Most offers lose on their hours alone, which are cheaper to compare than whole labels.
+        close = np.flatnonzero(hours <= labels.real[heads])
+        heads, offers = heads.take(close), hours.take(close).astype(complex)
+        offers.imag = known.imag.repeat(degrees).take(close) + self._ties.take(arcs.take(close))
+        better = np.flatnonzero(offers < labels.take(heads))
+        heads, offers = heads.take(better), offers.take(better)
+        np.minimum.at(labels, heads, offers)
+        return heads, offers.real
 
     def step_back(self, labels: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """One step towards the root over the lowest road that explains each slot's label.
@@ -280,7 +298,9 @@ def _spell_out_fringe(marks: pa.Table) -> pa.Table:
 def search_in_batches(tile: Tile, marks: pa.Table) -> Iterator[Search]:
     marks = marks.sort_by("root")
     _, firsts = np.unique(marks["root"].to_numpy(), return_index=True)
-    bounds = [*firsts[:: max(LABELS_PER_BATCH // tile.size, 1)], len(marks)]
+    # Where many arcs meet, the offers that wait for a vertex take more room than its label.
+    room = max(tile.size, len(tile.roads) // ARCS_PER_LABEL)
+    bounds = [*firsts[:: max(LABELS_PER_BATCH // room, 1)], len(marks)]
     for first, last in zip(bounds, bounds[1:]):
         batch = marks[first:last]
         yield Search(tile, _spell_out_fringe(batch) if "gates" in batch.column_names else batch)

@@ -1,6 +1,7 @@
 """Routing on a lattice full of ties gives the same paths however it is tiled."""
 
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -154,3 +155,19 @@ def test_totals_store_no_row_per_root_and_border(spark, two_hubs, stored_sizes,
     found = two_hubs.totals_within(weights.where("vertex >= 300"), weights, 4.0).collect()
     assert sorted(found) == [(start, 202) for start in range(300, 400)]
     assert max(stored_sizes) < 1000
+
+
+def test_a_densely_linked_tile_is_searched_in_little_memory():
+    (a, b), roots = np.triu_indices(200, 1), np.arange(200)
+    links = {"a": a, "b": b, "id": np.arange(len(a)), "curve": a}
+    links |= {"travel_cost": np.ones(len(a)), "hops": np.ones_like(a)}
+    marks = pa.table({"root": roots, "vertex": roots, "hours": 0.0 * roots, "tie": 0 * roots})
+    tile = tile_search.Tile(pa.table(links), tile_search.Rules())
+    tracemalloc.start()
+    try:
+        search = tile_search.Search(tile, marks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (search.labels == 1 - np.eye(200).ravel()).all()
+    assert peak < 20_000_000
