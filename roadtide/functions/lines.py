@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import ragged
 
+# Points that are simplified together, at about 100 bytes of working memory each.
+POINTS_PER_BATCH = 50_000
+
 _STEP = "sqrt(pow(xs[i] - xs[i - 1], 2) + pow(ys[i] - ys[i - 1], 2))"
 
 
@@ -66,13 +69,20 @@ def simplified_positions(tolerance: float) -> Column:
 
     @F.arrow_udf("array<int>")
     def positions(xs: pa.Array, ys: pa.Array) -> pa.Array:
-        (x, sizes), (y, _) = ragged.from_arrow(xs), ragged.from_arrow(ys)
+        return _kept_positions(xs, ys, tolerance)
+
+    return positions("xs", "ys")
+
+
+def _kept_positions(xs: pa.Array, ys: pa.Array, tolerance: float) -> pa.Array:
+    found = [pa.array([], pa.list_(pa.int32()))]
+    for batch in ragged.batches(xs.value_lengths().fill_null(0).to_numpy(), POINTS_PER_BATCH):
+        (x, sizes), (y, _) = ragged.from_arrow(xs[batch]), ragged.from_arrow(ys[batch])
         starts = ragged.starts(sizes)
         kept = _douglas_peucker(x, y, starts, starts + sizes - 1, tolerance)
         line = np.searchsorted(starts, kept, side="right") - 1
-        return ragged.to_arrow((kept - starts[line] + 1).astype(np.int32), np.bincount(line))
-
-    return positions("xs", "ys")
+        found.append(ragged.to_arrow((kept - starts[line] + 1).astype(np.int32), np.bincount(line)))
+    return pa.concat_arrays(found)
 
 
 def _douglas_peucker(

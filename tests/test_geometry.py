@@ -1,11 +1,13 @@
 import math
 import random
+import tracemalloc
 from itertools import combinations_with_replacement, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadtide.functions import geometry, hull, lines, travel, wkb
+from roadtide.functions import geometry, hull, lines, ragged, travel, wkb
 from roadtide.operators import grid, nearest, regions, routes
 from roadtide.runtime import materialize
 from tests import plain
@@ -199,3 +201,20 @@ def test_diameter_is_the_greatest_distance_also_of_joined_hulls(spark):
     ]
     corners = frame.select(joined.alias("corners"))
     assert [row[0] for row in corners.select(hull.diameter(F.col("corners"))).collect()] == widest
+
+
+def test_many_long_lines_are_simplified_in_little_memory():
+    count, size = 1000, 1200
+    along, corners = np.arange(float(size)), np.arange(50, 50 + count)
+    xs, ys = (
+        ragged.to_arrow(values.ravel(), np.full(count, size))
+        for values in (np.tile(along, count), abs(along - corners[:, None]))
+    )
+    tracemalloc.start()
+    try:
+        kept = lines._kept_positions(xs, ys, 1.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept.to_pylist() == [[1, corner + 1, size] for corner in corners]
+    assert peak < 20_000_000
