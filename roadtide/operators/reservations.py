@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import geometry, parsing
 from roadtide.operators import regions
 from roadtide.operators.numbering import number_rows
-from roadtide.runtime import lookup, materialize
+from roadtide.runtime import lookup, materialize, release
 from roadtide.sources.schemas import RESERVATION_FIELDS
 
 # The fields that are typed, with their readers. All others stay text.
@@ -122,12 +122,12 @@ def _booking_digest() -> Column:
 def with_known(records: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add `known`, which is true if an earlier row has the same text in all fields.
 
-    A cheap hash first narrows the earlier rows, which are far more, to those that may match.
+    The earlier rows, which are far more, meet the records as digests. Their texts never move.
     """
-    quick = F.expr(f"xxhash64({', '.join(_TEXTS)}) AS quick")
-    listed = materialize(records.select(quick).distinct())
-    again = earlier.select("*", quick).join(lookup(listed), "quick", "semi")
-    known = materialize(again.select(_booking_digest(), F.lit(True).alias("known")).distinct())
+    listed = materialize(records.select(_booking_digest()).distinct())
+    again = earlier.select(_booking_digest()).join(lookup(listed), "digest", "semi")
+    known = materialize(again.distinct().withColumn("known", F.lit(True)))
+    release(listed)
     marked = records.select("*", _booking_digest()).join(lookup(known), "digest", "left")
     return marked.drop("digest")
 

@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter at scale."""
 
+import re
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from roadtide.plans.study import Study
 from roadtide.sources import sinks
 from roadtide.sources.files import Location
 from roadtide.sources.inputs import Inputs
+from roadtide.sources.schemas import RESERVATION_FIELDS
 from roadtide.sources.warehouse import Warehouse
 from tests import tables
 from tests.comparing import assert_same_rows, tuples
@@ -118,3 +120,21 @@ def test_only_scratch_tables_are_released(spark, tmp_path):
     files = [Location(spark, table.inputFiles()[0]) for table in (scratch, kept)]
     runtime.release(scratch, kept)
     assert [file.exists() for file in files] == [False, True]
+
+
+def test_the_texts_of_earlier_bookings_are_never_shuffled(spark, setting, plan_of, monkeypatch):
+    def bookings(first: int, last: int):
+        texts = (f"string(id) AS {name}" for name in RESERVATION_FIELDS)
+        return spark.range(first, last).selectExpr(*texts)
+
+    def store(rows):
+        shuffled.extend(re.findall(r"\) Exchange\nInput.*", plan_of(rows)))
+        return runtime.materialize(rows)
+
+    shuffled = []
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(reservations, "materialize", store)
+    marked = reservations.with_known(bookings(3, 7), bookings(0, 5).union(bookings(4, 5)))
+    found = sorted(marked.select("park", "known").collect())
+    assert found == [("3", True), ("4", True), ("5", None), ("6", None)]
+    assert shuffled and not any("park" in columns for columns in shuffled)
