@@ -18,6 +18,9 @@ POINT_BYTES = 16
 
 DEGREES_SRID = 4326
 
+# Points that are encoded together.
+POINTS_PER_BATCH = 50_000
+
 
 def decode_line(geometry: Column) -> Column:
     """A struct of `longitudes` and `latitudes`.
@@ -69,6 +72,12 @@ def _decode(geometries: pa.Array) -> pa.Array:
 
 
 def _encode(longitudes: pa.Array, latitudes: pa.Array) -> pa.Array:
+    batches = ragged.batches(longitudes.value_lengths().fill_null(0).to_numpy(), POINTS_PER_BATCH)
+    encoded = [_encode_batch(longitudes[batch], latitudes[batch]) for batch in batches]
+    return pa.chunked_array(encoded, pa.binary()).combine_chunks()
+
+
+def _encode_batch(longitudes: pa.Array, latitudes: pa.Array) -> pa.Array:
     (x, points), (y, _) = ragged.from_arrow(longitudes), ragged.from_arrow(latitudes)
     words = np.empty((len(points), 3), "<u4")
     words[:, 0], words[:, 1], words[:, 2] = LINESTRING | HAS_SRID, DEGREES_SRID, points

@@ -218,3 +218,15 @@ def test_many_long_lines_are_simplified_in_little_memory():
         tracemalloc.stop()
     assert kept.to_pylist() == [[1, corner + 1, size] for corner in corners]
     assert peak < 20_000_000
+
+
+def test_many_long_lines_are_encoded_in_little_more_than_their_bytes():
+    xs = ragged.to_arrow(np.arange(1e6), np.full(1000, 1000))
+    tracemalloc.start()
+    try:
+        encoded = wkb._encode(xs, xs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert wkb._decode(encoded).flatten() == [xs, xs]
+    assert peak < 1.5 * encoded.nbytes
