@@ -54,11 +54,12 @@ class BookingStages(Stages):
 
     @stage
     def screened_rows(self) -> DataFrame:
-        """All rows parsed once, with their task and their place in it, the good ones first."""
-        ordered = self.screened.sortWithinPartitions(F.isnotnull("reason"))
-        return ordered.withColumns(
-            {"task": F.spark_partition_id(), "row_number": F.monotonically_increasing_id()}
-        )
+        """All rows parsed once, with their task. The good ones are numbered within it.
+
+        The counter advances only in the branch that is taken, so the rows need no sorting.
+        """
+        place = F.when(F.isnull("reason"), F.monotonically_increasing_id())
+        return self.screened.withColumns({"task": F.spark_partition_id(), "row_number": place})
 
     @stage
     def broken_reservation_lines(self) -> DataFrame:

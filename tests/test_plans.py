@@ -138,3 +138,18 @@ def test_the_texts_of_earlier_bookings_are_never_shuffled(spark, setting, plan_o
     found = sorted(marked.select("park", "known").collect())
     assert found == [("3", True), ("4", True), ("5", None), ("6", None)]
     assert shuffled and not any("park" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("compiled", ["true", "false"])
+def test_good_rows_are_numbered_without_a_sort(spark, tmp_path, setting, plan_of, compiled):
+    setting("spark.sql.codegen.wholeStage", compiled)
+    study = Study(spark, str(tables.write(tmp_path / "in")))
+    rows = spark.range(0, 60, 1, 2).selectExpr("if(id % 3 = 0, 'no_zip', NULL) AS reason")
+    study.bookings.screened = rows
+    study.warehouse.stage = lambda _name, build, *_: build()
+    screened = study.bookings.screened_rows
+    assert "Sort" not in plan_of(screened)
+    good = runtime.materialize(screened).where("reason IS NULL").collect()
+    for task in (0, 1):
+        numbers = sorted(row.row_number for row in good if row.task == task)
+        assert numbers == list(range(numbers[0], numbers[0] + 20))
