@@ -171,3 +171,49 @@ def test_a_densely_linked_tile_is_searched_in_little_memory():
         tracemalloc.stop()
     assert (search.labels == 1 - np.eye(200).ravel()).all()
     assert peak < 20_000_000
+
+
+def town(side: int) -> tuple[pa.Table, pa.Table]:
+    """The links of a lattice whose every eighth street is fast, and the vertices on its rim."""
+    row, column = np.divmod(np.arange(side * side), side)
+    east, north = np.flatnonzero(column < side - 1), np.flatnonzero(row < side - 1)
+    a, b = np.r_[east, north], np.r_[east + 1, north + side]
+    slowness = np.where(np.r_[row[east], column[north]] % 8 == 4, 1.0, 4.0)
+    hours = slowness * np.random.default_rng(2).integers(1, 5, len(a))
+    links = {"a": a, "b": b, "id": np.arange(len(a)), "travel_cost": hours, "curve": a}
+    rim = np.flatnonzero((row % (side - 1) == 0) | (column % (side - 1) == 0))
+    return pa.table(links | {"hops": np.ones_like(a)}), pa.table({"vertex": rim})
+
+
+def search_from(links: pa.Table, roots: np.ndarray) -> tile_search.Search:
+    marks = pa.table({"root": roots, "vertex": roots, "hours": 0.0 * roots, "tie": 0 * roots})
+    return tile_search.Search(tile_search.Tile(links, tile_search.Rules(tie_per_road=1)), marks)
+
+
+def test_a_tile_with_many_borders_shrinks_and_keeps_its_best_ways():
+    links, rim = town(60)
+    core = tile_search.shortcuts(links, rim)
+    assert len(core) < len(links) / 2
+    kept = np.union1d(core["a"], core["b"])
+    before, after = (
+        pa.table(tile_search.read_borders(search_from(each, kept), pa.table({"vertex": kept})))
+        for each in (links, core)
+    )
+    assert np.isin(rim["vertex"], kept).all() and before == after
+
+
+def test_places_have_few_gates_however_many_borders_their_tile_has(spark, stored_sizes):
+    links, _ = town(48)
+    stored = materialize(spark.createDataFrame(links.drop_columns("hops")))
+    network = routing.TiledNetwork(stored, len(links))
+    trips = spark.range(48 * 48).selectExpr("id AS origin", "id % 3 * 1000 AS destination")
+    stored_sizes.clear()
+    found = network.travel_hours(trips).collect()
+    whole = search_from(links, np.array([0, 1000, 2000]))
+    best = pa.table(whole.describe(np.arange(len(whole.labels)))).to_pylist()
+    assert sorted(found) == sorted(
+        (way["vertex"], way["root"], way["hours"])
+        for way in best
+        if way["root"] == way["vertex"] % 3 * 1000
+    )
+    assert max(stored_sizes) < 8 * 48 * 48
