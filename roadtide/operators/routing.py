@@ -48,7 +48,7 @@ OVERLAY_TILE_FACTOR = 100
 
 # What one task takes on before its roots are dealt into lanes: roots times links.
 WORK_PER_LANE = 200_000_000
-# The same where a task only answers trips: its trips and the gates of its roots.
+# The same in rows: a task's trips and the gates of its roots, or the border labels that it returns.
 MARKS_PER_LANE = 500_000
 
 # Roots take turns if they would have more labels than this at the borders of overlay tiles.
@@ -412,7 +412,9 @@ class _Wave:
         exits = materialize(exits.drop("tile"))
         settled = overlay.cross_borders(self.front, overlay.in_tiles(exits))
         wanted = overlay.in_one_tile(tiles.shared.select("vertex"))
-        far = overlay.search(self.front, tile_search.read_borders, _LABEL, settled, wanted)
+        labels = tiles.border_count / overlay.tile_count
+        lanes = roots * max(labels / MARKS_PER_LANE, overlay.tile_links / WORK_PER_LANE)
+        far = overlay.search(self.front, tile_search.read_borders, _LABEL, settled, wanted, lanes)
         self.seeds = materialize(own.union(tiles.in_tiles(exits.union(far.drop("tile")))))
         release(exits, settled)
 

@@ -396,21 +396,29 @@ def read_totals(search: Search, weights: pa.Table) -> dict:
     return {"root": search.roots} | {name: reached @ weights[name].to_numpy() for name in names}
 
 
-def read_legs(search: Search, borders: pa.Table) -> dict:
-    """The way from each asked vertex towards its root, as far as the first border vertex.
-
-    `roads` are in driving order, and `nodes` are the vertices where they are left.
-    """
-    tile, entries = search.tile, search.reached(search.asked)
+def _walk_legs(
+    search: Search, borders: pa.Table, entries: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Step by step: the legs that go on, the road that each takes and the vertex behind it."""
+    tile = search.tile
     inland = np.ones(tile.size, bool)
     inland[tile.positions(borders)] = False
-    legs, slots, steps = np.arange(len(entries)), entries, [np.empty((3, 0), np.int64)]
+    legs, slots = np.arange(len(entries)), entries
     while len(legs):
         moving, arcs, slots = tile.step_back(search.labels, slots)
-        steps.append(np.stack([legs[moving], tile.roads[arcs], search.vertices(slots)]))
+        yield legs[moving], tile.roads[arcs], search.vertices(slots)
         goes_on = inland[slots % tile.size]
         legs, slots = legs[moving][goes_on], slots[goes_on]
-    taken = np.concatenate(steps, axis=1)
+
+
+def read_legs(search: Search, borders: pa.Table) -> dict:
+    """The way from each asked vertex towards its root, as far as the first border vertex.
+
+    `roads` are in driving order, and `nodes` are the vertices where they are left.
+    """
+    entries = search.reached(search.asked)
+    steps = map(np.stack, _walk_legs(search, borders, entries))
+    taken = np.concatenate([np.empty((3, 0), np.int64), *steps], axis=1)
     legs, roads, nodes = taken[:, np.argsort(taken[0], kind="stable")]
     walked, sizes = np.unique(legs, return_counts=True)
     way = {"roads": ragged.to_arrow(roads, sizes), "nodes": ragged.to_arrow(nodes, sizes)}
@@ -418,12 +426,17 @@ def read_legs(search: Search, borders: pa.Table) -> dict:
 
 
 def read_leg_ends(search: Search, borders: pa.Table) -> dict:
-    """Of each leg only its first road and the vertex where it ends."""
-    legs = read_legs(search, borders)
-    (roads, sizes), (nodes, _) = ragged.from_arrow(legs["roads"]), ragged.from_arrow(legs["nodes"])
-    firsts = ragged.starts(sizes)
-    ends = {"first_road": roads[firsts], "exit": nodes[firsts + sizes - 1]}
-    return {"root": legs["root"], "vertex": legs["vertex"]} | ends
+    """Of each leg only its first road and the vertex where it ends. No other step is held."""
+    entries = search.reached(search.asked)
+    first_roads, exits = np.zeros((2, len(entries)), np.int64)
+    walked = np.zeros(len(entries), bool)
+    for step, (legs, roads, nodes) in enumerate(_walk_legs(search, borders, entries)):
+        if not step:
+            walked[legs], first_roads[legs] = True, roads
+        exits[legs] = nodes
+    starts = search.describe(entries[walked])
+    ends = {"first_road": first_roads[walked], "exit": exits[walked]}
+    return {"root": starts["root"], "vertex": starts["vertex"]} | ends
 
 
 def chain_legs(rows: pa.Table) -> pa.Table:

@@ -217,3 +217,24 @@ def test_places_have_few_gates_however_many_borders_their_tile_has(spark, stored
         if way["root"] == way["vertex"] % 3 * 1000
     )
     assert max(stored_sizes) < 8 * 48 * 48
+
+
+def test_the_ends_of_long_legs_are_found_in_little_memory():
+    road = np.arange(1500)
+    links = {"a": road, "b": road + 1, "id": road + 7, "curve": road}
+    links |= {"travel_cost": np.ones(1500), "hops": np.ones(1500, np.int64)}
+    marks = {"root": [0] * 1501, "vertex": range(1501)}
+    marks |= {"hours": [0.0] + [None] * 1500, "tie": [0] + [None] * 1500}
+    tile = tile_search.Tile(pa.table(links), tile_search.Rules(tie_per_road=1))
+    search = tile_search.Search(tile, pa.table(marks))
+    tracemalloc.start()
+    try:
+        ends = tile_search.read_leg_ends(search, pa.table({"vertex": [100]}))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pa.table(ends).to_pylist() == [
+        {"root": 0, "vertex": v, "first_road": v + 6, "exit": 100 if v > 100 else 0}
+        for v in range(1, 1501)
+    ]
+    assert peak < 2_000_000
